@@ -8,11 +8,17 @@ result; parameters take the defaults documented on the operator.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from depotlens.operators import catalog as cat
+from depotlens.operators import dependencies as dep
 from depotlens.operators import latest as lat
 from depotlens.operators import reconcile as rec
+from depotlens.sources import artifacts as art
 from depotlens.sources import details as det
+from depotlens.sources import keys
+from depotlens.sources import listings as lst
+from depotlens.sources import recipes, seeds
 from depotlens.tables import read_table
 
 
@@ -66,3 +72,79 @@ def mirror_lag(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_registry_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return rec.cross_registry_conflicts(_catalog(spark, root), read_table(spark, root, "registries"))
+
+
+def dependency_edges(spark: SparkSession, root: str) -> DataFrame:
+    return dep.dependency_edges(_catalog(spark, root))
+
+
+def dependency_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return dep.dependency_inventory(_catalog(spark, root))
+
+
+def dependency_closure(spark: SparkSession, root: str) -> DataFrame:
+    edges = dep.dependency_edges(_catalog(spark, root))
+    return dep.dependency_closure(edges.where(F.col("kind") == "runtime"))
+
+
+def build_order_levels(spark: SparkSession, root: str) -> DataFrame:
+    catalog = _catalog(spark, root)
+    return dep.build_order_levels(catalog, dep.dependency_edges(catalog))
+
+
+def dependents_per_release(spark: SparkSession, root: str) -> DataFrame:
+    return dep.dependents_per_release(_catalog(spark, root))
+
+
+def approx_dependents(spark: SparkSession, root: str) -> DataFrame:
+    return dep.approx_dependents(dep.dependency_edges(_catalog(spark, root)))
+
+
+def missing_dependency_report(spark: SparkSession, root: str) -> DataFrame:
+    catalog = _catalog(spark, root)
+    return dep.missing_dependency_report(dep.dependency_edges(catalog), catalog)
+
+
+def load_channel_listings(spark: SparkSession, root: str) -> DataFrame:
+    return lst.load_channel_listings(read_table(spark, root, "listing_pages"))
+
+
+def incomplete_listings(spark: SparkSession, root: str) -> DataFrame:
+    return lst.incomplete_listings(read_table(spark, root, "listing_pages"))
+
+
+def load_origin_listings(spark: SparkSession, root: str) -> DataFrame:
+    return lst.load_origin_listings(read_table(spark, root, "listing_pages"))
+
+
+def listing_detail_drift(spark: SparkSession, root: str) -> DataFrame:
+    listed = lst.load_channel_listings(read_table(spark, root, "listing_pages"))
+    return rec.listing_detail_drift(listed, _catalog(spark, root))
+
+
+def parse_seed_lists(spark: SparkSession, root: str) -> DataFrame:
+    return seeds.parse_seed_lists(read_table(spark, root, "seed_lines"))
+
+
+def scan_plan_names(spark: SparkSession, root: str) -> DataFrame:
+    return recipes.scan_plan_names(read_table(spark, root, "plan_files"))
+
+
+def base_plans(spark: SparkSession, root: str) -> DataFrame:
+    return recipes.base_plans(read_table(spark, root, "plan_files"))
+
+
+def read_key_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return keys.read_key_revisions(read_table(spark, root, "origin_keys"))
+
+
+def artifact_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return art.artifact_inventory(read_table(spark, root, "artifacts"))
+
+
+def artifact_checksums(spark: SparkSession, root: str) -> DataFrame:
+    return art.artifact_checksums(read_table(spark, root, "artifacts"))
+
+
+def artifact_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    return art.artifact_dependencies(read_table(spark, root, "artifacts"))
