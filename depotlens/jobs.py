@@ -10,16 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotlens.operators import audits as aud
+from depotlens.operators import bundle as bnd
+from depotlens.operators import cadence as cad
 from depotlens.operators import catalog as cat
+from depotlens.operators import changes as chg
 from depotlens.operators import dependencies as dep
 from depotlens.operators import latest as lat
 from depotlens.operators import reconcile as rec
+from depotlens.operators import seeds as sd
+from depotlens.operators.reconcile import mirror_pairs
+from depotlens.plans import bundles, summary, sync
 from depotlens.sources import artifacts as art
 from depotlens.sources import details as det
 from depotlens.sources import keys
 from depotlens.sources import listings as lst
 from depotlens.sources import recipes, seeds
-from depotlens.tables import read_table
+from depotlens.streaming import sync as stream_sync
+from depotlens.streaming import uploads as stream_uploads
+from depotlens.tables import fresh_dir, read_table
 
 
 def _catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -148,3 +157,174 @@ def artifact_checksums(spark: SparkSession, root: str) -> DataFrame:
 
 def artifact_dependencies(spark: SparkSession, root: str) -> DataFrame:
     return art.artifact_dependencies(read_table(spark, root, "artifacts"))
+
+
+def _registries(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "registries")
+
+
+def mirror_sync_plan(spark: SparkSession, root: str) -> DataFrame:
+    return sync.mirror_sync_plan(_catalog(spark, root), _registries(spark, root), on_foreign="demote").actions
+
+
+def airgap_package_lists(spark: SparkSession, root: str) -> DataFrame:
+    return sync.airgap_package_lists(_catalog(spark, root))
+
+
+def channel_move_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Every seed list of the tables moved into ``stable`` of the upstream registry."""
+    actions, _unknown = sync.channel_move_plan(
+        _catalog(spark, root), read_table(spark, root, "seed_lines"), registry="public", list_name=None, channel="stable"
+    )
+    return actions
+
+
+def refresh_plan(spark: SparkSession, root: str) -> DataFrame:
+    base = recipes.base_plans(read_table(spark, root, "plan_files"))
+    return sync.refresh_plan(base, _catalog(spark, root), _registries(spark, root))
+
+
+def catalog_summary(spark: SparkSession, root: str) -> DataFrame:
+    return summary.catalog_summary(_catalog(spark, root), _registries(spark, root))
+
+
+def resolve_seeds(spark: SparkSession, root: str) -> DataFrame:
+    return sd.resolve_seeds(read_table(spark, root, "seed_lines"), _catalog(spark, root))
+
+
+def unresolved_seeds(spark: SparkSession, root: str) -> DataFrame:
+    return sd.unresolved_seeds(read_table(spark, root, "seed_lines"), _catalog(spark, root))
+
+
+def seed_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return sd.seed_coverage(read_table(spark, root, "seed_lines"), _catalog(spark, root))
+
+
+def derive_seed_lists(spark: SparkSession, root: str) -> DataFrame:
+    return sd.derive_seed_lists(_catalog(spark, root))
+
+
+def _manifest(spark: SparkSession, root: str) -> DataFrame:
+    plans = recipes.scan_plan_names(read_table(spark, root, "plan_files"))
+    manifest, _misses = bnd.bundle_manifest(plans, _catalog(spark, root))
+    return manifest
+
+
+def bundle_manifest(spark: SparkSession, root: str) -> DataFrame:
+    return _manifest(spark, root)
+
+
+def missing_artifacts(spark: SparkSession, root: str) -> DataFrame:
+    return bnd.missing_artifacts(_manifest(spark, root), read_table(spark, root, "artifacts").select("path", "file_name"))
+
+
+def bundle_size_estimate(spark: SparkSession, root: str) -> DataFrame:
+    return bnd.bundle_size_estimate(_manifest(spark, root), _catalog(spark, root))
+
+
+def storage_audit(spark: SparkSession, root: str) -> DataFrame:
+    return bnd.storage_audit(_catalog(spark, root), read_table(spark, root, "artifacts").select("path", "file_name"))
+
+
+def artifact_catalog_verification(spark: SparkSession, root: str) -> DataFrame:
+    artifacts = read_table(spark, root, "artifacts")
+    scan = art.scan_artifact_dependencies(artifacts)
+    return bnd.artifact_catalog_verification(scan, artifacts.select("path", "file_name"), _catalog(spark, root))
+
+
+def export_bundle(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the recipe bundle to ``out`` (default: a new folder under the checkpoint folder)."""
+    catalog = _catalog(spark, root)
+    out = out or fresh_dir(spark, "bundles")
+    return bundles.export_bundle(
+        _manifest(spark, root),
+        read_table(spark, root, "artifacts"),
+        keys.read_key_revisions(read_table(spark, root, "origin_keys")),
+        out,
+        stamp=bundles.bundle_stamp(catalog),
+    )
+
+
+def replicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return bundles.replicate_keys(
+        keys.read_key_revisions(read_table(spark, root, "origin_keys")),
+        _registries(spark, root),
+        read_table(spark, root, "origins"),
+    )
+
+
+def upload_audit(spark: SparkSession, root: str) -> DataFrame:
+    return aud.upload_audit(
+        read_table(spark, root, "upload_requests"), _registries(spark, root),
+        read_table(spark, root, "origins"), read_table(spark, root, "origin_keys"),
+    )
+
+
+def ingest_uploads(spark: SparkSession, root: str) -> DataFrame:
+    result, _added = chg.ingest_uploads(
+        read_table(spark, root, "upload_requests"), _registries(spark, root),
+        read_table(spark, root, "origins"), read_table(spark, root, "origin_keys"), _catalog(spark, root),
+    )
+    return result.select("upload_id", "registry", "ident", "target", "status")
+
+
+def effective_roles(spark: SparkSession, root: str) -> DataFrame:
+    return aud.effective_roles(read_table(spark, root, "origin_members"))
+
+
+def permission_audit(spark: SparkSession, root: str) -> DataFrame:
+    return aud.permission_audit(read_table(spark, root, "origin_members"), read_table(spark, root, "role_grants"))
+
+
+def visibility_audit(spark: SparkSession, root: str) -> DataFrame:
+    return aud.visibility_audit(
+        _catalog(spark, root), read_table(spark, root, "origins"), read_table(spark, root, "origin_members")
+    )
+
+
+def key_rotation_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Key age measured at the newest key time found in the tables."""
+    revisions = keys.read_key_revisions(read_table(spark, root, "origin_keys"))
+    as_of = revisions.agg(F.max("created_at")).first()[0]
+    return aud.key_rotation_audit(read_table(spark, root, "origins"), revisions, as_of)
+
+
+def apply_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Every mirror's snapshot after its sync plan (foreign packages demoted)."""
+    catalog = _catalog(spark, root)
+    registries = _registries(spark, root)
+    plan = sync.mirror_sync_plan(catalog, registries, on_foreign="demote")
+    pairs = mirror_pairs(registries)
+    mirrors = catalog.join(pairs.select("registry"), "registry", "left_semi").select("registry", "ident", "target", "channels")
+    upstream_rows = (
+        catalog.select(F.col("registry").alias("upstream"), "ident", "target").join(pairs, "upstream")
+        .select("registry", "ident", "target")
+    )
+    return chg.apply_actions(mirrors, plan.actions, upstream_rows)
+
+
+def release_cadence(spark: SparkSession, root: str) -> DataFrame:
+    return cad.release_cadence(_catalog(spark, root))
+
+
+def incremental_sync(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the sync stream over the detail table to the end and return the mirrors' snapshot."""
+    out = out or fresh_dir(spark, "incremental-sync")
+    query = stream_sync.incremental_sync(
+        spark, root, _registries(spark, root), f"{out}/out", f"{out}/checkpoint",
+        file_glob="pkg_details.parquet",
+    )
+    query.awaitTermination()
+    return stream_sync.current_snapshot(spark, f"{out}/out")
+
+
+def streaming_upload_audit(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the upload-audit stream to the end and return the violation table."""
+    out = out or fresh_dir(spark, "upload-audit")
+    query = stream_uploads.streaming_upload_audit(
+        spark, root, _registries(spark, root),
+        read_table(spark, root, "origins"), read_table(spark, root, "origin_keys"),
+        f"{out}/violations", f"{out}/checkpoint", file_glob="upload_requests.parquet",
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{out}/violations")

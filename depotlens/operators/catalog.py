@@ -24,9 +24,14 @@ def current_package_catalog(raw_details: DataFrame) -> DataFrame:
     responses need no separate de-duplication pass.  Arrival order is
     irrelevant; only ``fetched_at`` and then ``detail_id`` decide.
     """
+    return latest_state(typed_details(raw_details))
+
+
+def latest_state(rows: DataFrame) -> DataFrame:
+    """Latest fetched row per catalog key among typed rows (catalog or detail shaped)."""
     payload = [c for c in CATALOG_COLUMNS if c not in CATALOG_KEY and c not in ("fetched_at", "detail_id")]
     picked = (
-        typed_details(raw_details)
+        rows
         .groupBy(*CATALOG_KEY)
         .agg(F.max(F.struct("fetched_at", "detail_id", *payload)).alias("row"))
     )
