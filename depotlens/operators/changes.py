@@ -16,7 +16,10 @@ from depotlens.operators.audits import upload_violations
 from depotlens.tables import broadcast_if_small
 
 KEY = ["registry", "ident", "target"]
-EMPTY = F.array().cast("array<string>")
+
+
+def _empty() -> F.Column:
+    return F.array().cast("array<string>")
 
 
 def apply_actions(snapshot: DataFrame, actions: DataFrame, upstream_rows: DataFrame) -> DataFrame:
@@ -39,10 +42,10 @@ def apply_actions(snapshot: DataFrame, actions: DataFrame, upstream_rows: DataFr
     grouped = grouped.join(uploadable, KEY, "left")
     current = snapshot.select(*KEY, "channels", F.lit(True).alias("present"))
     j = current.join(grouped, KEY, "full_outer")
-    kept = F.array_except(F.coalesce("channels", EMPTY), F.coalesce("demoted", EMPTY))
+    kept = F.array_except(F.coalesce("channels", _empty()), F.coalesce("demoted", _empty()))
     added_row = F.col("present").isNull() & F.coalesce("uploaded", F.lit(False)) & F.coalesce("available", F.lit(False))
     base = F.when(F.col("present"), kept).when(added_row, F.array(F.lit("unstable")))
-    channels = F.array_sort(F.array_distinct(F.array_union(base, F.coalesce("promoted", EMPTY))))
+    channels = F.array_sort(F.array_distinct(F.array_union(base, F.coalesce("promoted", _empty()))))
     return j.where(F.col("present") | added_row).select(*KEY, channels.alias("channels"))
 
 
