@@ -127,8 +127,7 @@ def load_origin_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_detail_drift(spark: SparkSession, root: str) -> DataFrame:
-    listed = lst.load_channel_listings(read_table(spark, root, "listing_pages"))
-    return rec.listing_detail_drift(listed, _catalog(spark, root))
+    return rec.listing_detail_drift(read_table(spark, root, "listing_pages"), _catalog(spark, root))
 
 
 def parse_seed_lists(spark: SparkSession, root: str) -> DataFrame:

@@ -121,17 +121,23 @@ def cross_registry_conflicts(catalog: DataFrame, registries: DataFrame) -> DataF
     return both.select("registry", "ident", "target", F.explode(differing).alias("field"))
 
 
-def listing_detail_drift(listed: DataFrame, catalog: DataFrame) -> DataFrame:
+def listing_detail_drift(pages: DataFrame, catalog: DataFrame) -> DataFrame:
     """Channel membership that complete listings and detail responses disagree on.
 
-    ``listed`` is the output of the complete-listing loader.  Both sides are
-    tagged and unioned, then grouped once, instead of a full outer join.
+    Detail rows count only for (registry, origin, channel) scopes with a
+    complete listing, empty listings included.  Both sides are tagged and
+    unioned, then grouped once, instead of a full outer join.
     """
+    from depotlens.sources.listings import listing_status, load_channel_listings
+
     listing_side = (
-        listed.where(F.col("channel").isNotNull())
+        load_channel_listings(pages).where(F.col("channel").isNotNull())
         .select("registry", "channel", "ident", F.lit(True).alias("in_listing"), F.lit(False).alias("in_detail"))
     )
-    scopes = listed.where(F.col("channel").isNotNull()).select("registry", "origin", "channel").distinct()
+    scopes = (
+        listing_status(pages).where(F.col("complete") & F.col("channel").isNotNull())
+        .select("registry", "origin", "channel").distinct()
+    )
     detail_side = (
         catalog.select("registry", "origin", "ident", F.explode("channels").alias("channel"))
         .join(scopes, ["registry", "origin", "channel"], "left_semi")
