@@ -87,14 +87,19 @@ def read_tdeps(content: bytes) -> list[str]:
         raise ValueError("bad magic")
     found: bytes | None = None
     try:
-        with tarfile.open(fileobj=io.BytesIO(content[pos:]), mode="r|xz") as tar:
-            for member in tar:
-                data = tar.extractfile(member) if member.isfile() else None
-                if data is None:
-                    continue
-                body = data.read()
-                if found is None and member.name.rsplit("/", 1)[-1] == "TDEPS":
-                    found = body
+        with lzma.open(io.BytesIO(content[pos:])) as xz:
+            with tarfile.open(fileobj=xz, mode="r|") as tar:
+                for member in tar:
+                    data = tar.extractfile(member) if member.isfile() else None
+                    if data is None:
+                        continue
+                    body = data.read()
+                    if found is None and member.name.rsplit("/", 1)[-1] == "TDEPS":
+                        found = body
+            # Read on to the end-of-stream marker: a cut after the tar's
+            # last block is still a truncated file.
+            while xz.read(1 << 20):
+                pass
     except (tarfile.TarError, lzma.LZMAError, EOFError, OSError) as exc:
         raise ValueError(f"unreadable archive: {exc}") from exc
     if found is None:
