@@ -28,14 +28,17 @@ def current_package_catalog(raw_details: DataFrame) -> DataFrame:
 
 
 def latest_state(rows: DataFrame) -> DataFrame:
-    """Latest fetched row per catalog key among typed rows (catalog or detail shaped)."""
-    payload = [c for c in CATALOG_COLUMNS if c not in CATALOG_KEY and c not in ("fetched_at", "detail_id")]
-    picked = (
-        rows
-        .groupBy(*CATALOG_KEY)
-        .agg(F.max(F.struct("fetched_at", "detail_id", *payload)).alias("row"))
+    """Latest fetched row per catalog key among typed rows (catalog or detail shaped).
+
+    The ident parts are grouping keys too: they follow from the ident, so the
+    groups are the same, but filters on origin or name now reach the scan.
+    """
+    keys = [*CATALOG_KEY, "origin", "name", "version", "release"]
+    payload = [c for c in CATALOG_COLUMNS if c not in keys and c not in ("fetched_at", "detail_id")]
+    picked = rows.groupBy(*keys).agg(F.max(F.struct("fetched_at", "detail_id", *payload)).alias("row"))
+    return picked.select(
+        *[F.col(c) if c in keys else F.col(f"row.{c}").alias(c) for c in CATALOG_COLUMNS]
     )
-    return picked.select(*CATALOG_KEY, *[F.col(f"row.{c}").alias(c) for c in CATALOG_COLUMNS[3:]])
 
 
 def channel_memberships(catalog: DataFrame) -> DataFrame:
