@@ -31,8 +31,13 @@ from depotlens.streaming import uploads as stream_uploads
 from depotlens.tables import fresh_dir, read_table
 
 
-def _catalog(spark: SparkSession, root: str) -> DataFrame:
-    return cat.current_package_catalog(read_table(spark, root, "pkg_details"))
+# Catalog columns each family of jobs reads; the catalog carries only these.
+PICK = ["release_num", "package_type", "channels"]
+DEPS = ["tdeps", "build_tdeps"]
+
+
+def _catalog(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    return cat.current_package_catalog(read_table(spark, root, "pkg_details"), columns)
 
 
 def load_package_details(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +53,7 @@ def current_package_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_memberships(spark: SparkSession, root: str) -> DataFrame:
-    return cat.channel_memberships(_catalog(spark, root))
+    return cat.channel_memberships(_catalog(spark, root, PICK))
 
 
 def channel_change_history(spark: SparkSession, root: str) -> DataFrame:
@@ -56,61 +61,61 @@ def channel_change_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_releases(spark: SparkSession, root: str) -> DataFrame:
-    return lat.latest_releases(_catalog(spark, root), channel="stable")
+    return lat.latest_releases(_catalog(spark, root, PICK), channel="stable")
 
 
 def latest_by_version(spark: SparkSession, root: str) -> DataFrame:
-    return lat.latest_by_version(_catalog(spark, root), channel="stable")
+    return lat.latest_by_version(_catalog(spark, root, PICK), channel="stable")
 
 
 def excluded_internal_packages(spark: SparkSession, root: str) -> DataFrame:
-    return lat.excluded_internal_packages(lat.latest_releases(_catalog(spark, root), channel="stable"))
+    return lat.excluded_internal_packages(lat.latest_releases(_catalog(spark, root, PICK), channel="stable"))
 
 
 def foreign_packages(spark: SparkSession, root: str) -> DataFrame:
-    return rec.foreign_packages(_catalog(spark, root), read_table(spark, root, "registries"))
+    return rec.foreign_packages(_catalog(spark, root, PICK), read_table(spark, root, "registries"))
 
 
 def mirror_missing_roots(spark: SparkSession, root: str) -> DataFrame:
-    return rec.mirror_missing_roots(_catalog(spark, root), read_table(spark, root, "registries"))
+    return rec.mirror_missing_roots(_catalog(spark, root, PICK), read_table(spark, root, "registries"))
 
 
 def mirror_lag(spark: SparkSession, root: str) -> DataFrame:
-    return rec.mirror_lag(_catalog(spark, root), read_table(spark, root, "registries"))
+    return rec.mirror_lag(_catalog(spark, root, PICK), read_table(spark, root, "registries"))
 
 
 def cross_registry_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return rec.cross_registry_conflicts(_catalog(spark, root), read_table(spark, root, "registries"))
+    return rec.cross_registry_conflicts(_catalog(spark, root, ["package_type", *DEPS]), read_table(spark, root, "registries"))
 
 
 def dependency_edges(spark: SparkSession, root: str) -> DataFrame:
-    return dep.dependency_edges(_catalog(spark, root))
+    return dep.dependency_edges(_catalog(spark, root, DEPS))
 
 
 def dependency_inventory(spark: SparkSession, root: str) -> DataFrame:
-    return dep.dependency_inventory(_catalog(spark, root))
+    return dep.dependency_inventory(_catalog(spark, root, [*PICK, *DEPS]))
 
 
 def dependency_closure(spark: SparkSession, root: str) -> DataFrame:
-    edges = dep.dependency_edges(_catalog(spark, root))
+    edges = dep.dependency_edges(_catalog(spark, root, DEPS))
     return dep.dependency_closure(edges.where(F.col("kind") == "runtime"))
 
 
 def build_order_levels(spark: SparkSession, root: str) -> DataFrame:
-    catalog = _catalog(spark, root)
+    catalog = _catalog(spark, root, DEPS)
     return dep.build_order_levels(catalog, dep.dependency_edges(catalog))
 
 
 def dependents_per_release(spark: SparkSession, root: str) -> DataFrame:
-    return dep.dependents_per_release(_catalog(spark, root))
+    return dep.dependents_per_release(_catalog(spark, root, DEPS))
 
 
 def approx_dependents(spark: SparkSession, root: str) -> DataFrame:
-    return dep.approx_dependents(dep.dependency_edges(_catalog(spark, root)))
+    return dep.approx_dependents(dep.dependency_edges(_catalog(spark, root, DEPS)))
 
 
 def missing_dependency_report(spark: SparkSession, root: str) -> DataFrame:
-    catalog = _catalog(spark, root)
+    catalog = _catalog(spark, root, DEPS)
     return dep.missing_dependency_report(dep.dependency_edges(catalog), catalog)
 
 
@@ -127,7 +132,7 @@ def load_origin_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_detail_drift(spark: SparkSession, root: str) -> DataFrame:
-    return rec.listing_detail_drift(read_table(spark, root, "listing_pages"), _catalog(spark, root))
+    return rec.listing_detail_drift(read_table(spark, root, "listing_pages"), _catalog(spark, root, ["channels"]))
 
 
 def parse_seed_lists(spark: SparkSession, root: str) -> DataFrame:
@@ -163,49 +168,49 @@ def _registries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mirror_sync_plan(spark: SparkSession, root: str) -> DataFrame:
-    return sync.mirror_sync_plan(_catalog(spark, root), _registries(spark, root), on_foreign="demote").actions
+    return sync.mirror_sync_plan(_catalog(spark, root, [*PICK, "tdeps"]), _registries(spark, root), on_foreign="demote").actions
 
 
 def airgap_package_lists(spark: SparkSession, root: str) -> DataFrame:
-    return sync.airgap_package_lists(_catalog(spark, root))
+    return sync.airgap_package_lists(_catalog(spark, root, PICK))
 
 
 def channel_move_plan(spark: SparkSession, root: str) -> DataFrame:
     """Every seed list of the tables moved into ``stable`` of the upstream registry."""
     actions, _unknown = sync.channel_move_plan(
-        _catalog(spark, root), read_table(spark, root, "seed_lines"), registry="public", list_name=None, channel="stable"
+        _catalog(spark, root, PICK), read_table(spark, root, "seed_lines"), registry="public", list_name=None, channel="stable"
     )
     return actions
 
 
 def refresh_plan(spark: SparkSession, root: str) -> DataFrame:
     base = recipes.base_plans(read_table(spark, root, "plan_files"))
-    return sync.refresh_plan(base, _catalog(spark, root), _registries(spark, root))
+    return sync.refresh_plan(base, _catalog(spark, root, PICK), _registries(spark, root))
 
 
 def catalog_summary(spark: SparkSession, root: str) -> DataFrame:
-    return summary.catalog_summary(_catalog(spark, root), _registries(spark, root))
+    return summary.catalog_summary(_catalog(spark, root, [*PICK, *DEPS]), _registries(spark, root))
 
 
 def resolve_seeds(spark: SparkSession, root: str) -> DataFrame:
-    return sd.resolve_seeds(read_table(spark, root, "seed_lines"), _catalog(spark, root))
+    return sd.resolve_seeds(read_table(spark, root, "seed_lines"), _catalog(spark, root, PICK))
 
 
 def unresolved_seeds(spark: SparkSession, root: str) -> DataFrame:
-    return sd.unresolved_seeds(read_table(spark, root, "seed_lines"), _catalog(spark, root))
+    return sd.unresolved_seeds(read_table(spark, root, "seed_lines"), _catalog(spark, root, PICK))
 
 
 def seed_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return sd.seed_coverage(read_table(spark, root, "seed_lines"), _catalog(spark, root))
+    return sd.seed_coverage(read_table(spark, root, "seed_lines"), _catalog(spark, root, PICK))
 
 
 def derive_seed_lists(spark: SparkSession, root: str) -> DataFrame:
-    return sd.derive_seed_lists(_catalog(spark, root))
+    return sd.derive_seed_lists(_catalog(spark, root, [*PICK, *DEPS]))
 
 
 def _manifest(spark: SparkSession, root: str) -> DataFrame:
     plans = recipes.scan_plan_names(read_table(spark, root, "plan_files"))
-    manifest, _misses = bnd.bundle_manifest(plans, _catalog(spark, root))
+    manifest, _misses = bnd.bundle_manifest(plans, _catalog(spark, root, [*PICK, "tdeps"]))
     return manifest
 
 
@@ -218,22 +223,22 @@ def missing_artifacts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bundle_size_estimate(spark: SparkSession, root: str) -> DataFrame:
-    return bnd.bundle_size_estimate(_manifest(spark, root), _catalog(spark, root))
+    return bnd.bundle_size_estimate(_manifest(spark, root), _catalog(spark, root, ["size_bytes"]))
 
 
 def storage_audit(spark: SparkSession, root: str) -> DataFrame:
-    return bnd.storage_audit(_catalog(spark, root), read_table(spark, root, "artifacts").select("path", "file_name"))
+    return bnd.storage_audit(_catalog(spark, root, []), read_table(spark, root, "artifacts").select("path", "file_name"))
 
 
 def artifact_catalog_verification(spark: SparkSession, root: str) -> DataFrame:
     artifacts = read_table(spark, root, "artifacts")
     scan = art.scan_artifact_dependencies(artifacts)
-    return bnd.artifact_catalog_verification(scan, artifacts.select("path", "file_name"), _catalog(spark, root))
+    return bnd.artifact_catalog_verification(scan, artifacts.select("path", "file_name"), _catalog(spark, root, ["tdeps"]))
 
 
 def export_bundle(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Export the recipe bundle to ``out`` (default: a new folder under the checkpoint folder)."""
-    catalog = _catalog(spark, root)
+    catalog = _catalog(spark, root, [])
     out = out or fresh_dir(spark, "bundles")
     return bundles.export_bundle(
         _manifest(spark, root),
@@ -262,7 +267,7 @@ def upload_audit(spark: SparkSession, root: str) -> DataFrame:
 def ingest_uploads(spark: SparkSession, root: str) -> DataFrame:
     result, _added = chg.ingest_uploads(
         read_table(spark, root, "upload_requests"), _registries(spark, root),
-        read_table(spark, root, "origins"), read_table(spark, root, "origin_keys"), _catalog(spark, root),
+        read_table(spark, root, "origins"), read_table(spark, root, "origin_keys"), _catalog(spark, root, []),
     )
     return result.select("upload_id", "registry", "ident", "target", "status")
 
@@ -277,7 +282,7 @@ def permission_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def visibility_audit(spark: SparkSession, root: str) -> DataFrame:
     return aud.visibility_audit(
-        _catalog(spark, root), read_table(spark, root, "origins"), read_table(spark, root, "origin_members")
+        _catalog(spark, root, ["visibility"]), read_table(spark, root, "origins"), read_table(spark, root, "origin_members")
     )
 
 
@@ -290,7 +295,7 @@ def key_rotation_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_actions(spark: SparkSession, root: str) -> DataFrame:
     """Every mirror's snapshot after its sync plan (foreign packages demoted)."""
-    catalog = _catalog(spark, root)
+    catalog = _catalog(spark, root, [*PICK, "tdeps"])
     registries = _registries(spark, root)
     plan = sync.mirror_sync_plan(catalog, registries, on_foreign="demote")
     pairs = mirror_pairs(registries)
@@ -303,7 +308,7 @@ def apply_actions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def release_cadence(spark: SparkSession, root: str) -> DataFrame:
-    return cad.release_cadence(_catalog(spark, root))
+    return cad.release_cadence(_catalog(spark, root, ["release_num"]))
 
 
 def incremental_sync(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

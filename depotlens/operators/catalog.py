@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ CATALOG_COLUMNS = [
 ]
 
 
-def current_package_catalog(raw_details: DataFrame) -> DataFrame:
+def current_package_catalog(raw_details: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The most recently fetched state of every (registry, ident, target).
 
     Written as an aggregation, not a window: ``max(struct(fetched_at,
@@ -24,21 +26,24 @@ def current_package_catalog(raw_details: DataFrame) -> DataFrame:
     responses need no separate de-duplication pass.  Arrival order is
     irrelevant; only ``fetched_at`` and then ``detail_id`` decide.
     """
-    return latest_state(typed_details(raw_details))
+    return latest_state(typed_details(raw_details), columns)
 
 
-def latest_state(rows: DataFrame) -> DataFrame:
+def latest_state(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Latest fetched row per catalog key among typed rows (catalog or detail shaped).
 
     The ident parts are grouping keys too: they follow from the ident, so the
-    groups are the same, but filters on origin or name now reach the scan.
+    groups are the same, but filters on origin or name reach the scan.
+    ``columns`` limits the carried columns (keys, ``fetched_at`` and
+    ``detail_id`` always come along): the winning row travels through the
+    shuffle as one struct, which column pruning cannot see into, so a job
+    asks for what it reads and the scan reads only that.
     """
     keys = [*CATALOG_KEY, "origin", "name", "version", "release"]
-    payload = [c for c in CATALOG_COLUMNS if c not in keys and c not in ("fetched_at", "detail_id")]
+    wanted = CATALOG_COLUMNS if columns is None else [c for c in CATALOG_COLUMNS if c in set(columns) | set(keys) | {"fetched_at", "detail_id"}]
+    payload = [c for c in wanted if c not in keys and c not in ("fetched_at", "detail_id")]
     picked = rows.groupBy(*keys).agg(F.max(F.struct("fetched_at", "detail_id", *payload)).alias("row"))
-    return picked.select(
-        *[F.col(c) if c in keys else F.col(f"row.{c}").alias(c) for c in CATALOG_COLUMNS]
-    )
+    return picked.select(*[F.col(c) if c in keys else F.col(f"row.{c}").alias(c) for c in wanted])
 
 
 def channel_memberships(catalog: DataFrame) -> DataFrame:
