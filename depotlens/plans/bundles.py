@@ -84,6 +84,8 @@ def export_bundle(
     """
     spark = manifest.sparkSession
     folder = f"{local_path(out).rstrip('/')}/{stamp}"
+    for sub in ("harts", "keys"):
+        os.makedirs(os.path.join(folder, sub), exist_ok=True)
     chosen = (
         manifest.select("ident", "target", "file_name")
         .join(artifacts.groupBy("file_name").agg(F.min("path").alias("source_path")), "file_name", "left")
