@@ -16,6 +16,7 @@ from depotlens.operators import cadence as cad
 from depotlens.operators import catalog as cat
 from depotlens.operators import changes as chg
 from depotlens.operators import dependencies as dep
+from depotlens.operators import promotion as promo
 from depotlens.operators import latest as lat
 from depotlens.operators import reconcile as rec
 from depotlens.operators import seeds as sd
@@ -332,3 +333,7 @@ def streaming_upload_audit(spark: SparkSession, root: str, out: str | None = Non
     )
     query.awaitTermination()
     return spark.read.parquet(f"{out}/violations")
+
+
+def release_promotion_delay(spark: SparkSession, root: str) -> DataFrame:
+    return promo.release_promotion_delay(det.typed_details(read_table(spark, root, "pkg_details")))

@@ -134,7 +134,7 @@ def listing_detail_drift(pages: DataFrame, catalog: DataFrame) -> DataFrame:
         load_channel_listings(pages).where(F.col("channel").isNotNull())
         .select("registry", "channel", "ident", F.lit(True).alias("in_listing"), F.lit(False).alias("in_detail"))
     )
-    scopes = (
+    scopes = broadcast_if_small(
         listing_status(pages).where(F.col("complete") & F.col("channel").isNotNull())
         .select("registry", "origin", "channel").distinct()
     )

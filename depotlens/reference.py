@@ -7,6 +7,7 @@ test oracles: the tests run each named query in Spark and compare rows.
 from __future__ import annotations
 
 from depotlens.operators import audits_sql, bundle_sql, catalog_sql, dependencies_sql, drift_sql, latest_sql, reconcile_sql
+from depotlens.operators import promotion_sql
 from depotlens.plans import plans_sql
 from depotlens.sources import keys_sql, listings_sql, recipes_sql, seeds_sql
 
@@ -59,4 +60,5 @@ def reference_sql() -> dict[str, str]:
         "refresh_plan": plans_sql.REFRESH_PLAN_SQL,
         "catalog_summary": plans_sql.CATALOG_SUMMARY_SQL,
         "release_cadence": plans_sql.RELEASE_CADENCE_SQL,
+        "release_promotion_delay": promotion_sql.RELEASE_PROMOTION_DELAY_SQL,
     }
