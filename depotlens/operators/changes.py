@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from depotlens.functions.idents import ident_text
 from depotlens.operators.audits import upload_violations
-from depotlens.tables import broadcast_if_small
 
 KEY = ["registry", "ident", "target"]
 

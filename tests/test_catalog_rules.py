@@ -16,6 +16,7 @@ def catalog_of(spark, rows):
 
 
 def test_rejects_take_the_first_reason(spark):
+    # The unparseable body below is made up for the test.
     raw = frame(spark, "pkg_details", [
         detail(1, None, corrupt="<html>"),
         detail(2, None),
