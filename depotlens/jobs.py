@@ -29,7 +29,7 @@ from depotlens.sources import listings as lst
 from depotlens.sources import recipes, seeds
 from depotlens.streaming import sync as stream_sync
 from depotlens.streaming import uploads as stream_uploads
-from depotlens.tables import fresh_dir, read_table
+from depotlens.tables import fresh_dir, read_table, work_dir
 
 
 # Catalog columns each family of jobs reads; the catalog carries only these.
@@ -37,8 +37,21 @@ PICK = ["release_num", "package_type", "channels"]
 DEPS = ["tdeps", "build_tdeps"]
 
 
-def _catalog(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
-    return cat.current_package_catalog(read_table(spark, root, "pkg_details"), columns)
+def _catalog(spark: SparkSession, root: str, columns: list[str] | None = None, shared: bool = False) -> DataFrame:
+    """The current catalog with the given columns.
+
+    ``shared=True`` is for jobs that read the catalog in several branches:
+    each branch would otherwise scan and aggregate the detail table again
+    (branch filters differ, so Spark cannot reuse the exchange).  The
+    catalog is then built once and cut with a reliable checkpoint in the
+    session's checkpoint folder.  Single-branch jobs stay lazy so their
+    filters reach the scan.
+    """
+    catalog = cat.current_package_catalog(read_table(spark, root, "pkg_details"), columns)
+    if shared:
+        work_dir(spark)
+        catalog = catalog.checkpoint()
+    return catalog
 
 
 def load_package_details(spark: SparkSession, root: str) -> DataFrame:
@@ -74,19 +87,19 @@ def excluded_internal_packages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def foreign_packages(spark: SparkSession, root: str) -> DataFrame:
-    return rec.foreign_packages(_catalog(spark, root, PICK), read_table(spark, root, "registries"))
+    return rec.foreign_packages(_catalog(spark, root, PICK, shared=True), read_table(spark, root, "registries"))
 
 
 def mirror_missing_roots(spark: SparkSession, root: str) -> DataFrame:
-    return rec.mirror_missing_roots(_catalog(spark, root, PICK), read_table(spark, root, "registries"))
+    return rec.mirror_missing_roots(_catalog(spark, root, PICK, shared=True), read_table(spark, root, "registries"))
 
 
 def mirror_lag(spark: SparkSession, root: str) -> DataFrame:
-    return rec.mirror_lag(_catalog(spark, root, PICK), read_table(spark, root, "registries"))
+    return rec.mirror_lag(_catalog(spark, root, PICK, shared=True), read_table(spark, root, "registries"))
 
 
 def cross_registry_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return rec.cross_registry_conflicts(_catalog(spark, root, ["package_type", *DEPS]), read_table(spark, root, "registries"))
+    return rec.cross_registry_conflicts(_catalog(spark, root, ["package_type", *DEPS], shared=True), read_table(spark, root, "registries"))
 
 
 def dependency_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -98,12 +111,12 @@ def dependency_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dependency_closure(spark: SparkSession, root: str) -> DataFrame:
-    edges = dep.dependency_edges(_catalog(spark, root, DEPS))
+    edges = dep.dependency_edges(_catalog(spark, root, DEPS, shared=True))
     return dep.dependency_closure(edges.where(F.col("kind") == "runtime"))
 
 
 def build_order_levels(spark: SparkSession, root: str) -> DataFrame:
-    catalog = _catalog(spark, root, DEPS)
+    catalog = _catalog(spark, root, DEPS, shared=True)
     return dep.build_order_levels(catalog, dep.dependency_edges(catalog))
 
 
@@ -112,11 +125,11 @@ def dependents_per_release(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_dependents(spark: SparkSession, root: str) -> DataFrame:
-    return dep.approx_dependents(dep.dependency_edges(_catalog(spark, root, DEPS)))
+    return dep.approx_dependents(dep.dependency_edges(_catalog(spark, root, DEPS, shared=True)))
 
 
 def missing_dependency_report(spark: SparkSession, root: str) -> DataFrame:
-    catalog = _catalog(spark, root, DEPS)
+    catalog = _catalog(spark, root, DEPS, shared=True)
     return dep.missing_dependency_report(dep.dependency_edges(catalog), catalog)
 
 
@@ -169,7 +182,7 @@ def _registries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mirror_sync_plan(spark: SparkSession, root: str) -> DataFrame:
-    return sync.mirror_sync_plan(_catalog(spark, root, [*PICK, "tdeps"]), _registries(spark, root), on_foreign="demote").actions
+    return sync.mirror_sync_plan(_catalog(spark, root, [*PICK, "tdeps"], shared=True), _registries(spark, root), on_foreign="demote").actions
 
 
 def airgap_package_lists(spark: SparkSession, root: str) -> DataFrame:
@@ -179,39 +192,41 @@ def airgap_package_lists(spark: SparkSession, root: str) -> DataFrame:
 def channel_move_plan(spark: SparkSession, root: str) -> DataFrame:
     """Every seed list of the tables moved into ``stable`` of the upstream registry."""
     actions, _unknown = sync.channel_move_plan(
-        _catalog(spark, root, PICK), read_table(spark, root, "seed_lines"), registry="public", list_name=None, channel="stable"
+        _catalog(spark, root, PICK, shared=True), read_table(spark, root, "seed_lines"), registry="public", list_name=None, channel="stable"
     )
     return actions
 
 
 def refresh_plan(spark: SparkSession, root: str) -> DataFrame:
     base = recipes.base_plans(read_table(spark, root, "plan_files"))
-    return sync.refresh_plan(base, _catalog(spark, root, PICK), _registries(spark, root))
+    return sync.refresh_plan(base, _catalog(spark, root, PICK, shared=True), _registries(spark, root))
 
 
 def catalog_summary(spark: SparkSession, root: str) -> DataFrame:
-    return summary.catalog_summary(_catalog(spark, root, [*PICK, *DEPS]), _registries(spark, root))
+    return summary.catalog_summary(_catalog(spark, root, [*PICK, *DEPS], shared=True), _registries(spark, root))
 
 
 def resolve_seeds(spark: SparkSession, root: str) -> DataFrame:
-    return sd.resolve_seeds(read_table(spark, root, "seed_lines"), _catalog(spark, root, PICK))
+    return sd.resolve_seeds(read_table(spark, root, "seed_lines"), _catalog(spark, root, PICK, shared=True))
 
 
 def unresolved_seeds(spark: SparkSession, root: str) -> DataFrame:
-    return sd.unresolved_seeds(read_table(spark, root, "seed_lines"), _catalog(spark, root, PICK))
+    return sd.unresolved_seeds(read_table(spark, root, "seed_lines"), _catalog(spark, root, PICK, shared=True))
 
 
 def seed_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return sd.seed_coverage(read_table(spark, root, "seed_lines"), _catalog(spark, root, PICK))
+    return sd.seed_coverage(read_table(spark, root, "seed_lines"), _catalog(spark, root, PICK, shared=True))
 
 
 def derive_seed_lists(spark: SparkSession, root: str) -> DataFrame:
-    return sd.derive_seed_lists(_catalog(spark, root, [*PICK, *DEPS]))
+    return sd.derive_seed_lists(_catalog(spark, root, [*PICK, *DEPS], shared=True))
 
 
-def _manifest(spark: SparkSession, root: str) -> DataFrame:
+def _manifest(spark: SparkSession, root: str, catalog: DataFrame | None = None) -> DataFrame:
     plans = recipes.scan_plan_names(read_table(spark, root, "plan_files"))
-    manifest, _misses = bnd.bundle_manifest(plans, _catalog(spark, root, [*PICK, "tdeps"]))
+    if catalog is None:
+        catalog = _catalog(spark, root, [*PICK, "tdeps"], shared=True)
+    manifest, _misses = bnd.bundle_manifest(plans, catalog)
     return manifest
 
 
@@ -224,25 +239,26 @@ def missing_artifacts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bundle_size_estimate(spark: SparkSession, root: str) -> DataFrame:
-    return bnd.bundle_size_estimate(_manifest(spark, root), _catalog(spark, root, ["size_bytes"]))
+    catalog = _catalog(spark, root, [*PICK, "tdeps", "size_bytes"], shared=True)
+    return bnd.bundle_size_estimate(_manifest(spark, root, catalog), catalog)
 
 
 def storage_audit(spark: SparkSession, root: str) -> DataFrame:
-    return bnd.storage_audit(_catalog(spark, root, []), read_table(spark, root, "artifacts").select("path", "file_name"))
+    return bnd.storage_audit(_catalog(spark, root, [], shared=True), read_table(spark, root, "artifacts").select("path", "file_name"))
 
 
 def artifact_catalog_verification(spark: SparkSession, root: str) -> DataFrame:
     artifacts = read_table(spark, root, "artifacts")
     scan = art.scan_artifact_dependencies(artifacts)
-    return bnd.artifact_catalog_verification(scan, artifacts.select("path", "file_name"), _catalog(spark, root, ["tdeps"]))
+    return bnd.artifact_catalog_verification(scan, artifacts.select("path", "file_name"), _catalog(spark, root, ["tdeps"], shared=True))
 
 
 def export_bundle(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Export the recipe bundle to ``out`` (default: a new folder under the checkpoint folder)."""
-    catalog = _catalog(spark, root, [])
+    catalog = _catalog(spark, root, [*PICK, "tdeps"], shared=True)
     out = out or fresh_dir(spark, "bundles")
     return bundles.export_bundle(
-        _manifest(spark, root),
+        _manifest(spark, root, catalog),
         read_table(spark, root, "artifacts"),
         keys.read_key_revisions(read_table(spark, root, "origin_keys")),
         out,
@@ -283,7 +299,7 @@ def permission_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def visibility_audit(spark: SparkSession, root: str) -> DataFrame:
     return aud.visibility_audit(
-        _catalog(spark, root, ["visibility"]), read_table(spark, root, "origins"), read_table(spark, root, "origin_members")
+        _catalog(spark, root, ["visibility"], shared=True), read_table(spark, root, "origins"), read_table(spark, root, "origin_members")
     )
 
 
@@ -296,7 +312,7 @@ def key_rotation_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_actions(spark: SparkSession, root: str) -> DataFrame:
     """Every mirror's snapshot after its sync plan (foreign packages demoted)."""
-    catalog = _catalog(spark, root, [*PICK, "tdeps"])
+    catalog = _catalog(spark, root, [*PICK, "tdeps"], shared=True)
     registries = _registries(spark, root)
     plan = sync.mirror_sync_plan(catalog, registries, on_foreign="demote")
     pairs = mirror_pairs(registries)
@@ -309,7 +325,7 @@ def apply_actions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def release_cadence(spark: SparkSession, root: str) -> DataFrame:
-    return cad.release_cadence(_catalog(spark, root, ["release_num"]))
+    return cad.release_cadence(_catalog(spark, root, ["release_num"], shared=True))
 
 
 def incremental_sync(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
