@@ -75,6 +75,12 @@ def bundle_manifest(
     return bundle_manifest_from_roots(roots), misses
 
 
+def save_manifest(manifest: DataFrame, misses: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the manifest and the recipes that resolved to no release as Parquet tables."""
+    manifest.write.mode(mode).parquet(f"{path}/manifest")
+    misses.write.mode(mode).parquet(f"{path}/unresolved_plans")
+
+
 def missing_artifacts(manifest: DataFrame, artifacts: DataFrame) -> DataFrame:
     """Manifest entries whose file name no stored artifact has, in any folder."""
     return manifest.join(artifacts.select("file_name"), "file_name", "left_anti").select("ident", "target", "file_name")

@@ -77,3 +77,10 @@ def ingest_uploads(
         F.array(F.lit("unstable")).alias("channels"),
     )
     return result, added
+
+
+def ingested_snapshot(snapshot: DataFrame, added: DataFrame) -> DataFrame:
+    """The snapshot with accepted uploads added (in ``unstable``); columns of ``snapshot``."""
+    extra = added.select(*[F.col(c) if c in added.columns else F.lit(None).cast(t).alias(c)
+                           for c, t in snapshot.dtypes])
+    return snapshot.unionByName(extra)

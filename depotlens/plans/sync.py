@@ -37,6 +37,14 @@ class SyncPlan:
     failures: DataFrame
     unresolved: DataFrame | None = None
 
+    def write(self, path: str, mode: str = "errorifexists") -> None:
+        """Write the run's tables as Parquet under ``path`` (one folder per run)."""
+        self.actions.write.mode(mode).parquet(f"{path}/actions")
+        self.unknown_dependencies.write.mode(mode).parquet(f"{path}/unknown_dependencies")
+        self.failures.write.mode(mode).parquet(f"{path}/failures")
+        if self.unresolved is not None:
+            self.unresolved.write.mode(mode).parquet(f"{path}/unresolved")
+
 
 def _actions(df: DataFrame, phase: int, action: str, channel: F.Column | str) -> DataFrame:
     ch = F.lit(channel) if isinstance(channel, str) else channel
