@@ -91,7 +91,10 @@ def foreign_packages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mirror_missing_roots(spark: SparkSession, root: str) -> DataFrame:
-    return rec.mirror_missing_roots(_catalog(spark, root, PICK, shared=True), read_table(spark, root, "registries"))
+    """Both branches read only the ``core`` origin, so the catalog stays lazy:
+    the origin filter then reaches each scan, where a shared checkpoint would
+    write every origin's catalog to use one."""
+    return rec.mirror_missing_roots(_catalog(spark, root, PICK), read_table(spark, root, "registries"))
 
 
 def mirror_lag(spark: SparkSession, root: str) -> DataFrame:
