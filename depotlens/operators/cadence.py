@@ -1,114 +1,17 @@
-"""Release cadence of every package in the upstream catalog.
-
-Consecutive gaps and their median need the rows of one package in order.
-A plain window partitioned by package would put every release of a hot
-package (say, a third of the catalog) into one task.  Instead, packages
-with more than ``split_above`` rows are cut into ordered pieces at
-approximate quantiles of the ordering value; windows then run per
-(package, piece), and a small table of piece bounds stitches the pieces
-back together.  The quantiles only choose where to cut, so the results
-stay exact however good the approximation is.
-"""
+"""Release cadence of every package in the upstream catalog."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.functions.idents import release_time
 from depotlens.operators.latest import in_scope
-from depotlens.tables import broadcast_if_small, work_dir
+from depotlens.operators.ordered import PIECES, SPLIT_ABOVE, consecutive_gaps, exact_median
+from depotlens.tables import work_dir
 
 PKG = ["origin", "name", "target"]
 
-# Rows of one package above which its ordered work is split into pieces.
-SPLIT_ABOVE = 1_000_000
-# Number of pieces a split package is cut into.
-PIECES = 256
-
-
-def ordered_pieces(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    split_above: int = SPLIT_ABOVE,
-    pieces: int = PIECES,
-) -> DataFrame:
-    """``df`` with a ``piece`` column: ordered ranges of ``value`` within each key.
-
-    Every row of a piece is ordered before every row of the next piece of
-    the same key, equal values included.  Keys with at most ``split_above``
-    rows stay whole (piece 0).  Only the hot keys get cut points, so the
-    cut-point table holds at most ``rows / split_above`` rows and is
-    broadcast behind a size check.
-    """
-    keys = list(keys)
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_n"))
-    hot = sizes.where(F.col("_n") > split_above).select(*keys)
-    if hot.isEmpty():
-        return df.withColumn("piece", F.lit(0))
-    hot = broadcast_if_small(hot)
-    fractions = [i / pieces for i in range(1, pieces)]
-    cuts = broadcast_if_small(
-        df.join(hot, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.percentile_approx(value, fractions, 10_000).alias("_cuts"))
-    )
-    piece = F.coalesce(F.size(F.filter("_cuts", lambda c: c <= F.col(value))), F.lit(0))
-    return df.join(cuts, keys, "left").withColumn("piece", piece).drop("_cuts")
-
-
-def consecutive_gaps(times: DataFrame, keys: Sequence[str], value: str, **split) -> DataFrame:
-    """Differences between consecutive distinct values of ``value`` per key.
-
-    ``times`` holds distinct (keys, value) rows of a numeric ``value``.
-    Returns (keys, gap), one row per consecutive pair.
-    """
-    keys = list(keys)
-    cut = ordered_pieces(times, keys, value, **split)
-    inner = cut.select(
-        *keys, (F.col(value) - F.lag(value).over(Window.partitionBy(*keys, "piece").orderBy(value))).alias("gap")
-    ).where(F.col("gap").isNotNull())
-    bounds = cut.groupBy(*keys, "piece").agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
-    across = bounds.select(
-        *keys, (F.col("lo") - F.lag("hi").over(Window.partitionBy(*keys).orderBy("piece"))).alias("gap")
-    ).where(F.col("gap").isNotNull())
-    return inner.unionByName(across)
-
-
-def exact_median(values: DataFrame, keys: Sequence[str], value: str, **split) -> DataFrame:
-    """Exact median of ``value`` per key: the middle value, or the mean of the middle two.
-
-    Values are cut into ordered pieces; piece counts give each piece's
-    first rank, and only the pieces holding a middle rank are ranked.
-    """
-    keys = list(keys)
-    cut = ordered_pieces(values, keys, value, **split)
-    counts = cut.groupBy(*keys, "piece").agg(F.count("*").alias("cnt"))
-    by_piece = Window.partitionBy(*keys).orderBy("piece")
-    whole = Window.partitionBy(*keys)
-    placed = counts.select(
-        *keys, "piece", "cnt",
-        (F.sum("cnt").over(by_piece) - F.col("cnt")).alias("before"),
-        F.sum("cnt").over(whole).alias("n"),
-    )
-    low, high = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
-
-    def inside(rank):
-        return (F.col("before") < rank) & (rank <= F.col("before") + F.col("cnt"))
-
-    middle = placed.where(inside(low) | inside(high)).select(*keys, "piece", "before", low.alias("low"), high.alias("high"))
-    ranked = cut.join(middle, [*keys, "piece"]).withColumn(
-        "rank", F.col("before") + F.row_number().over(Window.partitionBy(*keys, "piece").orderBy(value))
-    )
-    return (
-        ranked.where((F.col("rank") == F.col("low")) | (F.col("rank") == F.col("high")))
-        .groupBy(*keys)
-        .agg(F.avg(value).alias("median"))
-    )
-
 
 def release_cadence(
     catalog: DataFrame, registry: str = "public", split_above: int = SPLIT_ABOVE, pieces: int = PIECES
@@ -117,7 +20,7 @@ def release_cadence(
 
     Gaps are taken between consecutive *distinct* release times, which are
     first reduced by aggregation; the median is exact.  Both ordered steps
-    split hot packages into pieces (see the module text), so no package
+    split hot packages into ordered pieces (``operators.ordered``), so no package
     lands whole in one task.
     """
     rows = in_scope(catalog, registries=[registry]).where(F.col("release_num").isNotNull())

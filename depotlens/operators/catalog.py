@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from depotlens.operators.ordered import PIECES, SPLIT_ABOVE, cut_points, with_pieces
 from depotlens.sources.details import typed_details
 
 CATALOG_KEY = ["registry", "ident", "target"]
@@ -60,22 +61,36 @@ def write_snapshot(catalog: DataFrame, path: str, mode: str = "errorifexists") -
     catalog.repartition("registry").write.mode(mode).partitionBy("registry").parquet(path)
 
 
-def channel_change_history(details: DataFrame) -> DataFrame:
+def channel_change_history(details: DataFrame, split_above: int = SPLIT_ABOVE, pieces: int = PIECES) -> DataFrame:
     """Channel changes between successive fetches of each release.
 
-    ``details`` are distinct typed detail rows.  Each (registry, ident,
-    target) is one window partition: a release is fetched a bounded number of
-    times, so no partition grows with the catalog.
+    ``details`` are distinct typed detail rows, ordered per (registry,
+    ident, target) by ``fetched_at`` then ``detail_id``.  A release polled
+    very often is cut into ordered pieces of fetch time
+    (``operators.ordered``): the first fetch of a piece takes its previous
+    channels from the last fetch of the piece before, so no release lands
+    whole in one task.
     """
-    w = Window.partitionBy(*CATALOG_KEY).orderBy("fetched_at", "detail_id")
+    rows = details.select(*CATALOG_KEY, "detail_id", "fetched_at", "channels")
+    cuts = cut_points(rows, CATALOG_KEY, "fetched_at", split_above, pieces)
+    cut = with_pieces(rows, CATALOG_KEY, "fetched_at", cuts)
+    w = Window.partitionBy(*CATALOG_KEY, "piece").orderBy("fetched_at", "detail_id")
     prev = F.lag("channels").over(w)
+    if cuts is not None:
+        last = cut.groupBy(*CATALOG_KEY, "piece").agg(F.max(F.struct("fetched_at", "detail_id", "channels")).alias("last"))
+        before = last.select(
+            *CATALOG_KEY, "piece",
+            F.lag("last.channels").over(Window.partitionBy(*CATALOG_KEY).orderBy("piece")).alias("piece_prev"),
+        )
+        cut = cut.join(before, [*CATALOG_KEY, "piece"])
+        prev = F.when(F.row_number().over(w) == 1, F.col("piece_prev")).otherwise(prev)
+    empty = F.array().cast("array<string>")
     return (
-        details.select(*CATALOG_KEY, "detail_id", "fetched_at", "channels")
-        .withColumn("prev", prev)
+        cut.withColumn("prev", prev)
         .where(F.col("prev").isNull() | (F.col("prev") != F.col("channels")))
         .select(
             *CATALOG_KEY, "detail_id", "fetched_at",
-            F.array_sort(F.array_except("channels", F.coalesce("prev", F.array().cast("array<string>")))).alias("added"),
-            F.array_sort(F.array_except(F.coalesce("prev", F.array().cast("array<string>")), "channels")).alias("removed"),
+            F.array_sort(F.array_except("channels", F.coalesce("prev", empty))).alias("added"),
+            F.array_sort(F.array_except(F.coalesce("prev", empty), "channels")).alias("removed"),
         )
     )

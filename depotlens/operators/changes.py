@@ -8,7 +8,7 @@ promotions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.functions.idents import ident_text
@@ -61,10 +61,15 @@ def ingest_uploads(
     held = catalog.select(*KEY).withColumn("held", F.lit(True))
     j = checked.join(held, KEY, "left")
     ok = (F.size("violations") == 0) & F.col("held").isNull()
-    first = F.min(F.when(ok, F.struct("requested_at", "upload_id"))).over(Window.partitionBy(*KEY))
+    # The earliest valid request per release, as a partial aggregation joined
+    # back: a release requested very many times never lands whole in one task.
+    firsts = j.where(ok).groupBy(*KEY).agg(
+        F.min(F.struct("requested_at", "upload_id")).getField("upload_id").alias("first_id")
+    )
+    j = j.join(firsts, KEY, "left")
     status = (
         F.when(F.col("held"), F.lit("exists"))
-        .when(ok & (F.col("upload_id") == first["upload_id"]), F.lit("accepted"))
+        .when(ok & (F.col("upload_id") == F.col("first_id")), F.lit("accepted"))
         .when(ok, F.lit("exists"))
         .otherwise(F.lit("rejected"))
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotlens.functions.idents import ident_text
+from depotlens.operators.ordered import PIECES, SPLIT_ABOVE, cut_points, with_pieces
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -22,21 +23,32 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["page_id"])
 
 
-def listing_status(pages: DataFrame) -> DataFrame:
+def listing_status(pages: DataFrame, split_above: int = SPLIT_ABOVE, pieces: int = PIECES) -> DataFrame:
     """Per ``fetch_id``: pages, rows seen, reported total and completeness.
 
     Gaps are found with a running maximum of ``range_end`` over the pages of
-    one listing, ordered by ``range_start``; a listing's pages are few, so
-    the window partition is small.
+    one listing, ordered by ``range_start``.  A listing with very many pages
+    is cut into ordered pieces of ``range_start`` (``operators.ordered``):
+    the running maximum then also takes the largest end of all earlier
+    pieces, so no listing lands whole in one task.
     """
-    w = Window.partitionBy("fetch_id").orderBy("range_start", "range_end", "page_id").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    with_prev = distinct_pages(pages).select(
+    rows = distinct_pages(pages).select(
         "fetch_id", "registry", "origin", "channel", "range_start", "range_end", "total_count", "page_id",
         F.size("data").alias("n"),
-        F.max("range_end").over(w).alias("covered_to"),
     )
+    cuts = cut_points(rows, ["fetch_id"], "range_start", split_above, pieces)
+    cut = with_pieces(rows, ["fetch_id"], "range_start", cuts)
+    w = Window.partitionBy("fetch_id", "piece").orderBy("range_start", "range_end", "page_id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    covered_to = F.max("range_end").over(w)
+    if cuts is not None:
+        ends = cut.groupBy("fetch_id", "piece").agg(F.max("range_end").alias("piece_end"))
+        earlier = Window.partitionBy("fetch_id").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+        before = ends.select("fetch_id", "piece", F.max("piece_end").over(earlier).alias("earlier_end"))
+        cut = cut.join(before, ["fetch_id", "piece"])
+        covered_to = F.greatest(covered_to, F.col("earlier_end"))
+    with_prev = cut.withColumn("covered_to", covered_to)
     gap = F.when(F.col("covered_to").isNull(), F.col("range_start") > 0).otherwise(
         F.col("range_start") > F.col("covered_to") + 1
     )
