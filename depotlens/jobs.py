@@ -21,7 +21,7 @@ from depotlens.operators import latest as lat
 from depotlens.operators import reconcile as rec
 from depotlens.operators import seeds as sd
 from depotlens.operators.reconcile import mirror_pairs
-from depotlens.plans import bundles, summary, sync
+from depotlens.plans import bundles, footprint, summary, sync
 from depotlens.sources import artifacts as art
 from depotlens.sources import details as det
 from depotlens.sources import keys
@@ -188,6 +188,14 @@ def mirror_sync_plan(spark: SparkSession, root: str) -> DataFrame:
     return sync.mirror_sync_plan(_catalog(spark, root, [*PICK, "tdeps"], shared=True), _registries(spark, root), on_foreign="demote").actions
 
 
+def mirror_footprint(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes each mirror holds per target, in stable, and what the sync plan would add."""
+    catalog = _catalog(spark, root, [*PICK, "tdeps", "size_bytes"], shared=True)
+    registries = _registries(spark, root)
+    actions = sync.mirror_sync_plan(catalog, registries, on_foreign="demote").actions
+    return footprint.mirror_footprint(catalog, registries, actions)
+
+
 def airgap_package_lists(spark: SparkSession, root: str) -> DataFrame:
     return sync.airgap_package_lists(_catalog(spark, root, PICK))
 

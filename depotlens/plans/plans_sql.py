@@ -120,3 +120,32 @@ SELECT origin, name, target, count(DISTINCT ident) AS releases, min(t) AS first_
 FROM r LEFT JOIN med USING (origin, name, target)
 GROUP BY origin, name, target
 """
+
+MIRROR_FOOTPRINT_SQL = f"""
+WITH {CATALOG_CTES}, {SYNC_CTES},
+held AS (
+  SELECT c.registry, c.ident, c.target, c.size_bytes,
+         coalesce(list_contains(c.channels, 'stable'), false) AS in_channel, false AS is_new
+  FROM catalog c WHERE c.registry IN (SELECT registry FROM mirrors)
+),
+fresh AS (
+  SELECT DISTINCT p.registry, p.ident, p.target FROM plan p
+  WHERE p.action = 'upload'
+    AND NOT EXISTS (SELECT 1 FROM catalog c WHERE c.registry = p.registry AND c.ident = p.ident AND c.target = p.target)
+),
+added AS (
+  SELECT f.registry, f.ident, f.target, u.size_bytes, false AS in_channel, true AS is_new
+  FROM fresh f JOIN mirrors m ON m.registry = f.registry
+  LEFT JOIN catalog u ON u.registry = m.upstream AND u.ident = f.ident AND u.target = f.target
+),
+both_rows AS (SELECT * FROM held UNION ALL SELECT * FROM added)
+SELECT registry, target,
+  count(*) FILTER (WHERE NOT is_new) AS releases,
+  CAST(coalesce(sum(size_bytes) FILTER (WHERE NOT is_new AND size_bytes >= 0), 0) AS BIGINT) AS held_bytes,
+  count(*) FILTER (WHERE in_channel) AS stable_releases,
+  CAST(coalesce(sum(size_bytes) FILTER (WHERE in_channel AND size_bytes >= 0), 0) AS BIGINT) AS stable_bytes,
+  count(*) FILTER (WHERE is_new) AS new_releases,
+  CAST(coalesce(sum(size_bytes) FILTER (WHERE is_new AND size_bytes >= 0), 0) AS BIGINT) AS new_bytes,
+  count(*) FILTER (WHERE size_bytes IS NULL OR size_bytes < 0) AS unknown_sizes
+FROM both_rows GROUP BY registry, target
+"""

@@ -24,6 +24,7 @@ def reference_sql() -> dict[str, str]:
         "excluded_internal_packages": latest_sql.EXCLUDED_INTERNAL_PACKAGES_SQL,
         "foreign_packages": reconcile_sql.FOREIGN_PACKAGES_SQL,
         "mirror_missing_roots": reconcile_sql.MIRROR_MISSING_ROOTS_SQL,
+        "mirror_footprint": plans_sql.MIRROR_FOOTPRINT_SQL,
         "mirror_lag": reconcile_sql.MIRROR_LAG_SQL,
         "cross_registry_conflicts": reconcile_sql.CROSS_REGISTRY_CONFLICTS_SQL,
         "dependency_edges": dependencies_sql.DEPENDENCY_EDGES_SQL,

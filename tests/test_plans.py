@@ -9,7 +9,7 @@ PYTHON_ALLOWED = {
 }
 CHECKED = [
     "current_package_catalog", "latest_releases", "latest_by_version", "foreign_packages", "mirror_missing_roots",
-    "mirror_sync_plan", "apply_actions", "mirror_lag", "cross_registry_conflicts", "listing_detail_drift",
+    "mirror_sync_plan", "mirror_footprint", "apply_actions", "mirror_lag", "cross_registry_conflicts", "listing_detail_drift",
     "dependency_edges", "dependency_inventory", "dependents_per_release", "approx_dependents",
     "missing_dependency_report", "resolve_seeds", "seed_coverage", "derive_seed_lists", "bundle_manifest",
     "refresh_plan", "upload_audit", "ingest_uploads", "permission_audit", "visibility_audit", "catalog_summary",
