@@ -328,11 +328,7 @@ def apply_actions(spark: SparkSession, root: str) -> DataFrame:
     plan = sync.mirror_sync_plan(catalog, registries, on_foreign="demote")
     pairs = mirror_pairs(registries)
     mirrors = catalog.join(pairs.select("registry"), "registry", "left_semi").select("registry", "ident", "target", "channels")
-    upstream_rows = (
-        catalog.select(F.col("registry").alias("upstream"), "ident", "target").join(pairs, "upstream")
-        .select("registry", "ident", "target")
-    )
-    return chg.apply_actions(mirrors, plan.actions, upstream_rows)
+    return chg.apply_actions(mirrors, plan.actions, sync.uploadable_rows(plan.actions, catalog, registries))
 
 
 def release_cadence(spark: SparkSession, root: str) -> DataFrame:

@@ -75,6 +75,21 @@ def upload_with_dependencies(roots: DataFrame, catalog: DataFrame, channel: str)
     )
 
 
+def uploadable_rows(actions: DataFrame, catalog: DataFrame, registries: DataFrame) -> DataFrame:
+    """(registry, ident, target) of the plan's uploads that the registry's upstream holds.
+
+    Only the upload rows meet the upstream catalog, so the work follows the
+    size of the plan, not the upstream catalog times the number of mirrors.
+    """
+    uploads = actions.where(F.col("action") == "upload").select("registry", "ident", "target").distinct()
+    held = catalog.select(F.col("registry").alias("upstream"), "ident", "target")
+    return (
+        uploads.join(mirror_pairs(registries), "registry")
+        .join(held, ["upstream", "ident", "target"], "left_semi")
+        .select("registry", "ident", "target")
+    )
+
+
 def mirror_sync_plan(
     catalog: DataFrame,
     registries: DataFrame,

@@ -28,7 +28,7 @@ from depotlens.functions.idents import DEFAULT_SYNC_TARGETS
 from depotlens.operators.catalog import CATALOG_COLUMNS, latest_state
 from depotlens.operators.changes import apply_actions
 from depotlens.operators.reconcile import mirror_pairs
-from depotlens.plans.sync import mirror_sync_plan
+from depotlens.plans.sync import mirror_sync_plan, uploadable_rows
 from depotlens.schema import TABLES
 from depotlens.sources.details import detail_rejects, typed_details
 
@@ -56,12 +56,7 @@ def sync_batch(
     plan = mirror_sync_plan(state, registries, origins=origins, channel=channel, targets=targets, on_foreign="demote")
     pairs = mirror_pairs(registries)
     mirrors = state.join(pairs.select("registry"), "registry", "left_semi").select("registry", "ident", "target", "channels")
-    upstream_rows = (
-        state.select(F.col("registry").alias("upstream"), "ident", "target")
-        .join(pairs, "upstream")
-        .select("registry", "ident", "target")
-    )
-    apply_actions(mirrors, plan.actions, upstream_rows).write.mode("overwrite").parquet(
+    apply_actions(mirrors, plan.actions, uploadable_rows(plan.actions, state, registries)).write.mode("overwrite").parquet(
         f"{out}/snapshots/batch_id={batch_id}"
     )
 
