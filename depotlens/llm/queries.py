@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotlens.llm.near_duplicates import NearSettings, near_duplicate_groups
 from depotlens.llm.secret_scan import find_secrets
 from depotlens.llm.source_mix import mix_sources
 from depotlens.llm.tables import corpus_table
@@ -60,3 +61,9 @@ def document_tokens(spark: SparkSession, root: str, vocabulary: str = "word_bpe_
     path = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
     counted = count_tokens(corpus_table(spark, root, "documents"), path, words_apart=True)
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of each document, by pairs of adjacent words, and which document stays."""
+    groups = near_duplicate_groups(corpus_table(spark, root, "documents"), NearSettings(words=2))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
