@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotlens.llm.benchmark_overlap import find_benchmark_passages
 from depotlens.llm.near_duplicates import NearSettings, near_duplicate_groups
 from depotlens.llm.secret_scan import find_secrets
 from depotlens.llm.source_mix import mix_sources
@@ -67,3 +68,8 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of each document, by pairs of adjacent words, and which document stays."""
     groups = near_duplicate_groups(corpus_table(spark, root, "documents"), NearSettings(words=2))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of the benchmark in each document, with their place and number of changed words."""
+    return find_benchmark_passages(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"))
