@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.llm.benchmark_overlap import find_benchmark_passages
+from depotlens.llm.language_id import fit_languages, held_out, predicted_language
 from depotlens.llm.near_duplicates import NearSettings, near_duplicate_groups
 from depotlens.llm.secret_scan import find_secrets
 from depotlens.llm.source_mix import mix_sources
@@ -73,3 +74,11 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Passages of the benchmark in each document, with their place and number of changed words."""
     return find_benchmark_passages(corpus_table(spark, root, "documents"), corpus_table(spark, root, "benchmark"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of each document; a fifth of the documents is held out from learning."""
+    docs = corpus_table(spark, root, "documents")
+    model = fit_languages(docs.where(~held_out(F.col("doc_id"))))
+    found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), predicted_language(model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
