@@ -15,6 +15,7 @@ from depotlens.llm.source_mix import mix_sources
 from depotlens.llm.tables import corpus_table
 from depotlens.llm.token_counts import count_tokens
 from depotlens.llm.url_rules import judge_urls
+from depotlens.llm.vector_search import nearest_neighbours
 
 #: Hosts and paths with a fixed verdict; all other pages are allowed.
 URL_RULES = """SELECT * FROM VALUES
@@ -82,3 +83,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = fit_languages(docs.where(~held_out(F.col("doc_id"))))
     found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), predicted_language(model, F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return nearest_neighbours(corpus_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
