@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.llm.benchmark_overlap import find_benchmark_passages
+from depotlens.llm.html_content import extract_articles
 from depotlens.llm.language_id import fit_languages, held_out, predicted_language
 from depotlens.llm.near_duplicates import NearSettings, near_duplicate_groups
 from depotlens.llm.secret_scan import find_secrets
@@ -88,3 +89,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth vector."""
     return nearest_neighbours(corpus_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of each page and its length."""
+    return extract_articles(corpus_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
