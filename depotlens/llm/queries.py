@@ -11,6 +11,7 @@ from depotlens.llm.benchmark_overlap import find_benchmark_passages
 from depotlens.llm.html_content import extract_articles
 from depotlens.llm.language_id import fit_languages, held_out, predicted_language
 from depotlens.llm.near_duplicates import NearSettings, near_duplicate_groups
+from depotlens.llm.repeated_spans import remove_repeats
 from depotlens.llm.secret_scan import find_secrets
 from depotlens.llm.source_mix import mix_sources
 from depotlens.llm.tables import corpus_table
@@ -94,3 +95,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """Main text of each page and its length."""
     return extract_articles(corpus_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of each document, how many of them repeat earlier documents, and a digest of the others."""
+    cut = remove_repeats(corpus_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

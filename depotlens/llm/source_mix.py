@@ -220,16 +220,19 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataF
 def mixed_documents(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """The documents that the mix takes, once per copy, with the output shard of each copy.
 
-    Adds ``mix_shard`` and ``mix_order``; writing by shard in that order gives locally
-    shuffled files.  Documents without words are in no mix.
+    Adds ``mix_shard`` and ``mix_order``, by which :func:`write_shards` shuffles each shard.
+    Documents without words are in no mix; rows that share an id are taken alike.
     """
     key, shard, order, found = (free_name(docs, c) for c in ("mixed_id", "mix_shard", "mix_order", "mix_shards"))
-    dealt = (
-        mix_sources(docs.dropDuplicates(["doc_id"]), settings)
-        .where("taken > 0")
-        .select(F.col("doc_id").alias(key), F.col("shards").alias(found))
-    )
-    copies = docs.dropDuplicates(["doc_id"]).join(dealt, F.col("doc_id") == F.col(key))
+    dealt = mix_sources(docs, settings).where("taken > 0").dropDuplicates(["doc_id"])
+    copies = docs.join(dealt.select(F.col("doc_id").alias(key), F.col("shards").alias(found)), F.col("doc_id") == F.col(key))
     return copies.select(*docs.columns, F.posexplode(found).alias(order, shard)).withColumn(
         order, F.xxhash64(F.lit(settings.seed), shard, order, "doc_id")
     )
+
+
+def write_shards(mixed: DataFrame, path: str, files: int = 8) -> None:
+    """Writes one folder per shard, with rows in shuffled order in about ``files`` files each."""
+    part = F.pmod("mix_order", F.lit(files))
+    dealt = mixed.repartition("mix_shard", part).sortWithinPartitions("mix_shard", "mix_order")
+    dealt.drop("mix_order").write.partitionBy("mix_shard").parquet(path)

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from depotlens.llm.source_mix import MixSettings, hypergeometric, mix_sources, mixed_documents
+from depotlens.llm.source_mix import MixSettings, hypergeometric, mix_sources, mixed_documents, write_shards
 
 
 def documents(spark, sizes):
@@ -67,3 +67,11 @@ def test_hypergeometric_draws_follow_the_distribution(spark):
 def test_empty_table_and_texts_without_words(spark):
     assert mix_sources(documents(spark, {})).count() == 0
     assert {r.taken for r in mix_sources(documents(spark, {"a": [0, None]})).collect()} == {0}
+
+
+def test_written_shards_hold_the_mix(spark, scratch):
+    docs = documents(spark, {"a": [10] * 60, None: [5] * 40})
+    mixed = mixed_documents(docs, MixSettings(levels=1))
+    write_shards(mixed, f"{scratch}/mix")
+    written = spark.read.parquet(f"{scratch}/mix")
+    assert sorted(r.doc_id for r in written.collect()) == sorted(r.doc_id for r in mixed.collect())
