@@ -29,7 +29,7 @@ from depotlens.sources import listings as lst
 from depotlens.sources import recipes, seeds
 from depotlens.streaming import sync as stream_sync
 from depotlens.streaming import uploads as stream_uploads
-from depotlens.tables import fresh_dir, read_table, work_dir
+from depotlens.tables import fresh_dir, read_table, table_path, work_dir
 
 
 # Catalog columns each family of jobs reads; the catalog carries only these.
@@ -37,8 +37,9 @@ PICK = ["release_num", "package_type", "channels"]
 DEPS = ["tdeps", "build_tdeps"]
 
 
-def _catalog(spark: SparkSession, root: str, columns: list[str] | None = None, shared: bool = False) -> DataFrame:
-    """The current catalog with the given columns.
+def _catalog(spark: SparkSession, root: str, columns: list[str] | None = None, shared: bool = False,
+             registry: str | None = None, origin: str | None = None) -> DataFrame:
+    """The current catalog with the given columns, of one registry or origin if named.
 
     ``shared=True`` is for jobs that read the catalog in several branches:
     each branch would otherwise scan and aggregate the detail table again
@@ -47,7 +48,11 @@ def _catalog(spark: SparkSession, root: str, columns: list[str] | None = None, s
     session's checkpoint folder.  Single-branch jobs stay lazy so their
     filters reach the scan.
     """
-    catalog = cat.current_package_catalog(read_table(spark, root, "pkg_details"), columns)
+    details = read_table(spark, root, "pkg_details")
+    for column, value in (("registry", registry), ("origin", origin)):
+        if value is not None:
+            details = details.where(F.col(column) == value)
+    catalog = cat.current_package_catalog(details, columns)
     if shared:
         work_dir(spark)
         catalog = catalog.checkpoint()
@@ -203,14 +208,14 @@ def airgap_package_lists(spark: SparkSession, root: str) -> DataFrame:
 def channel_move_plan(spark: SparkSession, root: str) -> DataFrame:
     """Every seed list of the tables moved into ``stable`` of the upstream registry."""
     actions, _unknown = sync.channel_move_plan(
-        _catalog(spark, root, PICK, shared=True), read_table(spark, root, "seed_lines"), registry="public", list_name=None, channel="stable"
+        _catalog(spark, root, PICK, shared=True, registry="public"), read_table(spark, root, "seed_lines"), registry="public", list_name=None, channel="stable"
     )
     return actions
 
 
 def refresh_plan(spark: SparkSession, root: str) -> DataFrame:
     base = recipes.base_plans(read_table(spark, root, "plan_files"))
-    return sync.refresh_plan(base, _catalog(spark, root, PICK, shared=True), _registries(spark, root))
+    return sync.refresh_plan(base, _catalog(spark, root, PICK, shared=True, origin="core"), _registries(spark, root))
 
 
 def catalog_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -218,25 +223,25 @@ def catalog_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_seeds(spark: SparkSession, root: str) -> DataFrame:
-    return sd.resolve_seeds(read_table(spark, root, "seed_lines"), _catalog(spark, root, PICK, shared=True))
+    return sd.resolve_seeds(read_table(spark, root, "seed_lines"), _catalog(spark, root, PICK, shared=True, registry="public"))
 
 
 def unresolved_seeds(spark: SparkSession, root: str) -> DataFrame:
-    return sd.unresolved_seeds(read_table(spark, root, "seed_lines"), _catalog(spark, root, PICK, shared=True))
+    return sd.unresolved_seeds(read_table(spark, root, "seed_lines"), _catalog(spark, root, PICK, shared=True, registry="public"))
 
 
 def seed_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return sd.seed_coverage(read_table(spark, root, "seed_lines"), _catalog(spark, root, PICK, shared=True))
+    return sd.seed_coverage(read_table(spark, root, "seed_lines"), _catalog(spark, root, PICK, shared=True, registry="public"))
 
 
 def derive_seed_lists(spark: SparkSession, root: str) -> DataFrame:
-    return sd.derive_seed_lists(_catalog(spark, root, [*PICK, *DEPS], shared=True))
+    return sd.derive_seed_lists(_catalog(spark, root, [*PICK, *DEPS], shared=True, registry="public"))
 
 
 def _manifest(spark: SparkSession, root: str, catalog: DataFrame | None = None) -> DataFrame:
     plans = recipes.scan_plan_names(read_table(spark, root, "plan_files"))
     if catalog is None:
-        catalog = _catalog(spark, root, [*PICK, "tdeps"], shared=True)
+        catalog = _catalog(spark, root, [*PICK, "tdeps"], shared=True, registry="public")
     manifest, _misses = bnd.bundle_manifest(plans, catalog)
     return manifest
 
@@ -250,23 +255,23 @@ def missing_artifacts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bundle_size_estimate(spark: SparkSession, root: str) -> DataFrame:
-    catalog = _catalog(spark, root, [*PICK, "tdeps", "size_bytes"], shared=True)
+    catalog = _catalog(spark, root, [*PICK, "tdeps", "size_bytes"], shared=True, registry="public")
     return bnd.bundle_size_estimate(_manifest(spark, root, catalog), catalog)
 
 
 def storage_audit(spark: SparkSession, root: str) -> DataFrame:
-    return bnd.storage_audit(_catalog(spark, root, [], shared=True), read_table(spark, root, "artifacts").select("path", "file_name"))
+    return bnd.storage_audit(_catalog(spark, root, [], shared=True, registry="public"), read_table(spark, root, "artifacts").select("path", "file_name"))
 
 
 def artifact_catalog_verification(spark: SparkSession, root: str) -> DataFrame:
     artifacts = read_table(spark, root, "artifacts")
     scan = art.scan_artifact_dependencies(artifacts)
-    return bnd.artifact_catalog_verification(scan, artifacts.select("path", "file_name"), _catalog(spark, root, ["tdeps"], shared=True))
+    return bnd.artifact_catalog_verification(scan, artifacts.select("path", "file_name"), _catalog(spark, root, ["tdeps"], shared=True, registry="public"))
 
 
 def export_bundle(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Export the recipe bundle to ``out`` (default: a new folder under the checkpoint folder)."""
-    catalog = _catalog(spark, root, [*PICK, "tdeps"], shared=True)
+    catalog = _catalog(spark, root, [*PICK, "tdeps"], shared=True, registry="public")
     out = out or fresh_dir(spark, "bundles")
     return bundles.export_bundle(
         _manifest(spark, root, catalog),
@@ -332,15 +337,23 @@ def apply_actions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def release_cadence(spark: SparkSession, root: str) -> DataFrame:
-    return cad.release_cadence(_catalog(spark, root, ["release_num"], shared=True))
+    return cad.release_cadence(_catalog(spark, root, ["release_num"], shared=True, registry="public"))
+
+
+def _stream_path(root: str, table: str) -> str:
+    """A path that a stream can open whether the table is one file or a folder of files.
+
+    A stream reads plain paths as folders only; a pattern, here one that fits just the
+    table's name, is resolved to what exists.
+    """
+    return f"{table_path(root, table)[:-1]}[t]"
 
 
 def incremental_sync(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the sync stream over the detail table to the end and return the mirrors' snapshot."""
     out = out or fresh_dir(spark, "incremental-sync")
     query = stream_sync.incremental_sync(
-        spark, root, _registries(spark, root), f"{out}/out", f"{out}/checkpoint",
-        file_glob="pkg_details.parquet",
+        spark, _stream_path(root, "pkg_details"), _registries(spark, root), f"{out}/out", f"{out}/checkpoint",
     )
     query.awaitTermination()
     return stream_sync.current_snapshot(spark, f"{out}/out")
@@ -350,9 +363,9 @@ def streaming_upload_audit(spark: SparkSession, root: str, out: str | None = Non
     """Run the upload-audit stream to the end and return the violation table."""
     out = out or fresh_dir(spark, "upload-audit")
     query = stream_uploads.streaming_upload_audit(
-        spark, root, _registries(spark, root),
+        spark, _stream_path(root, "upload_requests"), _registries(spark, root),
         read_table(spark, root, "origins"), read_table(spark, root, "origin_keys"),
-        f"{out}/violations", f"{out}/checkpoint", file_glob="upload_requests.parquet",
+        f"{out}/violations", f"{out}/checkpoint",
     )
     query.awaitTermination()
     return spark.read.parquet(f"{out}/violations")

@@ -57,8 +57,11 @@ def channel_memberships(catalog: DataFrame) -> DataFrame:
 
 
 def write_snapshot(catalog: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a catalog snapshot as a new Parquet folder partitioned by registry."""
-    catalog.repartition("registry").write.mode(mode).partitionBy("registry").parquet(path)
+    """Write a catalog snapshot as a new Parquet folder partitioned by registry.
+
+    The rebalance hint gathers a registry's rows and lets Spark split large ones.
+    """
+    catalog.hint("rebalance", "registry").write.mode(mode).partitionBy("registry").parquet(path)
 
 
 def channel_change_history(details: DataFrame, split_above: int = SPLIT_ABOVE, pieces: int = PIECES) -> DataFrame:

@@ -72,14 +72,11 @@ def incremental_sync(
     targets: Sequence[str] | None = tuple(DEFAULT_SYNC_TARGETS),
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
     """Start the sync stream over detail files in ``details_path``."""
     reader = spark.readStream.schema(TABLES["pkg_details"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(details_path)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda df, bid: sync_batch(df, bid, out, registries, origins, channel, targets)

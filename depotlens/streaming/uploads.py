@@ -26,13 +26,10 @@ def streaming_upload_audit(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    file_glob: str | None = None,
 ) -> StreamingQuery:
     reader = spark.readStream.schema(TABLES["upload_requests"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(uploads_path)
     violations = upload_audit(stream, registries, origins, keys)
     writer = violations.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from depotlens import jobs
@@ -60,3 +61,17 @@ def test_streaming_upload_audit_matches_batch(spark, data_dir, scratch):
             os.link(os.path.join(scratch, "repeat", f), os.path.join(incoming, f"repeat-{f}"))
     stream_uploads.streaming_upload_audit(spark, incoming, *args, out, ckpt).awaitTermination()
     assert spark_rows(spark.read.parquet(out)) == spark_rows(jobs.upload_audit(spark, root))
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_registered_streams_read_tables_of_any_number_of_files(spark, data_dir, scratch, parts):
+    source, root = f"{data_dir}/sf0.001", os.path.join(scratch, "tables")
+    os.makedirs(root)
+    for name in os.listdir(source):
+        os.symlink(f"{source}/{name}", f"{root}/{name}")
+    if parts > 1:
+        for table in ("pkg_details", "upload_requests"):
+            os.unlink(f"{root}/{table}.parquet")
+            read_table(spark, source, table).repartition(parts).write.parquet(f"{root}/{table}.parquet")
+    assert spark_rows(jobs.incremental_sync(spark, root)) == spark_rows(jobs.apply_actions(spark, source))
+    assert spark_rows(jobs.streaming_upload_audit(spark, root)) == spark_rows(jobs.upload_audit(spark, source))
