@@ -6,9 +6,10 @@ do.  Documents that agree in a band of the signature are candidates.  Links are
 confirmed on the full sets, and linked documents form groups.
 
 Documents with equal sets are one node.  Within a bucket every node is first held
-against the bucket's smallest node only, which joins most copies.  Afterwards only
-nodes of one bucket that are still in different groups are compared, each with each:
-no link that could join two groups is skipped, and large groups cause no pairs.
+against the bucket's smallest node only, which joins most copies.  Afterwards nodes of
+one bucket that are still in different groups are compared inside tasks, each with
+each: no link that could join two groups is skipped, and no pairs but links are
+written.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ from depotlens.llm.tables import stored
 from depotlens.llm.words import BASE, Block, blocks, mixed, sequences
 
 
+#: Nodes of a bucket that a task compares with as many others at a time.
+PIECE = 1000
+
+
 @dataclass(frozen=True)
 class NearSettings:
     """``words`` per shingle, ``percent`` of the union that two sets must share, bands of ``rows`` values."""
@@ -113,6 +118,68 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(right, "v").join(left, "u").where(both * (100 + percent) >= sizes * percent).select("u", "v")
 
 
+def _open_buckets(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members (key, size, node, component) of buckets with more than one group; of equal buckets one is enough."""
+    placed = buckets.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    content = F.struct(F.sum(F.xxhash64("node").cast("decimal(38,0)")), F.count("*"))
+    found = placed.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"), content.alias("content")
+    )
+    return placed.join(found.where("low < high").groupBy("content").agg(F.min("key").alias("key"), F.first("size").alias("size")), "key")
+
+
+def _links_between_groups(buckets: DataFrame, groups: DataFrame, sets: DataFrame, settings: NearSettings) -> DataFrame:
+    """All links (u, v) between different groups of one bucket.
+
+    Comparing happens inside tasks and only links leave them.  Large buckets are cut into
+    pieces, and every two pieces meet, so a task holds two pieces of one bucket at a time.
+    """
+    pieces = F.floor(F.col("size") / PIECE) + 1
+    mine, other = F.pmod(F.xxhash64("node"), pieces), F.col("other")
+    members = stored(
+        _open_buckets(buckets, groups)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)))
+        .select(F.xxhash64("key", F.least(mine, other), F.greatest(mine, other)).alias("block"), "node", "component"),
+        "open-buckets",
+    )
+    tasks = 1 + members.count() // (4 * PIECE)
+
+    def linked(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("block").combine_chunks()
+        nodes, component, block = (rows.column(c).to_numpy() for c in ("node", "component", "block"))
+        shingles = rows.column("shingles").combine_chunks()
+        values, ends = shingles.flatten().to_numpy(), np.cumsum(shingles.value_lengths().to_numpy())
+        cuts = [*np.flatnonzero(np.diff(block, prepend=block[:1] - 1)), len(block)]
+        found = [np.zeros((0, 2), np.int64)]
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            starts = np.concatenate(([0], ends[a : b - 1] - (ends[a - 1] if a else 0)))
+            begin = ends[a - 1] if a else 0
+            found.append(_links(nodes[a:b], component[a:b], values[begin : ends[b - 1]], starts, settings.percent))
+        pairs = np.concatenate(found)
+        return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["u", "v"])
+
+    full = members.join(sets, "node").withColumn("task", F.pmod("block", F.lit(tasks)))
+    return full.groupBy("task").applyInArrow(linked, "u long, v long").distinct()
+
+
+def _links(nodes: np.ndarray, component: np.ndarray, values: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of similar nodes of different components; ``starts`` says where each node's shingles begin."""
+    sizes = np.diff(np.append(starts, len(values)))
+    names, counts = np.unique(component, return_counts=True)
+    if len(names) < 2:
+        return np.zeros((0, 2), np.int64)
+    codes = np.unique(values, return_inverse=True)[1]
+    marked, found = np.zeros(len(values), bool), []
+    for i in np.flatnonzero(component != names[counts.argmax()]):
+        own = codes[starts[i] : starts[i] + sizes[i]]
+        marked[own] = True
+        both = np.add.reduceat(marked[codes], starts, dtype=np.int64)
+        marked[own] = False
+        near = (both * (100 + percent) >= (sizes + sizes[i]) * percent) & (component != component[i])
+        found.extend((nodes[i], nodes[j]) for j in np.flatnonzero(near))
+    return np.array(found, np.int64).reshape(-1, 2)
+
+
 def near_duplicate_groups(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest id of its group.
 
@@ -141,18 +208,7 @@ def near_duplicate_groups(docs: DataFrame, settings: NearSettings = NearSettings
     links = stored(_confirmed(first, sets, settings.percent), "links")
     groups = connected_components(links)
 
-    placed = buckets.join(groups, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_buckets = placed.join(split.select("key"), "key")
-    other = open_buckets.select("key", F.col("node").alias("v"), F.col("n").alias("m"), F.col("component").alias("other"))
-    rest = (
-        open_buckets.withColumnRenamed("node", "u")
-        .join(other, "key")
-        .where((F.col("component") < F.col("other")) & similar_size)
-        .select("u", "v")
-        .distinct()
-    )
-    groups = connected_components(links.union(_confirmed(rest, sets, settings.percent)))
+    groups = connected_components(links.union(_links_between_groups(buckets, groups, sets, settings)))
 
     same = nodes.select("same", "node").join(groups, "node", "left").select("same", F.coalesce("component", "node").alias("component"))
     return sketches.select("doc_id", "n_shingles", "same").join(same, "same", "left").select(

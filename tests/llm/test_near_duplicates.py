@@ -3,6 +3,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from depotlens.llm import near_duplicates
 from depotlens.llm.components import connected_components
 from depotlens.llm.near_duplicates import NearSettings, near_duplicate_groups, without_near_duplicates
 from depotlens.llm.words import blocks
@@ -69,8 +70,9 @@ def test_word_hashes_follow_word_borders():
     assert len(set(seen.values())) == len(seen) == 6
 
 
-@pytest.mark.parametrize("width", [2, 5])
-def test_groups_match_all_pairs(spark, width):
+@pytest.mark.parametrize("width, piece", [(2, 1000), (5, 2)])
+def test_groups_match_all_pairs(spark, monkeypatch, width, piece):
+    monkeypatch.setattr(near_duplicates, "PIECE", piece)
     texts = corpus()
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, node string")
     found = near_duplicate_groups(docs, NearSettings(words=width)).collect()
