@@ -56,7 +56,7 @@ class Forest:
                 node = 2 * node + 1 + (along > borders[node])
             self.directions.append(axes)
             self.borders.append(borders)
-        self.visits = self.leaves
+        self.visits, self.own_leaves = self.leaves, self.leaf_of(vectors)
         if self.levels:
             self.visits = self._enough_visits(settings.recall)
 
@@ -90,7 +90,7 @@ class Forest:
 
     def _enough_visits(self, wanted: float) -> int:
         """Leaves to visit, so that queries from the sample find this share of their neighbours in it."""
-        leaves = self.leaf_of(self.vectors)
+        leaves = self.own_leaves
         queries = range(0, len(self.vectors), max(1, len(self.vectors) // 128))
         found = np.zeros(self.leaves + 1)
         for q in queries:
@@ -102,15 +102,27 @@ class Forest:
             np.add.at(found, turn[leaves[near]].min(1) + 1, 1 / len(near))
         return int(np.searchsorted(np.cumsum(found) / len(queries), wanted - 1e-9))
 
-    def floors(self, ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        """A score that each query's k nearest reach at least: that of its k-th nearest in the sample."""
+    def floors(self, ids: np.ndarray, vectors: np.ndarray, visited: list[list[int]]) -> np.ndarray:
+        """A score that at least ``k`` vectors of the visited leaves reach, going by the sample."""
+        if len(self.ids) <= self.k:
+            return np.full(len(ids), -np.inf)
         scores = vectors @ self.vectors.T
         scores[ids[:, None] == self.ids] = -np.inf
-        if scores.shape[1] <= self.k:
-            return np.full(len(ids), -np.inf)
+        seen = np.zeros((len(ids), self.leaves), bool)
+        for row, leaves in zip(seen, visited, strict=True):
+            row[leaves] = True
+        scores[~seen[:, self.own_leaves].any(2)] = -np.inf
         return -np.partition(-scores, self.k - 1, 1)[:, self.k - 1]
 
 
+def _distinct(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Without repeated rows, which would count as several neighbours."""
+    if len(np.unique(ids)) == len(ids):
+        return ids, vectors
+    first = np.unique(np.column_stack((ids.astype(np.float64), vectors)), axis=0, return_index=True)[1]
+    return ids[first], vectors[first]
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
@@ -139,7 +151,7 @@ def nearest_neighbours(
     usable = usable.where(F.size("v") == most.n)
     rows = usable.orderBy(F.xxhash64("vec_id"), "vec_id").select("vec_id", "v").limit(settings.sample).collect()
     levels = max(0, min(settings.levels, (most.rows // settings.leaf).bit_length() - 1, (len(rows) // 32).bit_length() - 1))
-    forest = Forest(np.array([r.vec_id for r in rows]), np.array([r.v for r in rows]), levels, k, settings)
+    forest = Forest(*_distinct(np.array([r.vec_id for r in rows]), np.array([r.v for r in rows])), levels, k, settings)
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,7 +167,7 @@ def nearest_neighbours(
                 matrix, ids = _matrix(batch.column("v")), batch.column("vec_id").to_numpy()
                 leaves = [[leaf for leaf, _ in zip(forest.visited(v), range(forest.visits), strict=False)] for v in matrix]
                 which = pa.array(np.repeat(np.arange(len(leaves)), [len(x) for x in leaves]))
-                floors = pa.array(forest.floors(ids, matrix))
+                floors = pa.array(forest.floors(ids, matrix, leaves))
                 columns = [batch.column("vec_id"), batch.column("v"), floors]
                 yield pa.record_batch([pa.array(np.concatenate(leaves)), *(c.take(which) for c in columns)], ["leaf", "query_id", "q", "floor"])
 
@@ -172,7 +184,7 @@ def nearest_neighbours(
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if asked.num_rows and held.num_rows:
             asked, held = asked.combine_chunks(), held.combine_chunks()
-            matrix, ids = _matrix(held.column("v").combine_chunks()), held.column("vec_id").to_numpy()
+            ids, matrix = _distinct(held.column("vec_id").to_numpy(), _matrix(held.column("v").combine_chunks()))
             for at in range(0, asked.num_rows, 256):
                 part = asked.slice(at, 256).combine_chunks()
                 found.append(_best(part.column("query_id").to_numpy(), _matrix(part.column("q").combine_chunks()), part.column("floor").to_numpy(), ids, matrix, k))

@@ -34,6 +34,7 @@ def test_recall_on_clustered_and_shapeless_vectors(spark, spread):
     table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
     found, true = search(table, 20, sample=2048, block=500), plain(vectors, range(0, 6000, 20), 20)
     assert found.keys() == true.keys()
+    assert {len(f) for f in found.values()} == {20}
     hits = [len({i for i, _ in found[q]} & {i for i, _ in true[q]}) / 20 for q in true]
     assert np.mean(hits) >= 0.9
     exact = {(q, i): s for q in true for i, s in true[q]}
