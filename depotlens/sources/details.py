@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from depotlens.functions.idents import blank, ident_text, normalize_target, release_num
 from depotlens.schema import IDENT_LIST, STRINGS, TABLES
+from depotlens.sources.files import path_part, read_responses
 
 IDENT_PARTS = ["origin", "name", "version", "release"]
+RESPONSE_FIELDS = ["target", "package_type", "visibility", "channels", "tdeps", "build_tdeps", "size_bytes"]
 
 DETAIL_COLUMNS = [
     "detail_id", "registry", "fetched_at", "origin", "name", "version", "release", "ident",
@@ -72,17 +75,28 @@ def detail_rejects(raw: DataFrame) -> DataFrame:
     )
 
 
+#: A detail response names its release in a nested ``ident``; the other fields are those of the raw table.
+RESPONSE_SCHEMA = T.StructType([
+    T.StructField("ident", IDENT_LIST.elementType),
+    *[f for f in TABLES["pkg_details"] if f.name in RESPONSE_FIELDS],
+])
+
+
 def read_detail_json(spark: SparkSession, path: str) -> DataFrame:
-    """Saved detail responses as JSON files, with an explicit schema.
+    """Saved detail responses, one JSON body per file, as ``pkg_details`` rows.
 
-    Bodies that do not parse keep their text in ``corrupt_record`` and null
-    fields, so they flow into :func:`detail_rejects` like any other reject.
+    Files live in ``registry=<r>/fetched_at=<epoch seconds>/`` folders; without
+    the second, the file's own time counts.  Bodies that do not parse keep their
+    text in ``corrupt_record`` and null fields, so they flow into
+    :func:`detail_rejects` like any other reject.
     """
-    return (
-        spark.read.schema(TABLES["pkg_details"])
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "corrupt_record")
-        .json(path)
+    fetched = F.timestamp_seconds(path_part("fetched_at").try_cast("long"))
+    return read_responses(spark, path, RESPONSE_SCHEMA).select(
+        F.xxhash64("full").alias("detail_id"), path_part("registry").alias("registry"),
+        F.coalesce(fetched, "saved_at").alias("fetched_at"),
+        *[F.col(f"body.ident.{part}").alias(part) for part in IDENT_PARTS],
+        *[F.col(f"body.{name}").alias(name) for name in RESPONSE_FIELDS],
+        "corrupt_record",
     )
 
 

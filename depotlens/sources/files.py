@@ -8,9 +8,8 @@ job runs unchanged on data saved as files:
 - artifact folders (``*.hart``), read with the ``binaryFile`` source;
 - origin key files (``<origin>-<revision>.pub`` / ``.sig.key``), listed
   without reading private key contents;
-- saved listing pages as JSON (``range_start``, ``range_end``,
-  ``total_count``, ``data``), with registry, origin and channel taken from
-  ``key=value`` folders.
+- saved responses, one JSON body per file, with what the bodies lack (registry,
+  origin, channel, time) taken from ``key=value`` folders.
 """
 
 from __future__ import annotations
@@ -33,7 +32,7 @@ def _file_name(path: F.Column) -> F.Column:
 
 def read_seed_files(spark: SparkSession, path: str) -> DataFrame:
     """Seed-list files under ``path`` as ``seed_lines`` rows (line numbers from 1)."""
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         _file_name(F.col("_metadata.file_path")).alias("file_name"), F.col("value")
     )
     lines = files.select(
@@ -47,10 +46,9 @@ def read_seed_files(spark: SparkSession, path: str) -> DataFrame:
 def read_recipe_tree(spark: SparkSession, path: str, repo: str) -> DataFrame:
     """Recipe files under a source tree as ``plan_files`` rows of ``repo``."""
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
+        spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", RECIPE_GLOB)
-        .text(path)
+        .text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("full"), F.col("value").alias("content"))
     )
     base = path.rstrip("/")
@@ -98,6 +96,33 @@ def read_key_files(spark: SparkSession, path: str, registry: str) -> DataFrame:
     )
 
 
+def path_part(key: str) -> F.Column:
+    """Value of a ``key=value`` folder in the column ``full``, else null."""
+    value = F.regexp_extract("full", f"/{key}=([^/]+)/", 1)
+    return F.when(value != "", value)
+
+
+def read_responses(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Saved responses under ``path``: the file's ``full`` path, its ``saved_at`` time and the parsed ``body``.
+
+    A file holds one body, which may span lines.  A body that is not JSON has
+    null fields and keeps its text in ``corrupt_record``.
+    """
+    files = (
+        spark.read.option("recursiveFileLookup", True)
+        .text(path, wholetext=True)
+        .select(
+            F.col("_metadata.file_path").alias("full"),
+            F.col("_metadata.file_modification_time").alias("saved_at"),
+            F.col("value"),
+        )
+    )
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "corrupt"}
+    parsed = files.withColumn("body", F.from_json("value", T.StructType([*schema, T.StructField("corrupt", T.StringType())]), options))
+    unread = F.col("body").isNull() | F.col("body.corrupt").isNotNull()
+    return parsed.select("full", "saved_at", "body", F.when(unread, F.col("value")).alias("corrupt_record"))
+
+
 PAGE_SCHEMA = T.StructType([
     T.StructField("range_start", T.LongType()), T.StructField("range_end", T.LongType()),
     T.StructField("total_count", T.LongType()), T.StructField("data", IDENT_LIST),
@@ -107,22 +132,21 @@ PAGE_SCHEMA = T.StructType([
 def read_listing_json(spark: SparkSession, path: str) -> DataFrame:
     """Saved listing pages as ``listing_pages`` rows.
 
-    Files live in ``registry=<r>/origin=<o>/channel=<c>/`` folders (no
-    ``channel`` folder for an origin listing) and ``fetch=<id>`` below them;
-    a page's id is its file.
+    Files are named ``page-<offset>.json`` and live in
+    ``registry=<r>/origin=<o>/channel=<c>/`` folders (no ``channel`` folder for
+    an origin listing).  Pages of one folder are one listing; repeated listings
+    of a channel go to ``fetch=<id>`` folders below it.  A page starts at its
+    ``range_start`` if the body has one, else at the offset in its name.
     """
-    pages = spark.read.schema(PAGE_SCHEMA).option("recursiveFileLookup", True).json(path)
-    full = F.col("_metadata.file_path")
-
-    def part(key: str) -> F.Column:
-        value = F.regexp_extract(full, f"/{key}=([^/]+)/", 1)
-        return F.when(value != "", value)
-
+    pages = read_responses(spark, path, PAGE_SCHEMA)
+    folder = F.regexp_extract("full", r"^(.*)/[^/]*$", 1)
+    offset = F.regexp_extract("full", r"/page-([0-9]+)[^/]*$", 1)
     return pages.select(
-        F.xxhash64(full).alias("page_id"),
-        part("fetch").cast("long").alias("fetch_id"),
-        part("registry").alias("registry"), part("origin").alias("origin"), part("channel").alias("channel"),
-        F.coalesce("range_start", F.lit(0)).alias("range_start"), "range_end", "total_count",
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.coalesce("data", F.array().cast(IDENT_LIST)).alias("data"),
+        F.xxhash64("full").alias("page_id"),
+        F.coalesce(path_part("fetch").try_cast("long"), F.xxhash64(folder)).alias("fetch_id"),
+        path_part("registry").alias("registry"), path_part("origin").alias("origin"), path_part("channel").alias("channel"),
+        F.coalesce("body.range_start", offset.try_cast("long"), F.lit(0)).alias("range_start"),
+        F.col("body.range_end").alias("range_end"), F.col("body.total_count").alias("total_count"),
+        F.col("saved_at").alias("fetched_at"),
+        F.coalesce("body.data", F.array().cast(IDENT_LIST)).alias("data"),
     )

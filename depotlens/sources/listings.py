@@ -65,7 +65,8 @@ def listing_status(pages: DataFrame, split_above: int = SPLIT_ABOVE, pieces: int
     complete = (F.col("rows_seen") == F.col("total_count")) & (
         (F.col("total_count") == 0) | (~F.col("has_gap") & (F.col("max_end") >= F.col("total_count") - 1))
     )
-    return per_fetch.withColumn("complete", complete)
+    # Pages without any total, such as error bodies, prove nothing.
+    return per_fetch.withColumn("complete", F.coalesce(complete, F.lit(False)))
 
 
 def load_channel_listings(pages: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ uncovered AS (
   WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.fetch_id = f.fetch_id AND q.pos BETWEEN p.range_start AND p.range_end)
 ),
 s AS (
-  SELECT f.*, (rows_seen = total_count AND fetch_id NOT IN (SELECT fetch_id FROM uncovered)) AS complete FROM f
+  SELECT f.*, coalesce(rows_seen = total_count AND fetch_id NOT IN (SELECT fetch_id FROM uncovered), false) AS complete FROM f
 ),
 loaded AS (
   SELECT fetch_id, range_start + i - 1 AS position, registry, origin, channel,

@@ -4,9 +4,10 @@ import io
 import json
 import os
 import tarfile
+from datetime import UTC, datetime
 
 from depotlens.schema import TABLES
-from depotlens.sources import files, listings, recipes, seeds
+from depotlens.sources import details, files, listings, recipes, seeds
 
 
 def write(path, data, mode="w"):
@@ -19,6 +20,7 @@ def test_seed_files(spark, scratch):
     write(f"{scratch}/seeds/core_full_x86_64-linux_kernel2_stable", "core/a\r\ncore/b\r\n# note\r\n")
     df = files.read_seed_files(spark, f"{scratch}/seeds")
     assert df.schema.fieldNames() == TABLES["seed_lines"].fieldNames()
+    assert sorted((r["line_no"], r["line"]) for r in df.collect()) == [(1, "core/a\r"), (2, "core/b\r"), (3, "# note\r")]
     parsed = seeds.parse_seed_lists(df)
     assert sorted((r["list_name"], r["target"], r["name"]) for r in parsed.collect()) == [
         ("core_full", "x86_64-linux-kernel2", "a"), ("core_full", "x86_64-linux-kernel2", "b")
@@ -27,7 +29,7 @@ def test_seed_files(spark, scratch):
 
 def test_recipe_tree(spark, scratch):
     # Recipe texts below are made up for the test.
-    write(f"{scratch}/tree/foo/plan.sh", "pkg_name=foo\n")
+    write(f"{scratch}/tree/foo/plan.sh", "# a comment\npkg_name=foo\n")
     write(f"{scratch}/tree/foo/windows/plan.ps1", '$pkg_name = "foo"\r\n')
     write(f"{scratch}/tree/README.md", "pkg_name=nothing\n")
     df = files.read_recipe_tree(spark, f"{scratch}/tree", "main")
@@ -60,3 +62,50 @@ def test_listing_json(spark, scratch):
     assert pages.schema.fieldNames() == TABLES["listing_pages"].fieldNames()
     loaded = listings.load_channel_listings(pages).collect()
     assert sorted(r["position"] for r in loaded) == [0, 1] and {r["channel"] for r in loaded} == {"stable"}
+
+
+def test_listing_pages_as_the_server_sends_them(spark, scratch):
+    # Made-up listings: two pages, an empty one, one whose second page failed, and an origin listing.
+    def entry(i):
+        return {"origin": "o", "name": f"p{i}", "version": "1", "release": "20240101000000"}
+
+    def page(i, end, total):
+        return json.dumps({"range_end": end, "total_count": total, "data": [entry(n) for n in range(i, end + 1)]}, indent=1)
+
+    root = f"{scratch}/channels/registry=public/origin=o"
+    write(f"{root}/channel=stable/page-0.json", page(0, 49, 51))
+    write(f"{root}/channel=stable/page-50.json", page(50, 50, 51))
+    write(f"{root}/channel=empty/page-0.json", json.dumps({"range_end": 0, "total_count": 0, "data": []}))
+    write(f"{root}/channel=short/page-0.json", page(0, 49, 51))
+    write(f"{root}/channel=short/page-50.json", "<html>\nbusy</html>")
+    write(f"{root}/channel=failed/page-0.json", "{}")
+    pages = files.read_listing_json(spark, f"{scratch}/channels")
+    loaded = listings.load_channel_listings(pages).collect()
+    assert sorted((r["position"], r["name"]) for r in loaded) == [(i, f"p{i}") for i in range(51)]
+    assert {(r["registry"], r["origin"], r["channel"]) for r in loaded} == {("public", "o", "stable")}
+    assert {r["channel"]: r["rows_seen"] for r in listings.incomplete_listings(pages).collect()} == {"short": 50, "failed": 0}
+
+    write(f"{scratch}/origins/registry=public/origin=o/page-0.json", json.dumps({"data": [{"origin": "o", "name": "a"}]}))
+    names = listings.load_origin_listings(files.read_listing_json(spark, f"{scratch}/origins")).collect()
+    assert [tuple(r) for r in names] == [("public", "o", "a")]
+
+
+def test_detail_responses(spark, scratch):
+    # Made-up responses: two good ones, one without a release and an error page.
+    def body(name, **more):
+        return {"ident": {"origin": "o", "name": name, "version": "1", "release": "20240101000000"}, "target": "x86_64-linux", **more}
+
+    root = f"{scratch}/details/registry=public/fetched_at=1700000000"
+    needed = {"origin": "o", "name": "b", "version": "1", "release": "20240101000000"}
+    write(f"{root}/a.json", json.dumps(body("a", channels=["stable"], tdeps=[needed], package_type="Standard"), indent=2))
+    write(f"{root}/b.json", json.dumps(body("b")))
+    write(f"{root}/c.json", "{}")
+    write(f"{root}/d.json", "<html>\nbusy</html>")
+    raw = details.read_detail_json(spark, f"{scratch}/details")
+    assert raw.schema.fieldNames() == TABLES["pkg_details"].fieldNames()
+    rows = {r["name"]: r for r in details.load_package_details(raw).collect()}
+    assert sorted(rows) == ["a", "b"] and rows["a"]["detail_id"] != rows["b"]["detail_id"]
+    assert rows["a"]["registry"] == "public" and rows["a"]["channels"] == ["stable"] and rows["b"]["tdeps"] == []
+    assert [d["name"] for d in rows["a"]["tdeps"]] == ["b"]
+    assert rows["a"]["fetched_at"].astimezone(UTC) == datetime.fromtimestamp(1700000000, UTC)
+    assert sorted(r["reason"] for r in details.detail_rejects(raw).collect()) == ["no_ident", "unparseable"]

@@ -7,6 +7,8 @@ from depotlens.operators import catalog as cat
 from depotlens.operators import changes, seeds
 from depotlens.plans import sync
 from depotlens.sources import details as det
+from depotlens.sources.files import read_seed_files
+from depotlens.sources.seeds import parse_seed_lists
 from depotlens.tables import read_table
 
 
@@ -41,9 +43,13 @@ def test_seed_list_files(spark, data_dir, scratch):
     expected = sorted({f"core_{r['list_name']}_{r['target']}_stable" for r in lists.collect()})
     assert names == expected
     folder = f"{scratch}/lists/file={names[0]}"
-    text = "".join(open(f"{folder}/{p}").read() for p in sorted(os.listdir(folder)) if p.startswith("part-"))
+    text = open(f"{folder}/{names[0]}").read()
     lines = text.split("\n")
     assert lines[-1] == "" and lines[:-1] == sorted(lines[:-1])
+    back = parse_seed_lists(read_seed_files(spark, f"{scratch}/lists"))
+    assert sorted((r["list_name"], r["target"], r["origin"], r["name"]) for r in back.collect()) == sorted(
+        (f"core_{r['list_name']}", r["target"], r["origin"], r["name"]) for r in lists.collect()
+    )
 
 
 def test_ingestion_adds_accepted_uploads(spark, data_dir):
