@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.functions.idents import artifact_file_name
-from depotlens.operators.dependencies import tagged_entries
+from depotlens.functions.idents import artifact_file_name, blank, ident_text
 from depotlens.operators.latest import in_scope, pick_latest
 
 MANIFEST_COLUMNS = ["ident", "target", "origin", "name", "version", "release", "file_name", "is_root"]
@@ -129,40 +128,32 @@ def storage_audit(catalog: DataFrame, artifacts: DataFrame, registry: str = "pub
 def artifact_catalog_verification(deps_scan: DataFrame, artifacts: DataFrame, catalog: DataFrame, registry: str = "public") -> DataFrame:
     """Compare each artifact's embedded dependency list with its catalog entry.
 
-    ``deps_scan`` is the artifact dependency scan with reject rows
-    (``error`` set).  Sets are compared with one tagged union and one
-    grouping per path, not per-row Python.
+    ``deps_scan`` is the artifact dependency scan with reject rows (``error``
+    set).  It becomes one row per path, so every archive is read once; an
+    unreadable artifact counts as one without dependencies.
     """
     files = in_scope(catalog, registries=[registry]).select(
         "ident", "target", "tdeps", artifact_file_name().alias("file_name")
     )
     matched = artifacts.select("path", "file_name").join(files, "file_name")
-    unreadable = deps_scan.where(F.col("error").isNotNull()).select("path").distinct().withColumn("bad", F.lit(True))
-    in_artifact = deps_scan.where(F.col("error").isNull()).select(
-        "path", F.col("dep_ident").alias("dep"), F.lit(1).alias("a"), F.lit(0).alias("c")
+    scanned = deps_scan.groupBy("path").agg(
+        F.collect_set("dep_ident").alias("embedded"), F.bool_or(F.col("error").isNotNull()).alias("bad")
     )
-    in_catalog = tagged_entries(
-        matched.select("path", "tdeps", F.array().cast(matched.schema["tdeps"].dataType).alias("build_tdeps")),
-        keep=("path",),
-    ).select("path", F.col("dep_ident").alias("dep"), F.lit(0).alias("a"), F.lit(1).alias("c"))
-    per_dep = (
-        in_artifact.unionByName(in_catalog.join(matched.select("path"), "path", "left_semi"))
-        .groupBy("path", "dep").agg(F.max("a").alias("a"), F.max("c").alias("c"))
+    parts = ["origin", "name", "version", "release"]
+    usable = F.filter("tdeps", lambda d: ~F.greatest(*[blank(d[p]) for p in parts]))
+    listed = F.coalesce(F.transform(usable, lambda d: ident_text(*[d[p] for p in parts])), F.array().cast("array<string>"))
+    embedded = F.coalesce("embedded", F.array().cast("array<string>"))
+    out = matched.join(scanned, "path", "left").select(
+        "path", "ident", "target", "bad",
+        F.size(F.array_except(embedded, listed)).alias("extra"), F.size(F.array_except(listed, embedded)).alias("missing"),
     )
-    counts = per_dep.groupBy("path").agg(
-        F.count_if((F.col("a") == 1) & (F.col("c") == 0)).alias("extra"),
-        F.count_if((F.col("a") == 0) & (F.col("c") == 1)).alias("missing"),
-    )
-    out = matched.select("path", "ident", "target").join(counts, "path", "left").join(unreadable, "path", "left")
-    extra = F.coalesce("extra", F.lit(0))
-    missing = F.coalesce("missing", F.lit(0))
     status = (
         F.when(F.col("bad"), F.lit("unreadable"))
-        .when((extra == 0) & (missing == 0), F.lit("ok"))
+        .when((F.col("extra") == 0) & (F.col("missing") == 0), F.lit("ok"))
         .otherwise(F.lit("mismatch"))
     )
     return out.select(
         "path", "ident", "target", status.alias("status"),
-        extra.cast("long").alias("extra"),
-        missing.cast("long").alias("missing"),
+        F.col("extra").cast("long").alias("extra"),
+        F.col("missing").cast("long").alias("missing"),
     )

@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotlens.functions.idents import release_time
 from depotlens.operators.reconcile import mirror_pairs
 from depotlens.sources.artifacts import blake2b_hex, with_checksums
 from depotlens.tables import broadcast_if_small, local_path
@@ -150,7 +151,8 @@ def import_bundle(
     lists gets an ``upload`` to ``unstable`` (phase 1) and, when its
     checksum matches the manifest, a ``promote`` to ``channel`` (phase 2);
     ``status`` is ``ok`` or ``failed`` per file.  Keys are the bundle's
-    public revisions that the mirror lacks, to be loaded before any artifact.
+    public revisions that the mirror lacks, whether or not it knows their
+    origin, to be loaded before any artifact (see :func:`save_import`).
     """
     folder = resolve_bundle(bundle)
     manifest = spark.read.parquet(f"{folder}/{MANIFEST_DIR}")
@@ -180,11 +182,17 @@ def import_bundle(
     )
     held = mirror_keys.where((F.col("registry") == registry) & (F.col("kind") == "public")).select("origin", "revision")
     keys_to_load = bundle_keys.join(held, ["origin", "revision"], "left_anti").select(
-        F.lit(registry).alias("registry"), "origin", "revision"
+        F.lit(registry).alias("registry"), "origin", "revision", release_time("revision").alias("created_at")
     )
     return keys_to_load, uploads.unionByName(promotes)
 
 
+def save_import(keys_to_load: DataFrame, actions: DataFrame, path: str) -> None:
+    """Write an import as the tables ``keys`` and ``actions``; keys come first, as uploads are checked against them."""
+    keys_to_load.write.parquet(f"{path}/keys")
+    actions.write.parquet(f"{path}/actions")
+
+
 def replicate_keys(key_revisions: DataFrame, registries: DataFrame, origins: DataFrame) -> DataFrame:
     """Public key revisions each mirror lacks from its upstream, for origins it holds."""
     pub = key_revisions.where(F.col("kind") == "public")

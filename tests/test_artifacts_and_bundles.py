@@ -7,10 +7,12 @@ import tarfile
 
 
 from depotlens import jobs
+from depotlens.operators.bundle import artifact_catalog_verification
+from depotlens.operators.catalog import current_package_catalog
 from depotlens.plans import bundles, sync
 from depotlens.sources import artifacts as art
 from depotlens.tables import read_table
-from tests.rows import collect, frame
+from tests.rows import collect, detail, frame
 
 
 def hart(tdeps: bytes | None, nested: bool = False) -> bytes:
@@ -48,6 +50,21 @@ def test_embedded_dependencies_and_rejects(spark):
     assert inventory == {"a.hart": True, "none.hart": True, "cut.hart": True, "page.hart": False}
 
 
+def test_embedded_dependencies_against_the_catalog(spark):
+    b, c, d = (f"core/{n}/1/20240101000000" for n in "bcd")
+    names = {n: f"core/{n}/1/20240101000000" for n in ("same", "differs", "bare", "broken")}
+    entries = [detail(i, t, tdeps=[] if n == "bare" else [b, c]) for i, (n, t) in enumerate(names.items())]
+    catalog = current_package_catalog(frame(spark, "pkg_details", entries))
+    texts = {n: hart("\n".join(deps).encode()) for n, deps in (("same", [c, b, b]), ("differs", [b, d]))}
+    texts |= {"bare": hart(None), "broken": b"<html>error</html>"}
+    df = artifact_rows(spark, [(f"core-{n}-1-20240101000000-x86_64-linux.hart", body) for n, body in texts.items()])
+    found = artifact_catalog_verification(art.scan_artifact_dependencies(df), df, catalog)
+    assert collect(found, "ident", "status", "extra", "missing") == sorted([
+        (names["same"], "ok", 0, 0), (names["differs"], "mismatch", 1, 1),
+        (names["bare"], "ok", 0, 0), (names["broken"], "unreadable", 0, 2),
+    ])
+
+
 def test_checksums_equal_hashlib(spark, data_dir):
     table = read_table(spark, f"{data_dir}/sf0.001", "artifacts")
     expected = {r["path"]: hashlib.blake2b(bytes(r["content"]), digest_size=32).hexdigest() for r in table.collect()}
@@ -93,7 +110,13 @@ def test_export_then_import_keeps_checksums(spark, data_dir, scratch):
         for r in copied
     )
     keys = read_table(spark, root, "origin_keys")
-    _load, actions = bundles.import_bundle(spark, out, "airgap-1", keys)
+    load, actions = bundles.import_bundle(spark, out, "airgap-1", keys)
+    bundles.save_import(load, actions, f"{scratch}/import")
+    saved = spark.read.parquet(f"{scratch}/import/keys")
+    assert saved.columns == ["registry", "origin", "revision", "created_at"]
+    held = {(r["origin"], r["revision"]) for r in keys.where("registry = 'airgap-1' and kind = 'public'").collect()}
+    in_bundle = {p[len("keys/"):-len(".pub")] for p in first if p.startswith("keys/")}
+    assert {f"{r['origin']}-{r['revision']}" for r in saved.collect()} == in_bundle - {f"{o}-{v}" for o, v in held}
     assert actions.where("status <> 'ok'").count() == 0
     assert actions.where("action = 'upload'").count() == len(copied)
     victim = os.path.join(folder, copied[0]["bundle_path"])
