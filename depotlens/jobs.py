@@ -21,12 +21,12 @@ from depotlens.operators import latest as lat
 from depotlens.operators import reconcile as rec
 from depotlens.operators import seeds as sd
 from depotlens.operators.reconcile import mirror_pairs
-from depotlens.plans import bundles, footprint, summary, sync
+from depotlens.plans import bundles, footprint, preflight, summary, sync
 from depotlens.sources import artifacts as art
 from depotlens.sources import details as det
 from depotlens.sources import keys
 from depotlens.sources import listings as lst
-from depotlens.sources import recipes, seeds
+from depotlens.sources import recipes, responses, seeds
 from depotlens.streaming import sync as stream_sync
 from depotlens.streaming import uploads as stream_uploads
 from depotlens.tables import fresh_dir, read_table, table_path, work_dir
@@ -333,7 +333,7 @@ def apply_actions(spark: SparkSession, root: str) -> DataFrame:
     plan = sync.mirror_sync_plan(catalog, registries, on_foreign="demote")
     pairs = mirror_pairs(registries)
     mirrors = catalog.join(pairs.select("registry"), "registry", "left_semi").select("registry", "ident", "target", "channels")
-    return chg.apply_actions(mirrors, plan.actions, sync.uploadable_rows(plan.actions, catalog, registries))
+    return chg.apply_actions(mirrors, plan.actions)
 
 
 def release_cadence(spark: SparkSession, root: str) -> DataFrame:
@@ -373,3 +373,70 @@ def streaming_upload_audit(spark: SparkSession, root: str, out: str | None = Non
 
 def release_promotion_delay(spark: SparkSession, root: str) -> DataFrame:
     return promo.release_promotion_delay(det.typed_details(read_table(spark, root, "pkg_details")))
+
+
+def dependency_path(spark: SparkSession, root: str) -> DataFrame:
+    """One shortest path from the upstream release with the most dependencies to all that it reaches."""
+    edges = dep.dependency_edges(_catalog(spark, root, DEPS, registry="public")).where(F.col("kind") == "runtime")
+    work_dir(spark)
+    edges = edges.select("registry", "target", "ident", "dep_ident").checkpoint()
+    paths = dep.dependency_closure(edges, dep.most_dependent_release(edges), paths=True)
+    return paths.select("ident", "target", "dep_ident", "depth", "path")
+
+
+def superseded_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    return dep.superseded_dependencies(_catalog(spark, root, [*PICK, *DEPS], shared=True))
+
+
+def seed_bundle(spark: SparkSession, root: str) -> DataFrame:
+    bundle, _unresolved = bnd.seed_bundle(
+        read_table(spark, root, "seed_lines"), _catalog(spark, root, [*PICK, "tdeps"], shared=True, registry="public"),
+        read_table(spark, root, "artifacts"),
+    )
+    return bundle
+
+
+def source_tree_packages(spark: SparkSession, root: str) -> DataFrame:
+    packages, _rejects = recipes.source_tree_packages(read_table(spark, root, "plan_files"))
+    return packages
+
+
+def sync_preflight(spark: SparkSession, root: str) -> DataFrame:
+    """Uploads of the sync plan (foreign packages demoted) that mirrors would refuse."""
+    catalog = _catalog(spark, root, [*PICK, "tdeps", "size_bytes"], shared=True)
+    registries = _registries(spark, root)
+    actions = sync.mirror_sync_plan(catalog, registries, on_foreign="demote").actions.checkpoint()
+    return preflight.sync_preflight(actions, catalog, registries, read_table(spark, root, "origin_keys"))
+
+
+def crawl_to_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load a crawl's answers; releases, unusable answers and incomplete listings are written below ``out``."""
+    out = out or fresh_dir(spark, "crawl")
+    saved = read_table(spark, root, "saved_responses")
+    responses.unusable_responses(saved).write.parquet(f"{out}/unusable_responses")
+    responses.crawled_releases(saved).write.parquet(f"{out}/releases")
+    responses.crawled_listings(saved).write.parquet(f"{out}/listings")
+    listings = spark.read.parquet(f"{out}/listings")
+    responses.incomplete_crawls(listings).write.parquet(f"{out}/incomplete_listings")
+    return responses.crawl_to_catalog(listings, spark.read.parquet(f"{out}/releases"))
+
+
+def collect_origin_keys(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Collect listed public keys; intact ones become ``<out>/keys/<registry>/<origin>-<revision>.pub`` files."""
+    out = out or fresh_dir(spark, "origin-keys")
+    saved = read_table(spark, root, "saved_responses")
+    responses.unusable_responses(saved.where(F.col("path").rlike(responses.KEYS_PATH))).write.parquet(f"{out}/unusable_listings")
+    responses.collect_origin_keys(saved).write.parquet(f"{out}/revisions")
+    found = spark.read.parquet(f"{out}/revisions")
+    bundles.write_key_files(found, f"{out}/keys")
+    return found
+
+
+def bulk_upload(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Upload every stored artifact into a mirror; the mirror's next tables are written below ``out``."""
+    out = out or fresh_dir(spark, "bulk-upload")
+    catalog = _catalog(spark, root, ["release_num", "channels"], shared=True, registry="airgap-1")
+    chg.bulk_upload(art.artifact_names(read_table(spark, root, "artifacts")), catalog, read_table(spark, root, "origins")).write.parquet(f"{out}/uploads")
+    uploads = spark.read.parquet(f"{out}/uploads")
+    chg.save_bulk_upload(uploads, catalog, out)
+    return uploads

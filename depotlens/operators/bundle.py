@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from depotlens.functions.idents import artifact_file_name, blank, ident_text
 from depotlens.operators.latest import in_scope, pick_latest
+from depotlens.operators.seeds import seed_resolution
 
 MANIFEST_COLUMNS = ["ident", "target", "origin", "name", "version", "release", "file_name", "is_root"]
 
@@ -74,6 +75,38 @@ def bundle_manifest(
     return bundle_manifest_from_roots(roots), misses
 
 
+def seed_bundle(
+    lines: DataFrame, catalog: DataFrame, artifacts: DataFrame, registry: str = "public"
+) -> tuple[DataFrame, DataFrame]:
+    """The artifacts each seed list needs offline, and the seed lines that match no release.
+
+    Every release a list resolves to comes with the run-time dependencies its
+    catalog row names, under its own target; those lists are taken as complete.
+    ``held`` tells whether an artifact of that file name is stored anywhere.
+    """
+    key = ["list_name", "target", "channel", "ident"]
+    seeds = seed_resolution(lines, catalog, registry)
+    roots = seeds.where(F.col("ident").isNotNull()).select(*key).distinct()
+    releases = in_scope(catalog, registries=[registry]).select("ident", "target", "tdeps")
+    parts = ["origin", "name", "version", "release"]
+    deps = (
+        roots.join(releases, ["ident", "target"])
+        .select("list_name", "target", "channel", F.explode("tdeps").alias("d"))
+        .where(~F.greatest(*[blank(F.col(f"d.{p}")) for p in parts]))
+        .select("list_name", "target", "channel", ident_text(*[F.col(f"d.{p}") for p in parts]).alias("ident"))
+    )
+    needed = (
+        roots.withColumn("is_root", F.lit(True)).unionByName(deps.withColumn("is_root", F.lit(False)))
+        .groupBy(*key).agg(F.bool_or("is_root").alias("is_root"))
+        .withColumn("file_name", artifact_file_name(*[F.split_part("ident", F.lit("/"), F.lit(i)) for i in range(1, 5)]))
+    )
+    stored = artifacts.select("file_name").distinct().withColumn("held", F.lit(True))
+    bundle = needed.join(stored, "file_name", "left").select(
+        *key, "file_name", "is_root", F.coalesce("held", F.lit(False)).alias("held")
+    )
+    return bundle, seeds.where(F.col("ident").isNull()).drop("ident")
+
+
 def save_manifest(manifest: DataFrame, misses: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the manifest and the recipes that resolved to no release as Parquet tables."""
     manifest.write.mode(mode).parquet(f"{path}/manifest")

@@ -21,13 +21,14 @@ def _empty() -> F.Column:
     return F.array().cast("array<string>")
 
 
-def apply_actions(snapshot: DataFrame, actions: DataFrame, upstream_rows: DataFrame) -> DataFrame:
+def apply_actions(snapshot: DataFrame, actions: DataFrame, upstream_rows: DataFrame | None = None) -> DataFrame:
     """The snapshot after a plan, one row per (registry, ident, target).
 
     ``snapshot`` holds (registry, ident, target, channels) of the registries
     being changed; ``upstream_rows`` the (registry, ident, target) each
     upload may copy from, with ``registry`` already set to the receiving
-    registry.  A demote removes a channel and keeps the row; an upload adds
+    registry; without it every upload can be made, as in a sync plan, which
+    names only what upstream holds.  A demote removes a channel and keeps the row; an upload adds
     the row with ``unstable`` unless it is already there; a promote adds a
     channel when the row exists after uploads.  Repeating an action changes
     nothing, so a rerun gives the same snapshot.
@@ -37,8 +38,11 @@ def apply_actions(snapshot: DataFrame, actions: DataFrame, upstream_rows: DataFr
         F.collect_set(F.when(F.col("action") == "promote", F.col("channel"))).alias("promoted"),
         F.bool_or(F.col("action") == "upload").alias("uploaded"),
     )
-    uploadable = upstream_rows.select(*KEY).distinct().withColumn("available", F.lit(True))
-    grouped = grouped.join(uploadable, KEY, "left")
+    if upstream_rows is None:
+        grouped = grouped.withColumn("available", F.lit(True))
+    else:
+        uploadable = upstream_rows.select(*KEY).distinct().withColumn("available", F.lit(True))
+        grouped = grouped.join(uploadable, KEY, "left")
     current = snapshot.select(*KEY, "channels", F.lit(True).alias("present"))
     j = current.join(grouped, KEY, "full_outer")
     kept = F.array_except(F.coalesce("channels", _empty()), F.coalesce("demoted", _empty()))
@@ -89,3 +93,54 @@ def ingested_snapshot(snapshot: DataFrame, added: DataFrame) -> DataFrame:
     extra = added.select(*[F.col(c) if c in added.columns else F.lit(None).cast(t).alias(c)
                            for c, t in snapshot.dtypes])
     return snapshot.unionByName(extra)
+
+
+def bulk_upload(
+    files: DataFrame,
+    catalog: DataFrame,
+    origins: DataFrame,
+    registry: str = "airgap-1",
+    auto_create_origins: bool = True,
+    force: bool = False,
+) -> DataFrame:
+    """What uploading stored artifacts into a registry does to each file.
+
+    ``files`` has (path, ident, target), the latter two null for unreadable files.
+    Of several files of one release the smallest path counts and the others are
+    duplicates.  ``force`` replaces releases that the registry holds already;
+    without ``auto_create_origins`` files of unknown origins are refused.
+    """
+    release = ["ident", "target"]
+    first = files.where(F.col("ident").isNotNull()).groupBy(*release).agg(F.min("path").alias("first"))
+    held = catalog.where(F.col("registry") == registry).select(*release).distinct().withColumn("held", F.lit(True))
+    known = origins.where(F.col("registry") == registry).select("origin").distinct().withColumn("known", F.lit(True))
+    status = (
+        F.when(F.col("ident").isNull(), "unreadable")
+        .when(F.col("path") != F.col("first"), "duplicate")
+        .when(F.col("held") & F.lit(not force), "exists")
+        .when(F.col("known").isNull() & F.lit(not auto_create_origins), "no_origin")
+        .when(F.col("held"), "replaced")
+        .otherwise("added")
+    )
+    return (
+        files.withColumn("origin", F.split_part("ident", F.lit("/"), F.lit(1)))
+        .join(first.join(held, release, "left"), release, "left")
+        .join(known, "origin", "left")
+        .select("path", *release, status.alias("status"), "known")
+        .select("path", *release, "status", (F.col("status").isin("added", "replaced") & F.col("known").isNull()).alias("new_origin"))
+    )
+
+
+def save_bulk_upload(uploads: DataFrame, snapshot: DataFrame, path: str, registry: str = "airgap-1") -> None:
+    """Write a bulk upload's effects as tables: ``catalog``, ``origins`` created, and ``unreadable`` files.
+
+    ``snapshot`` is the registry's catalog before; added releases join it in ``unstable``.
+    """
+    part = {p: F.split_part("ident", F.lit("/"), F.lit(i)) for i, p in enumerate(["origin", "name", "version", "release"], 1)}
+    added = uploads.where("status = 'added'").select(
+        F.lit(registry).alias("registry"), "ident", "target", *[c.alias(p) for p, c in part.items()],
+        F.array(F.lit("unstable")).alias("channels"),
+    )
+    ingested_snapshot(snapshot.where(F.col("registry") == registry), added).write.parquet(f"{path}/catalog")
+    uploads.where("new_origin").select(F.lit(registry).alias("registry"), part["origin"].alias("origin")).distinct().write.parquet(f"{path}/origins")
+    uploads.where("status = 'unreadable'").select("path").write.parquet(f"{path}/unreadable")

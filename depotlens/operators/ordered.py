@@ -95,30 +95,32 @@ def consecutive_gaps(times: DataFrame, keys: Sequence[str], value: str, **split)
 def exact_median(values: DataFrame, keys: Sequence[str], value: str, **split) -> DataFrame:
     """Exact median of ``value`` per key: the middle value, or the mean of the middle two.
 
-    Values are cut into ordered pieces; piece counts give each piece's
-    first rank, and only the pieces holding a middle rank are ranked.
+    Equal values are counted first and stay one row.  The rows are cut into
+    ordered pieces; piece counts give each piece's first rank, and only the
+    pieces holding a middle rank are ranked.
     """
     keys = list(keys)
-    cut = ordered_pieces(values, keys, value, **split)
-    counts = cut.groupBy(*keys, "piece").agg(F.count("*").alias("cnt"))
+    cut = ordered_pieces(values.groupBy(*keys, value).agg(F.count("*").alias("times")), keys, value, **split)
+    counts = cut.groupBy(*keys, "piece").agg(F.sum("times").alias("cnt"))
     by_piece = Window.partitionBy(*keys).orderBy("piece")
     whole = Window.partitionBy(*keys)
     placed = counts.select(
-        *keys, "piece", "cnt",
-        (F.sum("cnt").over(by_piece) - F.col("cnt")).alias("before"),
+        *keys, "piece",
+        F.sum("cnt").over(by_piece).alias("upto"), F.col("cnt"),
         F.sum("cnt").over(whole).alias("n"),
     )
     low, high = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
 
-    def inside(rank):
-        return (F.col("before") < rank) & (rank <= F.col("before") + F.col("cnt"))
+    def inside(rank, count):
+        return (F.col("upto") - F.col(count) < rank) & (rank <= F.col("upto"))
 
-    middle = placed.where(inside(low) | inside(high)).select(*keys, "piece", "before", low.alias("low"), high.alias("high"))
+    middle = placed.where(inside(low, "cnt") | inside(high, "cnt")).select(
+        *keys, "piece", (F.col("upto") - F.col("cnt")).alias("before"), low.alias("low"), high.alias("high")
+    )
     ranked = cut.join(middle, [*keys, "piece"]).withColumn(
-        "rank", F.col("before") + F.row_number().over(Window.partitionBy(*keys, "piece").orderBy(value))
+        "upto", F.col("before") + F.sum("times").over(Window.partitionBy(*keys, "piece").orderBy(value))
     )
-    return (
-        ranked.where((F.col("rank") == F.col("low")) | (F.col("rank") == F.col("high")))
-        .groupBy(*keys)
-        .agg(F.avg(value).alias("median"))
+    at_low, at_high = inside(F.col("low"), "times"), inside(F.col("high"), "times")
+    return ranked.groupBy(*keys).agg(
+        ((F.max(F.when(at_low, F.col(value))) + F.max(F.when(at_high, F.col(value)))) / 2).alias("median")
     )

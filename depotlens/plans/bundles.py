@@ -5,17 +5,18 @@ A bundle folder ``<out>/<stamp>/`` holds ``harts/<file_name>`` artifacts,
 marker ``<out>/LATEST`` names the newest bundle and is written only after
 every file is in place.  Files are written on the executors (one task per
 batch of rows), each to a temporary name and then renamed, so a retried
-task or a rerun rewrites the same bundle.  ``out`` must be a folder every
-executor can reach.
+task or a rerun rewrites the same bundle.  ``out`` is a folder that every
+executor can reach, on a mount or in a store that Arrow supports.
 """
 
 from __future__ import annotations
 
-import os
 import sys
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow.fs as arrow_fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from depotlens.functions.idents import release_time
 from depotlens.operators.reconcile import mirror_pairs
 from depotlens.sources.artifacts import blake2b_hex, with_checksums
-from depotlens.tables import broadcast_if_small, local_path
+from depotlens.tables import broadcast_if_small
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,27 +41,51 @@ def key_file_bytes(origin: str | F.Column = "origin", revision: str | F.Column =
     return F.encode(text, "UTF-8")
 
 
-def _write_atomic(path: str, data: bytes) -> None:
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    tmp = f"{path}.part-{os.getpid()}"
-    with open(tmp, "wb") as fh:
-        fh.write(data)
-    os.replace(tmp, path)
+def open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
+    """The file system of a path or URI, and the path in it; an unsupported scheme raises an error."""
+    scheme, colon, rest = folder.rstrip("/").partition(":")
+    if not colon:
+        return arrow_fs.LocalFileSystem(), scheme
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
+
+
+def _write_atomic(files: arrow_fs.FileSystem, path: str, data: bytes) -> None:
+    files.create_dir(path.rpartition("/")[0], recursive=True)
+    part = f"{path}.part-{uuid.uuid4().hex}"
+    with files.open_output_stream(part) as out:
+        out.write(data)
+    files.move(part, path)
 
 
 def _writer(folder: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files, base = open_folder(folder)
         for pdf in batches:
             sums = []
             for rel, content in zip(pdf["bundle_path"], pdf["content"]):
                 data = bytes(content)
-                _write_atomic(os.path.join(folder, rel), data)
+                _write_atomic(files, f"{base}/{rel}", data)
                 sums.append(blake2b_hex(data))
             yield pd.DataFrame({"bundle_path": pdf["bundle_path"], "checksum": sums})
 
     return write
 
 
+def write_files(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``content`` to ``bundle_path`` below ``folder``, on the executors; lazily gives each file's checksum."""
+    open_folder(folder)
+    return rows.select("bundle_path", "content").mapInPandas(_writer(folder), "bundle_path string, checksum string")
+
+
+def write_key_files(keys: DataFrame, folder: str) -> int:
+    """Write each intact key (``key_text`` set) as ``<registry>/<origin>-<revision>.pub``; returns how many there are."""
+    name = F.concat("registry", F.lit("/"), "origin", F.lit("-"), "revision", F.lit(".pub"))
+    rows = keys.where(F.col("key_text").isNotNull())
+    return write_files(rows.select(name.alias("bundle_path"), F.encode("key_text", "UTF-8").alias("content")), folder).count()
+
+
 def bundle_stamp(catalog: DataFrame) -> str:
     """A stamp fixed by the data (newest fetch time), so a rerun names the same bundle."""
     newest = catalog.agg(F.date_format(F.max("fetched_at"), "yyyyMMddHHmmss").alias("s")).first()["s"]
@@ -84,9 +109,10 @@ def export_bundle(
     never shuffled in the common case.
     """
     spark = manifest.sparkSession
-    folder = f"{local_path(out).rstrip('/')}/{stamp}"
+    folder = f"{out.rstrip('/')}/{stamp}"
+    files, base = open_folder(out)
     for sub in ("harts", "keys"):
-        os.makedirs(os.path.join(folder, sub), exist_ok=True)
+        files.create_dir(f"{base}/{stamp}/{sub}", recursive=True)
     chosen = (
         manifest.select("ident", "target", "file_name")
         .join(artifacts.groupBy("file_name").agg(F.min("path").alias("source_path")), "file_name", "left")
@@ -105,8 +131,7 @@ def export_bundle(
         F.concat(F.lit("keys/"), F.col("origin"), F.lit("-"), F.col("revision"), F.lit(".pub")).alias("bundle_path"),
         key_file_bytes().alias("content"),
     )
-    written = art_rows.unionByName(key_rows).mapInPandas(_writer(folder), "bundle_path string, checksum string")
-    written = written.cache()
+    written = write_files(art_rows.unionByName(key_rows), folder).cache()
     written.count()
     artifact_rows = chosen.select(
         F.lit("artifact").alias("kind"),
@@ -125,17 +150,18 @@ def export_bundle(
     rows = artifact_rows.unionByName(key_manifest).join(written, "bundle_path", "left")
     rows.write.mode("overwrite").parquet(f"{folder}/{MANIFEST_DIR}")
     written.unpersist()
-    _write_atomic(f"{local_path(out).rstrip('/')}/{LATEST_MARKER}", f"{stamp}\n".encode())
+    _write_atomic(files, f"{base}/{LATEST_MARKER}", f"{stamp}\n".encode())
     return spark.read.parquet(f"{folder}/{MANIFEST_DIR}").select(*BUNDLE_COLUMNS)
 
 
 def resolve_bundle(path: str) -> str:
     """The bundle folder itself, or the one the latest marker in ``path`` names."""
-    marker = os.path.join(local_path(path), LATEST_MARKER)
-    if os.path.exists(marker):
-        with open(marker) as fh:
-            return f"{path.rstrip('/')}/{fh.read().strip()}"
-    return path
+    files, base = open_folder(path)
+    marker = f"{base}/{LATEST_MARKER}"
+    if files.get_file_info(marker).type == arrow_fs.FileType.NotFound:
+        return path
+    with files.open_input_stream(marker) as stamp:
+        return f"{path.rstrip('/')}/{stamp.read().decode().strip()}"
 
 
 def import_bundle(

@@ -207,8 +207,7 @@ def write_package_lists(lists: DataFrame, path: str, mode: str = "errorifexists"
 def write_sorted_list(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
     """One newline-terminated text file sorted by ``column`` bytes.
 
-    The sort is distributed (range partitioning); only the final write is a
-    single streaming task.
+    One file means that one task sorts and writes it; it spills to disk if needed.
     """
     df.select(F.col(column).alias("value")).orderBy("value").coalesce(1).write.mode(mode).text(path)
 

@@ -62,4 +62,8 @@ TABLES: dict[str, T.StructType] = {
         ("artifact_id", L), ("path", S), ("file_name", S), ("length", L), ("modified_at", TS),
         ("content", T.BinaryType()),
     ),
+    "saved_responses": _s(
+        ("response_id", L), ("crawl_id", L), ("registry", S), ("path", S), ("status", I),
+        ("fetched_at", TS), ("body", S),
+    ),
 }

@@ -70,12 +70,12 @@ def artifact_checksums(artifacts: DataFrame) -> DataFrame:
     return with_checksums(artifacts, ["path", "file_name", "length"])
 
 
-def read_tdeps(content: bytes) -> list[str]:
-    """Idents listed in member ``TDEPS`` (any depth) of an artifact.
+def read_members(content: bytes, names: tuple[str, ...]) -> dict[str, str]:
+    """Texts of an artifact's members of the given names, at any depth; the first of a name counts.
 
     Raises ``ValueError`` when the bytes are not five header lines and a
     complete xz tar.  The whole archive is read, so a truncated file fails
-    even when ``TDEPS`` comes first.
+    even when the members come first.
     """
     pos = 0
     for _ in range(HEADER_LINES):
@@ -85,29 +85,49 @@ def read_tdeps(content: bytes) -> list[str]:
         pos = nl + 1
     if not content.startswith(HEADER_MAGIC.encode() + b"\n"):
         raise ValueError("bad magic")
-    found: bytes | None = None
+    found: dict[str, str] = {}
     try:
         with lzma.open(io.BytesIO(content[pos:])) as xz:
             with tarfile.open(fileobj=xz, mode="r|") as tar:
                 for member in tar:
-                    data = tar.extractfile(member) if member.isfile() else None
-                    if data is None:
-                        continue
-                    body = data.read()
-                    if found is None and member.name.rsplit("/", 1)[-1] == "TDEPS":
-                        found = body
+                    name = member.name.rsplit("/", 1)[-1]
+                    if member.isfile() and name in names and name not in found:
+                        found[name] = tar.extractfile(member).read().decode("utf-8", "replace")
             # Read on to the end-of-stream marker: a cut after the tar's
             # last block is still a truncated file.
             while xz.read(1 << 20):
                 pass
     except (tarfile.TarError, lzma.LZMAError, EOFError, OSError) as exc:
         raise ValueError(f"unreadable archive: {exc}") from exc
-    if found is None:
-        return []
-    lines = (line.rstrip("\r").strip() for line in found.decode("utf-8", "replace").split("\n"))
+    return found
+
+
+def read_tdeps(content: bytes) -> list[str]:
+    """Idents listed in member ``TDEPS`` of an artifact; none without that member."""
+    lines = (line.strip() for line in read_members(content, ("TDEPS",)).get("TDEPS", "").split("\n"))
     return [line for line in lines if line]
 
 
+def _name_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        rows = []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            try:
+                found = read_members(bytes(content) if content is not None else b"", ("IDENT", "TARGET"))
+            except ValueError:
+                found = {}
+            ident, target = (found.get(n, "").strip() for n in ("IDENT", "TARGET"))
+            parts = ident.split("/")
+            named = len(found) == 2 and len(parts) == 4 and all(parts)
+            rows.append((path, ident, target) if named else (path, None, None))
+        yield pd.DataFrame(rows, columns=["path", "ident", "target"], dtype="object")
+
+
+def artifact_names(artifacts: DataFrame) -> DataFrame:
+    """(path, ident, target) as each archive itself states them; both null for an unreadable one."""
+    return artifacts.select("path", "content").mapInPandas(_name_batches, "path string, ident string, target string")
+
+
 DEP_SCHEMA = "path string, file_name string, position int, dep_ident string, error string"
 
 

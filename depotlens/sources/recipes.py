@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +63,43 @@ def plan_rejects(plans: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class SourceTree:
+    """Recipes to take from one tree: their file names (empty: every ``plan.`` file), and a folder to leave out."""
+
+    plan_files: tuple[str, ...] = ()
+    excluded: str | None = None
+
+    def takes(self) -> F.Column:
+        wanted = F.col("plan_file").isin(*self.plan_files) if self.plan_files else F.col("plan_file").startswith("plan.")
+        return wanted & ~F.col("path").startswith(self.excluded) if self.excluded else wanted
+
+
+SOURCE_TREES = {
+    "plans-main": SourceTree(),
+    "plans-contrib": SourceTree(("plan.ps1",)),
+    "plans-ops": SourceTree(("plan.sh", "plan.ps1"), "ports/"),
+}
+
+
+def source_tree_packages(
+    plans: DataFrame, trees: Mapping[str, SourceTree] = SOURCE_TREES
+) -> tuple[DataFrame, DataFrame]:
+    """Distinct packages of several source trees, by kind of recipe, and the rejected recipes.
+
+    ``trees`` maps a repo to what it contributes; other repos are not read.
+    The count ``trees`` tells how many repos have the package.
+    """
+    taken = F.lit(False)
+    for repo, tree in trees.items():
+        taken = taken | ((F.col("repo") == repo) & tree.takes())
+    chosen = plans.where(taken)
+    packages = plan_names(chosen).where(F.col("reason").isNull()).groupBy("name", "plan_file").agg(
+        F.count_distinct("repo").alias("trees")
+    )
+    return packages, plan_rejects(chosen)
+
+
 def base_allow_list(plans: DataFrame) -> DataFrame:
     """Names on the base-plan lists: last ``/`` segment of each line's first word."""
     lines = plans.where(F.col("plan_file") == BASE_LIST_FILE).select(

@@ -11,9 +11,9 @@ Each micro-batch (``foreachBatch``):
 
 Every output is keyed by batch id and overwritten, so a batch replayed after
 a restart rewrites the same folders; the stream checkpoint records progress.
-An upload whose dependency has not arrived is simply not planned yet; it is
-planned in the batch where the dependency arrives, because every batch plans
-from the whole state.
+A root is uploaded and promoted at once.  A dependency that has not arrived
+waits; it is uploaded in the batch where it arrives, because every batch
+plans from the whole state.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from depotlens.functions.idents import DEFAULT_SYNC_TARGETS
 from depotlens.operators.catalog import CATALOG_COLUMNS, latest_state
 from depotlens.operators.changes import apply_actions
 from depotlens.operators.reconcile import mirror_pairs
-from depotlens.plans.sync import mirror_sync_plan, uploadable_rows
+from depotlens.plans.sync import mirror_sync_plan
 from depotlens.schema import TABLES
 from depotlens.sources.details import detail_rejects, typed_details
 
@@ -56,7 +56,7 @@ def sync_batch(
     plan = mirror_sync_plan(state, registries, origins=origins, channel=channel, targets=targets, on_foreign="demote")
     pairs = mirror_pairs(registries)
     mirrors = state.join(pairs.select("registry"), "registry", "left_semi").select("registry", "ident", "target", "channels")
-    apply_actions(mirrors, plan.actions, uploadable_rows(plan.actions, state, registries)).write.mode("overwrite").parquet(
+    apply_actions(mirrors, plan.actions).write.mode("overwrite").parquet(
         f"{out}/snapshots/batch_id={batch_id}"
     )
 
@@ -88,5 +88,5 @@ def incremental_sync(
 def current_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The mirrors' snapshot written by the newest batch."""
     snaps = spark.read.parquet(f"{out}/snapshots")
-    newest = snaps.agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(newest, "batch_id", "left_semi").select("registry", "ident", "target", "channels")
+    newest = snaps.agg(F.max("batch_id")).first()[0]
+    return snaps.where(F.col("batch_id") == newest).select("registry", "ident", "target", "channels")
