@@ -5,11 +5,11 @@ over words.  A random walk turns edit distance into Hamming distance: it reads w
 from a window's start on and, at each step, moves to the next word or stays, as a
 random bit of the present word says.  Walks over similar windows soon read the same
 words at the same steps again.  Keys made of a few random steps then meet in a hash
-table, and several walks with several keys each reach the recall that is wanted.
-Every meeting is confirmed by the exact edit distance.
+table.  Every meeting is confirmed by the exact edit distance.
 
 Documents are read at every ``stride``-th word only.  Items are entered with a window
-from each of their first ``stride`` words, so that one pair is always aligned.
+from each of their words, so any part of an item that is left intact can meet a
+document's window, wherever it stands.
 """
 
 from __future__ import annotations
@@ -31,58 +31,62 @@ PASSAGES = "array<struct<item_id:long,first_word:int,n_words:int,edits:int>>"
 class OverlapSettings:
     """``edits`` is the share of an item's words that may differ.
 
-    ``reach`` is how many words of an item a walk covers at most; items with fewer than
-    ``least_words`` words are too common to prove anything and are not searched.
+    A window is a walk of ``span`` steps, about half as many words.  Each of ``walks``
+    walks gives ``keys`` keys of ``steps`` steps; those that read fewer than ``places``
+    words of an item are too common to enter.  Items with fewer than ``least_words``
+    words are not searched.
     """
 
     edits: float = 0.2
     stride: int = 4
-    reach: int = 40
     least_words: int = 8
+    span: int = 9
     walks: int = 2
-    keys: int = 8
+    keys: int = 4
     steps: int = 4
+    places: int = 3
     items_at_once: int = 5_000
 
 
 class _Walks:
-    """Keys of windows: for each walk and each class of item lengths, the steps that are sampled."""
+    """Keys of windows: the steps that are sampled from each walk."""
 
     def __init__(self, settings: OverlapSettings):
-        rng = np.random.Generator(np.random.PCG64(17))
-        self.salts = rng.integers(1, 1 << 63, settings.walks, np.uint64)
-        self.used: set[int] = set()  # classes that hold an item
-        self.classes, size = [], settings.least_words - settings.stride + 1
-        while size <= settings.reach:
-            self.classes.append(size)
-            size = size * 3 // 2 + 1
-        # A walk passes about one word in two steps, so these steps stay inside the window.
-        self.samples = [
-            [[rng.choice(2 * size - 1, settings.steps, replace=False) for _ in range(settings.keys)] for size in self.classes]
-            for _ in range(settings.walks)
-        ]
-
-    def keys(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """(class, keys) of the windows at ``starts``; ``words`` are hashes, and 0 holds a walk for good."""
-        for walk, salt in enumerate(self.salts):
+        self.settings, self.rng = settings, np.random.Generator(np.random.PCG64(17))
+        self.walks: list[tuple[np.uint64, list[list[int]]]] = []
+        for _ in range(settings.walks):
+            self.add()
+
+    def add(self) -> None:
+        s = self.settings
+        samples = [sorted(self.rng.choice(s.span, s.steps, replace=False).tolist()) for _ in range(s.keys)]
+        self.walks.append((self.rng.integers(1, 1 << 63, dtype=np.uint64), samples))
+
+    def keys(self, words: np.ndarray, starts: np.ndarray, first: int = 0) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        """Keys of the windows at ``starts``, and the places they read, for the walks from ``first`` on.
+
+        ``words`` are hashes, and 0 holds a walk for good.
+        """
+        for number, (salt, samples) in enumerate(self.walks[first:], first):
             bits = np.where(words == 0, np.uint64(0), mixed(words ^ salt))
-            more = mixed(bits)
-            at, wanted = starts.copy(), {}
-            found = {}
-            for c in self.used:
-                for k, steps in enumerate(self.samples[walk][c]):
-                    found[c, k] = np.full(len(starts), (c * len(self.salts) + walk) * 1000 + k, np.uint64)
-                    for step in steps:
-                        wanted.setdefault(int(step), []).append((c, k))
-            for step in range(max(wanted) + 1):
-                here = words[at]
-                for key in wanted.get(step, ()):
-                    found[key] *= np.uint64(BASE)
-                    found[key] += here
-                source = bits if step < 64 else more
-                at += ((source[at] >> np.uint64(step % 64)) & np.uint64(1)).astype(np.int64) & (here != 0)
-            for (c, _), key in found.items():
-                yield c, mixed(key)
+            places = [starts]
+            for step in range(self.settings.span - 1):
+                at = places[-1]
+                places.append(at + ((bits[at] >> np.uint64(step)) & np.uint64(1)).astype(np.int64))
+            read = [words[at] for at in places]
+            for k, steps in enumerate(samples):
+                key = np.full(len(starts), number * self.settings.keys + k, np.uint64)
+                for step in steps:
+                    key *= np.uint64(BASE)
+                    key += read[step]
+                yield mixed(key), [places[step] for step in steps]
+
+    def entered(self, words: np.ndarray, starts: np.ndarray, first: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Keys of items, and the numbers of their windows, without those that read too few words."""
+        for key, places in self.keys(words, starts, first):
+            read = 1 + sum((b > a).astype(np.int64) for a, b in zip(places[:-1], places[1:], strict=True))
+            telling = np.flatnonzero((read >= self.settings.places) & (words[places[-1]] != 0))
+            yield key[telling], telling
 
 
 class _Items:
@@ -91,23 +95,29 @@ class _Items:
     def __init__(self, items: list[tuple[int, np.ndarray]], settings: OverlapSettings):
         self.items, self.settings, self.walks = items, settings, _Walks(settings)
         self.vocabulary = [set(words.tolist()) for _, words in items]
-        padded = [np.concatenate((words, np.zeros(1, np.uint64))) for _, words in items]
-        first = np.cumsum([0, *map(len, padded)])
-        sizes = np.array([len(words) - settings.stride + 1 for _, words in items])
-        owner = np.repeat(np.arange(len(items)), settings.stride)
-        offset = np.tile(np.arange(settings.stride), len(items))
-        size_class = np.searchsorted(self.walks.classes, sizes, "right") - 1
-        self.walks.used = set(size_class.tolist())
-        keys, who = [], []
-        for c, key in self.walks.keys(np.concatenate(padded), first[owner] + offset):
-            mine = size_class[owner] == c
-            keys.append(key[mine])
-            who.append(np.flatnonzero(mine))
-        keys, who = np.concatenate(keys), np.concatenate(who)
+        padded = np.concatenate([np.append(words, np.uint64(0)) for _, words in items])
+        sizes = np.array([len(words) for _, words in items])
+        owner = np.repeat(np.arange(len(items)), sizes)
+        starts = np.flatnonzero(padded)
+        offset = np.arange(len(starts)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        keys, who = (np.concatenate(x) for x in zip(*self.walks.entered(padded, starts), strict=True))
         order = np.argsort(keys, kind="stable")
         self.keys, self.owner, self.offset = keys[order], owner[who[order]], offset[who[order]]
-        self.seen = np.zeros(1 << 20, bool)
-        self.seen[(self.keys >> np.uint64(44)).astype(np.int64)] = True
+        bits = max(20, len(keys).bit_length() + 3)
+        self.unseen = np.uint64(64 - bits)
+        self.seen = np.zeros(1 << bits, bool)
+        self.seen[(self.keys >> self.unseen).astype(np.int64)] = True
+
+    def _regions(self, met: np.ndarray) -> list[list[int]]:
+        """Joins starts that differ by no more than an item's edits: (text, item, first start, last start)."""
+        regions: list[list[int]] = []
+        for t, owner, start in met.tolist():
+            reach = int(self.settings.edits * len(self.items[owner][1]))
+            if regions and regions[-1][:2] == [t, owner] and start <= regions[-1][2] + reach:
+                regions[-1][3] = start
+            else:
+                regions.append([t, owner, start, start])
+        return regions
 
     def passages(self, block: Block) -> list[list[tuple[int, int, int, int]]]:
         """For each text of the block, its confirmed (item, first word, words, edits)."""
@@ -122,17 +132,18 @@ class _Items:
         text = np.repeat(np.arange(texts), per_text)
         step = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
         starts = begins[text] + step * self.settings.stride
-        met = set()
-        for _, keys in self.walks.keys(words, starts) if len(starts) else ():
-            likely = np.flatnonzero(self.seen[(keys >> np.uint64(44)).astype(np.int64)])
+        met = [np.zeros((0, 3), np.int64)]
+        for keys, _ in self.walks.keys(words, starts) if len(starts) else ():
+            likely = np.flatnonzero(self.seen[(keys >> self.unseen).astype(np.int64)])
             low, high = (np.searchsorted(self.keys, keys[likely], side) for side in ("left", "right"))
-            for i in np.flatnonzero(high > low):
-                w = likely[i]
-                for entry in range(low[i], high[i]):
-                    met.add((int(text[w]), int(self.owner[entry]), int(starts[w] - begins[text[w]] - self.offset[entry])))
+            times = high - low
+            window = np.repeat(likely, times)
+            entry = np.arange(len(window)) + np.repeat(low - np.cumsum(times) + times, times)
+            place = starts[window] - begins[text[window]] - self.offset[entry]
+            met.append(np.stack((text[window], self.owner[entry], place), 1))
         found: list[list[tuple[int, int, int, int]]] = [[] for _ in range(texts)]
         vocabulary = self.vocabulary
-        for t, owner, start in sorted(met):
+        for t, owner, start, last in self._regions(np.unique(np.concatenate(met), axis=0)):
             item, wanted = self.items[owner]
             middle = start + len(wanted) // 2
             known = next((p for p in found[t] if p[0] == item and p[1] <= middle < p[1] + p[2]), None)
@@ -140,7 +151,7 @@ class _Items:
                 continue
             limit = int(self.settings.edits * len(wanted))
             low = max(0, start - limit)
-            own = block.hashes[block.bounds[t] + low : min(block.bounds[t + 1], block.bounds[t] + start + len(wanted) + limit)]
+            own = block.hashes[block.bounds[t] + low : min(block.bounds[t + 1], block.bounds[t] + last + len(wanted) + limit)]
             if len(vocabulary[owner].difference(own.tolist())) > limit:  # each missing word costs an edit
                 continue
             edits, a, b = best_match(np.maximum(own, np.uint64(1)), wanted)

@@ -70,6 +70,16 @@ def test_recall_and_precision(spark):
     assert kept == set(range(600)) - {d for d, _ in found}
 
 
+def test_any_intact_part_of_a_long_item_is_enough(spark):
+    items = [prose(200) for _ in range(40)]
+    texts = [prose(30) + item[20:] + prose(30) for item in items]  # the beginning is missing
+    texts += [prose(30) + changed(item[:35], 20) + item[35:] for item in items]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_benchmark_passages(docs, benchmark).collect()}
+    assert found == {(i, i % 40) for i in range(80)}
+
+
 def test_odd_rows_and_empty_tables(spark):
     item = " ".join(prose(20))
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "short"), (4, item), (4, item), (5, "w " * 90_000 + item)], "doc_id long, text string")
