@@ -5,7 +5,8 @@ over words.  A random walk turns edit distance into Hamming distance: it reads w
 from a window's start on and, at each step, moves to the next word or stays, as a
 random bit of the present word says.  Walks over similar windows soon read the same
 words at the same steps again.  Keys made of a few random steps then meet in a hash
-table.  Every meeting is confirmed by the exact edit distance.
+table, and there are as many walks as the wanted recall takes.  Every meeting is
+confirmed by the exact edit distance.
 
 Documents are read at every ``stride``-th word only.  Items are entered with a window
 from each of their words, so any part of an item that is left intact can meet a
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,17 +33,20 @@ PASSAGES = "array<struct<item_id:long,first_word:int,n_words:int,edits:int>>"
 class OverlapSettings:
     """``edits`` is the share of an item's words that may differ.
 
-    A window is a walk of ``span`` steps, about half as many words.  Each of ``walks``
-    walks gives ``keys`` keys of ``steps`` steps; those that read fewer than ``places``
-    words of an item are too common to enter.  Items with fewer than ``least_words``
-    words are not searched.
+    Passages with all edits that are allowed are found with a chance of ``recall`` at
+    least, whatever their length; the number of walks follows from it.
+
+    A window is a walk of ``span`` steps, about half as many words.  Each walk gives
+    ``keys`` keys of ``steps`` steps; those that read fewer than ``places`` words of an
+    item are too common to enter.  Items with fewer than ``least_words`` words are not
+    searched.
     """
 
     edits: float = 0.2
+    recall: float = 0.97
     stride: int = 4
     least_words: int = 8
     span: int = 9
-    walks: int = 2
     keys: int = 4
     steps: int = 4
     places: int = 3
@@ -54,8 +59,6 @@ class _Walks:
     def __init__(self, settings: OverlapSettings):
         self.settings, self.rng = settings, np.random.Generator(np.random.PCG64(17))
         self.walks: list[tuple[np.uint64, list[list[int]]]] = []
-        for _ in range(settings.walks):
-            self.add()
 
     def add(self) -> None:
         s = self.settings
@@ -89,11 +92,54 @@ class _Walks:
             yield key[telling], telling
 
 
+@lru_cache(maxsize=8)
+def _enough_walks(settings: OverlapSettings, trials: int = 1_000, most: int = 64) -> _Walks:
+    """As many walks as reach the wanted recall on random passages with all edits that are allowed.
+
+    Short items are the hardest, as fewer windows fit into them.
+    """
+    walks, rng = _Walks(settings), np.random.Generator(np.random.PCG64(19))
+    tests = [_planted(rng, size, settings, trials) for size in range(settings.least_words, 2 * settings.least_words)]
+    found = np.zeros((len(tests), trials), bool)
+    while found.mean(1).min() < settings.recall:
+        if len(walks.walks) == most:
+            raise ValueError(f"{most} walks find {found.mean(1).min():.3f} of the passages, not {settings.recall}: lower stride, steps or places")
+        walks.add()
+        first = len(walks.walks) - 1
+        for hits, (items, texts, starts, owner) in zip(found, tests, strict=True):
+            entered = walks.entered(items, np.flatnonzero(items), first)
+            for (keys, _), (own, _) in zip(walks.keys(texts, starts, first), entered, strict=True):
+                hits[owner[np.isin(keys, own)]] = True
+    return walks
+
+
+def _planted(rng: np.random.Generator, size: int, settings: OverlapSettings, trials: int) -> tuple[np.ndarray, ...]:
+    """Random items, texts that hold them with edits, and the starts and numbers of the texts' windows."""
+    items = rng.integers(1, 1 << 63, (trials, size + 1), np.uint64)
+    items[:, -1] = 0
+    texts, starts, owner = [], [], []
+    at = 0
+    for i, item in enumerate(items):
+        words = item[:-1].tolist()
+        for _ in range(int(settings.edits * size)):
+            place, kind, other = int(rng.integers(len(words))), rng.integers(3), int(rng.integers(1, 1 << 63))
+            words[place : place + 1] = ([], [other], [words[place], other])[kind]
+        around = rng.integers(1, 1 << 63, settings.stride + settings.span, np.uint64).tolist()
+        before = int(rng.integers(settings.stride))
+        text = [*around[:before], *words, *around[before:], 0]
+        windows = np.arange(at, at + len(text) - 1, settings.stride)
+        texts += text
+        starts.append(windows)
+        owner.append(np.full(len(windows), i))
+        at += len(text)
+    return items.ravel(), np.array(texts, np.uint64), np.concatenate(starts), np.concatenate(owner)
+
+
 class _Items:
     """Hash table of the windows of a bounded number of benchmark items."""
 
     def __init__(self, items: list[tuple[int, np.ndarray]], settings: OverlapSettings):
-        self.items, self.settings, self.walks = items, settings, _Walks(settings)
+        self.items, self.settings, self.walks = items, settings, _enough_walks(settings)
         self.vocabulary = [set(words.tolist()) for _, words in items]
         padded = np.concatenate([np.append(words, np.uint64(0)) for _, words in items])
         sizes = np.array([len(words) for _, words in items])

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from depotlens.llm.benchmark_overlap import best_match, find_benchmark_passages, without_benchmark_passages
 
@@ -70,6 +71,18 @@ def test_recall_and_precision(spark):
     assert kept == set(range(600)) - {d for d, _ in found}
 
 
+@pytest.mark.parametrize("share", [15, 20])
+def test_recall_at_the_allowed_edits(spark, share):
+    sizes = [8, 10, 15, 20, 30, 40, 59]
+    items = [prose(size) for size in sizes for _ in range(100)]
+    texts = [prose(RNG.randint(0, 30)) + changed(item, share * len(item) // 100) + prose(RNG.randint(0, 30)) for item in items]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {r.doc_id for r in find_benchmark_passages(docs, benchmark).collect() if r.doc_id == r.item_id}
+    recall = {size: sum(i in found for i in range(k * 100, k * 100 + 100)) for k, size in enumerate(sizes)}
+    assert min(recall.values()) >= 90 and sum(recall.values()) >= 95 * len(sizes), recall
+
+
 def test_any_intact_part_of_a_long_item_is_enough(spark):
     items = [prose(200) for _ in range(40)]
     texts = [prose(30) + item[20:] + prose(30) for item in items]  # the beginning is missing
