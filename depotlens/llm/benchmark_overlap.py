@@ -11,6 +11,9 @@ confirmed by the exact edit distance.
 Documents are read at every ``stride``-th word only.  Items are entered with a window
 from each of their words, so any part of an item that is left intact can meet a
 document's window, wherever it stands.
+
+Items of a few words have no room for edits.  Their exact copies are found by the hash
+of the whole item.
 """
 
 from __future__ import annotations
@@ -18,13 +21,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.llm.words import BASE, Block, blocks, mixed
+from depotlens.llm.words import BASE, Block, blocks, mixed, sequences, text_of_word, whole_sequences
 
 PASSAGES = "array<struct<item_id:long,first_word:int,n_words:int,edits:int>>"
 
@@ -38,8 +42,8 @@ class OverlapSettings:
 
     A window is a walk of ``span`` steps, about half as many words.  Each walk gives
     ``keys`` keys of ``steps`` steps; those that read fewer than ``places`` words of an
-    item are too common to enter.  Items with fewer than ``least_words`` words are not
-    searched.
+    item are too common to enter.  Items with fewer than ``least_words`` words are found
+    by exact copies only.
     """
 
     edits: float = 0.2
@@ -206,6 +210,28 @@ class _Items:
         return found
 
 
+class _ShortItems:
+    """Hashes of whole items, by their number of words."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]]):
+        self.tables = []
+        for size in sorted({len(words) for _, words in items}):
+            entries = sorted({(int(sequences(words, size)[0]), item) for item, words in items if len(words) == size})
+            self.tables.append((size, np.array([key for key, _ in entries], np.uint64), [item for _, item in entries]))
+
+    def passages(self, block: Block) -> list[list[tuple[int, int, int, int]]]:
+        """For each text of the block, all exact copies: (item, first word, words, 0)."""
+        found: list[list[tuple[int, int, int, int]]] = [[] for _ in range(len(block.bounds) - 1)]
+        hashes, text = np.maximum(block.hashes, np.uint64(1)), text_of_word(block)
+        for size, keys, items in self.tables:
+            own = sequences(hashes, size)
+            low, high = (np.searchsorted(keys, own, side) for side in ("left", "right"))
+            for at in np.flatnonzero((high > low) & whole_sequences(block, size)[: len(own)]):
+                t = text[at]
+                found[t] += [(items[i], int(at - block.bounds[t]), size, 0) for i in range(low[at], high[at])]
+        return found
+
+
 def best_match(text: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
     """Smallest edit distance between ``item`` and any part of ``text``, and that part's start and end."""
     places = np.arange(len(text) + 1)
@@ -223,19 +249,24 @@ def best_match(text: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
     return int(row[end]), int(begin[end]), end
 
 
-def _item_blocks(benchmark: DataFrame, settings: OverlapSettings) -> Iterator[_Items]:
+def _item_blocks(benchmark: DataFrame, settings: OverlapSettings) -> Iterator[_Items | _ShortItems]:
     """The benchmark in parts of a bounded number of items, each collected on its own."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null and item_id is not null").distinct()
+    text = F.translate("text", ascii_uppercase, ascii_lowercase)
+    text = F.trim(F.regexp_replace(text, r"[\t\n\x0B\f\r ]+", " ")).alias("text")  # as words are compared
+    items = benchmark.select(F.col("item_id").cast("long"), text).where("text is not null and item_id is not null").distinct()
     parts = -(-items.count() // settings.items_at_once) * 2
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        found = []
+        long, short = [], []
         for block in blocks(pa.array([r.text for r in rows], pa.string()), lower=True):
             for i, (a, b) in enumerate(zip(block.bounds[:-1], block.bounds[1:], strict=True)):
-                if b - a >= settings.least_words:
-                    found.append((rows[block.first + i].item_id, np.maximum(block.hashes[a:b], np.uint64(1))))
-        if found:
-            yield _Items(found, settings)
+                if b > a:
+                    kind = long if b - a >= settings.least_words else short
+                    kind.append((rows[block.first + i].item_id, np.maximum(block.hashes[a:b], np.uint64(1))))
+        if long:
+            yield _Items(long, settings)
+        if short:
+            yield _ShortItems(short)
 
 
 def benchmark_passages(benchmark: DataFrame, text: Column, settings: OverlapSettings = OverlapSettings()) -> Column:
@@ -244,7 +275,7 @@ def benchmark_passages(benchmark: DataFrame, text: Column, settings: OverlapSett
     Positions count words.  Texts and items that are null or have no words match nothing.
     """
 
-    def search(items: _Items) -> Column:
+    def search(items: _Items | _ShortItems) -> Column:
         @F.arrow_udf(PASSAGES)
         def found(column: pa.Array) -> pa.Array:
             rows = [row for block in blocks(column, lower=True) for row in items.passages(block)]
@@ -268,6 +299,12 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, settings: Ove
     return docs.select("doc_id", "text").select("doc_id", F.inline(found))
 
 
-def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()) -> DataFrame:
-    """The documents that hold no benchmark passage."""
-    return docs.where(F.size(benchmark_passages(benchmark, F.col("text"), settings)) == 0)
+def without_benchmark_passages(
+    docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings(), telling_words: int = 4
+) -> DataFrame:
+    """The documents that hold no benchmark passage of ``telling_words`` words or more.
+
+    Shorter ones, such as the answer "yes", stand in ordinary texts too.
+    """
+    found = benchmark_passages(benchmark, F.col("text"), settings)
+    return docs.where(~F.exists(found, lambda p: p["n_words"] >= telling_words))

@@ -102,3 +102,13 @@ def test_odd_rows_and_empty_tables(spark):
     assert find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
     assert find_benchmark_passages(docs.limit(0), benchmark).count() == 0
     assert without_benchmark_passages(docs, benchmark).count() == 3
+
+
+def test_copies_of_short_items(spark):
+    texts = ["so What is the  capital of Peru? Yes", "what is the capital", "of Peru? yes and Yes", "the capital of Chile?", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "What is the capital of Peru?"), (2, "yes"), (2, "Yes"), (3, "")], "item_id long, text string")
+    rows = sorted(tuple(r) for r in find_benchmark_passages(docs, benchmark).collect())
+    assert rows == [(0, 1, 1, 6, 0), (0, 2, 7, 1, 0), (2, 2, 2, 1, 0), (2, 2, 4, 1, 0)]
+    assert {r.doc_id for r in without_benchmark_passages(docs, benchmark).collect()} == {1, 2, 3, 4}
+    assert {r.doc_id for r in without_benchmark_passages(docs, benchmark, telling_words=1).collect()} == {1, 3, 4}
