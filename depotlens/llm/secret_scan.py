@@ -3,16 +3,18 @@
 Three fixed patterns find assignments (``token = ...``), cloud access keys and
 long hexadecimal strings.  Beyond them, every long unbroken string is a candidate:
 a window slides over it and its Shannon entropy is kept up to date from the
-counts of the one character that enters and the one that leaves.  Strings that
-match the allow list are left alone.
+counts of the one character that enters and the one that leaves.  How much entropy
+counts as random depends on the alphabet of the string.  Strings that match the
+allow list are left alone.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import or_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,13 +40,35 @@ ALLOWED = (
 )
 
 
+#: Alphabets of keys and how many characters they have; the first that fits a string counts.
+ALPHABETS = (
+    (r"^([a-z2-7]+|[A-Z2-7]+)=*$", 32),
+    (r"^([a-z0-9]+|[A-Z0-9]+)$", 36),
+    (r"^[A-Za-z0-9]+$", 62),
+    (r"", 64),
+)
+
+
 @dataclass(frozen=True)
 class EntropyLimits:
-    """Window width, and the bits per character from which a window counts as random."""
+    """Window width, and what makes a window count as random.
+
+    Hexadecimal strings need ``hex_bits`` per character.  Others need as many as all but
+    a share of ``missed`` of the random strings of their alphabet have.
+    """
 
     window: int = 20
     hex_bits: float = 3.0
-    text_bits: float = 4.0
+    missed: float = 0.01
+
+
+@lru_cache(maxsize=64)
+def random_bits(characters: int, window: int, missed: float, trials: int = 20_000) -> float:
+    """Entropy that random strings of ``window`` characters exceed, but for a share of ``missed``."""
+    drawn = np.random.Generator(np.random.PCG64(5)).integers(0, characters, (trials, window))
+    counts = np.stack([(drawn == c).sum(1) for c in range(characters)], 1)
+    bits = np.log2(window) - (counts * np.log2(np.maximum(counts, 1))).sum(1) / window
+    return float(np.quantile(bits, missed)) - 1e-9
 
 
 def _matches(text: Column, pattern: str, keep, literals: tuple[str, ...] = ()) -> Column:
@@ -132,7 +156,9 @@ def secret_spans(text: Column, limits: EntropyLimits = EntropyLimits(), allowed:
         harmless = F.lit(False)
         for pattern in allowed:
             harmless = harmless | found.rlike(pattern)
-        bits = F.when(found.rlike("^[0-9a-fA-F]+$"), limits.hex_bits).otherwise(limits.text_bits)
+        bits = F.when(found.rlike("^[0-9a-fA-F]+$"), limits.hex_bits)
+        for pattern, characters in ALPHABETS:
+            bits = bits.when(found.rlike(pattern), random_bits(characters, limits.window, limits.missed))
         return F.when(harmless, False).otherwise(window_entropy(found, limits.window) >= bits)
 
     fixed = F.concat(
