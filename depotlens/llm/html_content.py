@@ -46,6 +46,8 @@ SURROUNDINGS = {
     "newsletter", "notice", "notification", "pagination", "popup", "promo", "related", "replies", "respond", "search", "share",
     "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: All names that set text apart.
+APART_NAMES = APART | {"header"} | {"." + s for s in SURROUNDINGS}
 
 
 class Piece(NamedTuple):
@@ -64,17 +66,39 @@ def _names(tag: str, more: str) -> frozenset[str]:
     return frozenset(found)
 
 
-def pieces(page: str) -> Iterator[Piece]:
-    """The blocks of a page in order, with decoded characters and single spaces."""
-    stack: list[tuple[str, frozenset[str]]] = []
+@dataclass(slots=True, eq=False)
+class _Element:
+    """An open element: names that set its text apart, its other names, and what it holds so far."""
+
+    tag: str
+    apart: frozenset[str]
+    names: frozenset[str]
+    words: int = 0
+    articles: int = 0
+
+
+def pieces(page: str) -> list[Piece]:
+    """The blocks of a page in order, with decoded characters and single spaces.
+
+    Names that set text apart do not count on wrappers of the page: ``html``, ``body``,
+    and elements that hold all its ``article`` and ``main`` elements or, if it has none,
+    nine tenths of its words.
+    """
+    stack: list[_Element] = []
     parts: list[str] = []
     names: frozenset[str] = frozenset()
-    tags = 0
+    around: tuple[_Element, ...] = ()
+    found: list[tuple[Piece, tuple[_Element, ...]]] = []
+    tags = words = articles = 0
 
-    def block() -> Iterator[Piece]:
-        nonlocal tags
+    def block() -> None:
+        nonlocal tags, words
         if text := " ".join(html.unescape("".join(parts)).split()):
-            yield Piece(text, names, tags)
+            found.append((Piece(text, names, tags), around))
+            size = text.count(" ") + 1
+            words += size
+            for element in around:
+                element.words += size
             tags = 0
         parts.clear()
 
@@ -92,18 +116,30 @@ def pieces(page: str) -> Iterator[Piece]:
             own = _names(tag, token["more"]) if not token["end"] and tag not in VOID else frozenset()
             if not own & {"." + s for s in SURROUNDINGS}:
                 continue
-        yield from block()
+        block()
         if token["end"]:
             for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
+                if stack[i].tag == tag:
                     del stack[i:]
                     break
         elif tag not in VOID:
-            if stack and stack[-1][0] == "p":  # a block ends an open paragraph
+            if stack and stack[-1].tag == "p":  # a block ends an open paragraph
                 stack.pop()
-            stack.append((tag, _names(tag, token["more"])))
-        names = frozenset().union(*(s[1] for s in stack))
-    yield from block()
+            if tag in ("article", "main"):
+                articles += 1
+                for element in stack:
+                    element.articles += 1
+            own = _names(tag, token["more"])
+            apart = own & APART_NAMES if tag not in ("html", "body") else frozenset()
+            stack.append(_Element(tag, apart, own - APART_NAMES))
+        names = frozenset().union(*(s.names for s in stack))
+        around = tuple(s for s in stack if s.apart)
+    block()
+
+    def wraps(element: _Element) -> bool:
+        return element.articles == articles if articles else element.words >= 0.9 * words
+
+    return [p._replace(names=p.names.union(*(e.apart for e in out if not wraps(e)))) if out else p for p, out in found]
 
 
 @dataclass(frozen=True)
@@ -123,7 +159,7 @@ class ContentWeights:
 
 def main_text(page: str | None, weights: ContentWeights) -> str:
     """Blocks of the best region, joined by an empty line."""
-    found = list(pieces(page or ""))
+    found = pieces(page or "")
     best, total, begin, region = 0.0, 0.0, 0, (0, 0)
     scores = [weights.of(p.names) for p in found]
     for i, (piece, score) in enumerate(zip(found, scores, strict=True)):

@@ -19,6 +19,19 @@ def test_surroundings_are_left_out():
     assert main_text(PAGE, ContentWeights()) == TEXT
 
 
+def test_names_of_wrappers_do_not_count():
+    words = "Words of the article. " * 20
+    text = words.strip()
+    for page in (
+        f'<body class="no-sidebar"><p>{words}</p></body>',
+        f'<body><form action="x"><p>{words}</p><div class="search">Find</div></form></body>',
+        f'<div class="search-page"><nav>{"Menu " * 99}</nav><article><p>{words}</p></article></div>',
+    ):
+        assert main_text(page, ContentWeights()) == text
+    comments = f'<article><p>{words}</p></article><div id="comments"><article class="comment">{"I agree. " * 400}</article></div>'
+    assert main_text(comments, ContentWeights()) == text
+
+
 def test_broken_and_empty_pages():
     assert main_text(None, ContentWeights()) == main_text("", ContentWeights()) == main_text("<p>", ContentWeights()) == ""
     assert main_text("plain text a < b", ContentWeights()) == "plain text a < b"
