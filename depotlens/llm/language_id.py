@@ -28,7 +28,8 @@ UNKNOWN = "und"
 class LanguageSettings:
     """``sample`` is about how many labelled texts of each language the model learns from.
 
-    At most ``languages`` labels, the most frequent ones, are learned.
+    At most ``languages`` labels, the most frequent ones, are learned.  Texts below
+    ``telling`` characters are too short to be told from junk.
     """
 
     lengths: tuple[int, ...] = (1, 2, 3, 4)
@@ -37,6 +38,7 @@ class LanguageSettings:
     languages: int = 200
     landmarks: int = 256
     ridge: float = 0.1
+    telling: int = 50
 
 
 def presence(column: pa.Array, settings: LanguageSettings) -> Iterator[np.ndarray]:
@@ -149,6 +151,16 @@ def held_out(doc_id: Column) -> Column:
 
 
 def in_known_language(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> DataFrame:
-    """The documents with text in some language; those that are null or hold no letter go."""
+    """The documents with text in some language; those that are null or hold no letter go.
+
+    So do longer texts that resemble the learned languages less than every labelled one
+    that was held out from learning.  Without labels, all texts with letters stay.
+    """
     model = fit_languages(docs.where(~held_out(F.col("doc_id"))), settings)
-    return docs.where(predicted_language(model, F.col("text"))["lang"] != UNKNOWN)
+    letters = F.col("text").rlike(r"\p{L}")
+    if not model.languages:
+        return docs.where(letters)
+    score, long = predicted_language(model, F.col("text"))["score"], F.length("text") >= settings.telling
+    tested = docs.where(held_out(F.col("doc_id")) & F.col("lang").isNotNull() & letters & long)
+    least = tested.agg(F.min(score)).first()[0] or 0.0
+    return docs.where(letters & (~long | (score >= least)))

@@ -1,3 +1,5 @@
+import random
+
 import pyarrow as pa
 import pytest
 
@@ -32,3 +34,17 @@ def test_odd_rows(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [4, 4, 6, 7]
     assert in_known_language(docs.limit(0)).count() == 0
     assert fit_languages(docs.limit(0)).languages == ()
+
+
+def test_unlabelled_documents_stay(spark):
+    docs = spark.createDataFrame([(1, "the cat", None), (2, "123", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in in_known_language(docs).collect()] == [1]
+
+
+def test_letters_in_no_language_go(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("length(text) > 200").select("doc_id", "text", "lang")
+    rng = random.Random(2)  # made-up junk
+    junk = [(-i, " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=7)) for _ in range(200)), None) for i in range(1, 21)]
+    kept = [r.doc_id for r in in_known_language(docs.union(spark.createDataFrame(junk, docs.schema))).collect()]
+    assert sum(i < 0 for i in kept) == 0
+    assert len(kept) >= 0.98 * docs.count()
