@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.llm.benchmark_overlap import find_benchmark_passages
+from depotlens.llm.collocations import mine_phrases
 from depotlens.llm.html_content import extract_articles
 from depotlens.llm.language_id import fit_languages, held_out, predicted_language
 from depotlens.llm.near_duplicates import NearSettings, near_duplicate_groups
+from depotlens.llm.packing import pack_documents
 from depotlens.llm.repeated_spans import remove_repeats
 from depotlens.llm.secret_scan import find_secrets
 from depotlens.llm.source_mix import mix_sources
@@ -101,3 +103,18 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words of each document, how many of them repeat earlier documents, and a digest of the others."""
     cut = remove_repeats(corpus_table(spark, root, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def corpus_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return mine_phrases(corpus_table(spark, root, "documents"))
+
+
+def packed_documents(spark: SparkSession, root: str, vocabulary: str = "word_bpe_49k.json") -> DataFrame:
+    """Place of each piece of a document in training sequences of 2048 tokens, with a checksum of its ids.
+
+    The vocabulary lies in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], vocabulary)
+    pieces = pack_documents(corpus_table(spark, root, "documents"), path, words_apart=True)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
