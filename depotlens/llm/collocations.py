@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotlens.llm.tables import stored
+from depotlens.llm.words import cut_words
 
 UNKNOWN = "und"
 #: Bytes of text whose stripes a task builds at a time.
@@ -27,13 +28,10 @@ BLOCK = 16 << 20
 #: Pieces that the stripe of a first word, and that of all single words, is dealt to by
 #: the hash of the next word, so that no frequent word loads one task.
 PIECES, SINGLE_PIECES = 16, 1024
-_SPACE, _BREAK = 1, 2
-_KIND = np.zeros(256, np.uint8)
-_KIND[[9, 32]] = _SPACE
-_KIND[[10, 11, 12, 13, *b".,;:!?"]] = _BREAK
+_SPACE, _BREAK = np.isin(np.arange(256), [9, 32]), np.isin(np.arange(256), [10, 11, 12, 13, *b".,;:!?"])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-STRIPES = "lang string, first string, piece int, runs array<string>, counts array<long>"
+STRIPES = "lang string, first string, piece int, stripe string"
 
 
 @dataclass(frozen=True)
@@ -52,30 +50,17 @@ class PhraseSettings:
 
 def word_table(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """All words in order (A-Z lower-cased), the number of each one's text, and of its piece."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    edges, kind = offsets - offsets[0], _KIND[data]
-    inside = np.zeros(len(data) + 2, bool)
-    np.equal(kind, 0, out=inside[1:-1])
-    begins, stops = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
-    # A text's end also ends a word that its neighbour's first word would continue.
-    joints = edges[inside[edges] & inside[edges + 1]]
-    begins[joints] = stops[joints] = True
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(stops)
-    bounds = np.concatenate(([0], np.cumsum(ends - starts)))
-    words = pa.LargeBinaryArray.from_buffers(
-        pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(_LOWER[data[inside[1:-1]]])]
-    )
+    words, starts, edges, data = cut_words(texts, _SPACE | _BREAK, _LOWER)
     text = np.searchsorted(edges, starts, "right") - 1
-    return words, text, text + np.cumsum(kind == _BREAK)[starts]
+    return words, text, text + np.cumsum(_BREAK[data])[starts]
 
 
 def stripes(texts: pa.Array, langs: pa.Array, longest: int) -> pa.RecordBatch:
     """One stripe for every first word: how often each run of up to ``longest - 1`` words follows it.
 
-    A run is shorter only where its piece of text ends.  Two more kinds of stripes have no
-    first word: they count single words, and (as the empty run) all words of a language.
+    A stripe is a text with a line for each run, its count first.  A run is shorter only
+    where its piece of text ends.  Two more kinds of stripes have no first word: they count
+    single words, and (as the empty run) all words of a language.
     """
     words, text, piece = word_table(texts)
     langs, words = pc.fill_null(langs, UNKNOWN).dictionary_encode(), words.dictionary_encode()
@@ -91,11 +76,11 @@ def stripes(texts: pa.Array, langs: pa.Array, longest: int) -> pa.RecordBatch:
         owner, piece_of = np.divmod(stripe, SINGLE_PIECES)
         tables.append(_rows(langs, owner, None, piece_of, stripe, known.take(pa.array(word)), counts))
         dealt = np.append(dealt % PIECES, 0)
-        run, parts = lang * end + code, []
+        following = np.searchsorted(piece, piece, "right") - 1 - np.arange(len(piece))  # words left in the piece
+        at = np.flatnonzero(following)
+        run, parts = (lang * end + code)[at], []
         for size in range(1, longest):
-            follower = np.full(len(code), end)
-            same = piece[size:] == piece[:-size]
-            follower[:-size][same] = code[size:][same]
+            follower = np.where(following[at] >= size, code[np.minimum(at + size, len(code) - 1)], end)
             place = run * PIECES + dealt[follower] if size == 1 else run
             found, run, counts = np.unique(place * (end + 1) + follower, return_inverse=True, return_counts=True)
             before, follower = np.divmod(found, end + 1)
@@ -112,16 +97,15 @@ def stripes(texts: pa.Array, langs: pa.Array, longest: int) -> pa.RecordBatch:
 def _rows(langs, lang, first, piece, stripe, runs, counts) -> pa.RecordBatch:
     """Neighbouring entries of one ``stripe`` in one row."""
     cuts = np.flatnonzero(np.diff(stripe, prepend=-1))
-    offsets, cut = pa.array(np.append(cuts, len(stripe)), pa.int32()), pa.array(cuts)
+    lines = pc.binary_join_element_wise(pa.array(counts).cast(pa.string()), runs, " ")
     return pa.record_batch(
         [
             langs.dictionary.take(pa.array(lang[cuts])).cast(pa.string()),
-            pa.nulls(len(cuts), pa.string()) if first is None else first.take(cut),
+            pa.nulls(len(cuts), pa.string()) if first is None else first.take(pa.array(cuts)),
             pa.array(piece[cuts], pa.int32()),
-            pa.ListArray.from_arrays(offsets, runs),
-            pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64())),
+            pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(cuts, len(stripe)), pa.int32()), lines), "\n"),
         ],
-        ["lang", "first", "piece", "runs", "counts"],
+        ["lang", "first", "piece", "stripe"],
     )
 
 
@@ -136,8 +120,9 @@ def phrase_counts(docs: DataFrame, settings: PhraseSettings) -> DataFrame:
                 yield stripes(part.column("text"), part.column("lang"), settings.words)
 
     built = docs.select("text", F.col("lang").cast("string")).mapInArrow(build, STRIPES).repartition("lang", "first", "piece")
-    runs = built.select("lang", "first", "piece", F.inline(F.arrays_zip("runs", "counts")).alias("run", "n"))
-    runs = runs.where("first is null or run <> ''")  # an empty run: a word at the end of its piece
+    lines = built.select("lang", "first", "piece", F.explode(F.split("stripe", "\n")).alias("line"))
+    count, run = F.substring_index("line", " ", 1).cast("long"), F.expr("substr(line, instr(line, ' ') + 1)")
+    runs = lines.select("lang", "first", "piece", run.alias("run"), count.alias("n"))
     # A run also counts for the shorter ones that it begins with.  All of them lie in one piece.
     begins = F.array_distinct(F.array(*[F.substring_index("run", " ", k) for k in range(1, settings.words)]))
     counted = (

@@ -77,6 +77,26 @@ def _block(first: int, edges: np.ndarray, data: np.ndarray, weights: np.ndarray)
     return Block(first, np.searchsorted(starts, edges), hashes, starts, ends, data)
 
 
+def cut_words(column: pa.Array, outside: np.ndarray, letters: np.ndarray | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """All words of a column in one array, where each begins, where each text begins and ends, and all bytes.
+
+    ``outside`` says which of the 256 bytes separate words; ``letters`` replaces the others.  Null texts have no words.
+    """
+    column = pc.fill_null(column, "").cast(pa.large_string())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    data, edges = np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+    inside = np.zeros(len(data) + 2, bool)
+    np.logical_not(outside[data], out=inside[1:-1])
+    begins, stops = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
+    # A text's end also ends a word that its neighbour's first word would continue.
+    joints = edges[inside[edges] & inside[edges + 1]]
+    begins[joints] = stops[joints] = True
+    starts, kept = np.flatnonzero(begins), data[inside[1:-1]]
+    bounds = np.concatenate(([0], np.cumsum(np.flatnonzero(stops) - starts)))
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(kept if letters is None else letters[kept])]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), buffers), starts, edges, data
+
+
 def sequences(hashes: np.ndarray, width: int) -> np.ndarray:
     """Hash of the ``width`` words from each position on, as long as so many follow."""
     count = len(hashes) - width + 1
