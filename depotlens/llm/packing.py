@@ -23,26 +23,43 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from depotlens.llm.token_counts import load_tokenizer
+from depotlens.llm.words import SPACES, cut_words
 
 #: Words whose ids a Python worker keeps; beyond that it starts afresh, which costs time only.
 KNOWN_WORDS = 1_000_000
+#: Bytes of text that are encoded at a time.
+BLOCK = 8 << 20
 _known: dict[str, dict[bytes, bytes]] = {}
 
 PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def token_ids(tokenizer, texts: list[str], known: dict[bytes, bytes] | None) -> list[bytes]:
+def token_ids(tokenizer, texts: pa.Array, known: dict[bytes, bytes] | None) -> list[bytes]:
     """Ids of each text as little-endian 32-bit numbers; ``known`` keeps those of single words."""
     if known is None:
-        return [np.array(found.ids, "<u4").tobytes() for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    words = [text.encode().split() for text in texts]  # bytes split at ASCII white space only
-    new = list(set().union(*words) - known.keys())
-    if len(known) + len(new) > KNOWN_WORDS:
+        found = tokenizer.encode_batch_fast([t or "" for t in texts.to_pylist()], add_special_tokens=False)
+        return [np.array(f.ids, "<u4").tobytes() for f in found]
+    words, starts, edges, _ = cut_words(texts, SPACES)
+    words = words.dictionary_encode()
+    distinct = words.dictionary.to_pylist()
+    if len(known) + len(distinct) > KNOWN_WORDS:
         known.clear()
-        new = list(set().union(*words))
-    found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-    known.update((w, np.array(f.ids, "<u4").tobytes()) for w, f in zip(new, found, strict=True))
-    return [b"".join(map(known.__getitem__, w)) for w in words]
+    new = [w for w in distinct if w not in known]
+    for at in range(0, len(new), 10_000):
+        known.update(zip(new[at : at + 10_000], _ids_of_words(tokenizer, new[at : at + 10_000]), strict=True))
+    ids = pa.array([known[w] for w in distinct], pa.large_binary()).take(words.indices)
+    ends, flat = np.frombuffer(ids.buffers()[1], np.int64), ids.buffers()[2]
+    bounds = ends[np.searchsorted(starts, edges)].tolist() if len(starts) else [0] * len(edges)
+    return [flat[a:b].to_pybytes() if a < b else b"" for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+
+
+def _ids_of_words(tokenizer, words: list[bytes], together: int = 100) -> Iterator[bytes]:
+    """Ids of each word; many words are encoded as one text, which is faster, and taken apart by position."""
+    groups = [[w.decode() for w in words[at : at + together]] for at in range(0, len(words), together)]
+    for group, found in zip(groups, tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
+        ids, begins = np.array(found.ids, "<u4").tobytes(), [begin for begin, _ in found.offsets]
+        cuts = np.searchsorted(begins, np.cumsum([0, *(len(w) + 1 for w in group)])).tolist()
+        yield from (ids[4 * a : 4 * b] for a, b in zip(cuts[:-1], cuts[1:], strict=True))
 
 
 def fullest(counts: dict[int, int], first: int, size: int) -> tuple[dict[int, int], int]:
@@ -179,13 +196,12 @@ def pack_documents(
 
         tokens = 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), token_ids(tokenizer, texts, known), strict=True):
-                    ids += end
-                    items.append(_Item(doc_id, 0, ids, len(ids) // 4))
-                    tokens += len(ids) // 4
+            rows = max(1, int(batch.num_rows * BLOCK / max(batch.nbytes, 1)))
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), token_ids(tokenizer, part.column("text"), known), strict=True):
+                    items.append(_Item(doc_id, 0, ids + end, len(ids) // 4 + 1))
+                    tokens += len(ids) // 4 + 1
                 if tokens >= at_once:
                     yield emptied(last=False)
                     tokens = 0
