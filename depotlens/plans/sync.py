@@ -46,7 +46,7 @@ class SyncPlan:
             self.unresolved.write.mode(mode).parquet(f"{path}/unresolved")
 
 
-def _actions(df: DataFrame, phase: int, action: str, channel: F.Column | str) -> DataFrame:
+def action_rows(df: DataFrame, phase: int, action: str, channel: F.Column | str) -> DataFrame:
     ch = F.lit(channel) if isinstance(channel, str) else channel
     return df.select("registry", F.lit(phase).alias("phase"), F.lit(action).alias("action"), "ident", "target", ch.alias("channel"))
 
@@ -70,7 +70,7 @@ def upload_with_dependencies(roots: DataFrame, catalog: DataFrame, channel: str)
     unknown = deps.join(held, ["upstream", "ident", "target"], "left_anti")
     uploads = roots.select("registry", "ident", "target").unionByName(known.select("registry", "ident", "target")).distinct()
     return (
-        _actions(uploads, 2, "upload", "unstable").unionByName(_actions(roots, 3, "promote", channel)),
+        action_rows(uploads, 2, "upload", "unstable").unionByName(action_rows(roots, 3, "promote", channel)),
         unknown.select("registry", "upstream", "ident", "target"),
     )
 
@@ -90,6 +90,22 @@ def uploadable_rows(actions: DataFrame, catalog: DataFrame, registries: DataFram
     )
 
 
+def missing_roots(
+    catalog: DataFrame, registries: DataFrame, origins: Sequence[str] | None, channel: str, targets: Sequence[str] | None
+) -> DataFrame:
+    """Latest promotable upstream releases that each mirror's channel lacks, with their run-time dependencies.
+
+    All that decides about a release are the rows of its own package.
+    """
+    latest = pick_latest(
+        in_scope(catalog, channel=channel, origins=origins, targets=targets),
+        carry=("release", "package_type", "tdeps"),
+    )
+    roots = promotable(latest).withColumnRenamed("registry", "upstream").join(mirror_pairs(registries), "upstream")
+    held = in_scope(catalog, channel=channel, origins=origins).select("registry", "ident").distinct()
+    return roots.join(held, ["registry", "ident"], "left_anti")
+
+
 def mirror_sync_plan(
     catalog: DataFrame,
     registries: DataFrame,
@@ -108,20 +124,9 @@ def mirror_sync_plan(
     if on_foreign not in ("fail", "demote"):
         raise ValueError("on_foreign must be 'fail' or 'demote'")
     foreign = foreign_packages(catalog, registries, channel=channel, origins=origins, targets=targets)
-    pairs = mirror_pairs(registries)
-    latest = pick_latest(
-        in_scope(catalog, channel=channel, origins=origins, targets=targets),
-        carry=("release", "package_type", "tdeps"),
-    )
-    roots = (
-        promotable(latest)
-        .withColumnRenamed("registry", "upstream")
-        .join(pairs, "upstream")
-    )
-    held = in_scope(catalog, channel=channel, origins=origins).select("registry", "ident").distinct()
-    roots = roots.join(held, ["registry", "ident"], "left_anti")
+    roots = missing_roots(catalog, registries, origins, channel, targets)
     moves, unknown = upload_with_dependencies(roots, catalog, channel)
-    demotes = _actions(foreign, 1, "demote", channel)
+    demotes = action_rows(foreign, 1, "demote", channel)
     actions = demotes.unionByName(moves)
     failures = foreign.groupBy("registry").agg(F.count("*").alias("foreign_packages"))
     if on_foreign == "fail":
@@ -269,7 +274,7 @@ def channel_move_plan(
     demotes = rows.select(
         "registry", "ident", "target", F.explode(F.array_remove("channels", "unstable")).alias("channel")
     )
-    actions = _actions(demotes, 1, "demote", F.col("channel")).unionByName(_actions(rows, 2, "promote", channel))
+    actions = action_rows(demotes, 1, "demote", F.col("channel")).unionByName(action_rows(rows, 2, "promote", channel))
     unknown = (
         seeds.select(F.concat_ws("/", "origin", "name", "version", "release").alias("seed"))
         .distinct()
@@ -298,4 +303,4 @@ def refresh_plan(
         F.col("u_num").isNotNull() & (F.col("m_num").isNull() | (F.col("u_num") > F.col("m_num")))
     )
     kept = j.where(newer).select("registry", "ident", "target").distinct()
-    return _actions(kept, 1, "upload", "unstable").unionByName(_actions(kept, 2, "promote", channel))
+    return action_rows(kept, 1, "upload", "unstable").unionByName(action_rows(kept, 2, "promote", channel))

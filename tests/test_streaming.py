@@ -6,10 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotlens import jobs
+from depotlens.operators.catalog import current_package_catalog
+from depotlens.operators.changes import apply_actions
+from depotlens.plans.sync import mirror_sync_plan
 from depotlens.streaming import sync as stream_sync
 from depotlens.streaming import uploads as stream_uploads
 from depotlens.tables import read_table
 from depotlens.testing import spark_rows
+from tests.rows import detail, frame, registries
 
 
 def split_table(spark, root, table, key, folder, parts=3):
@@ -40,6 +44,34 @@ def test_incremental_sync_survives_a_restart(spark, data_dir, scratch):
     assert len(os.listdir(os.path.join(out, "snapshots"))) >= len(parts)
 
 
+def test_a_batch_rewrites_only_what_it_changes(spark, scratch):
+    """A dependency that arrives after its root is uploaded then, and other packages keep their files."""
+    root, lib = "core/app/1/20240101000000", "core/lib/1/20240101000000"
+    others = [detail(10 + i, f"core/p{i}/1/20240101000000") for i in range(12)]
+    regs = registries(spark, ["m1"])
+    batches = [
+        [detail(1, root, tdeps=[lib]), detail(2, "core/old/1/20230101000000", registry="m1"), *others],
+        [detail(3, lib, channels=["unstable"], fetched=1)],
+        [detail(4, root, channels=["unstable"], fetched=2), detail(5, root, tdeps=[lib], fetched=1)],  # withdrawn; a late row
+    ]
+    out, seen, sizes = os.path.join(scratch, "out"), [], []
+    for number, rows in enumerate(batches):
+        batch = frame(spark, "pkg_details", rows)
+        for _ in range(2 if number == 1 else 1):  # a batch replayed after a failure changes nothing
+            stream_sync.sync_batch(batch, number, out, regs, ["core"], "stable", ["x86_64-linux"], buckets=256)
+        seen += rows
+        catalog = current_package_catalog(frame(spark, "pkg_details", seen))
+        plan = mirror_sync_plan(catalog, regs, targets=["x86_64-linux"], on_foreign="demote").actions
+        expected = apply_actions(catalog.where("registry = 'm1'").select("registry", "ident", "target", "channels"), plan)
+        assert spark_rows(stream_sync.current_snapshot(spark, out)) == spark_rows(expected)
+        sizes.append(sum(name.startswith("bucket=") for name in os.listdir(f"{out}/snapshots/batch_id={number}")))
+    assert sizes[0] >= 12 and sizes[1] == 1 and sizes[2] == 0  # nothing is left to hold of the withdrawn release
+    held = {r.ident for r in stream_sync.current_snapshot(spark, out).collect()}
+    assert root not in held and lib not in held and len(held) == 13
+    with pytest.raises(ValueError):
+        stream_sync.sync_batch(batch, 3, out, regs, ["core"], "stable", None, buckets=8)
+
+
 def test_streaming_upload_audit_matches_batch(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.01"
     incoming = os.path.join(scratch, "uploads")
