@@ -29,7 +29,9 @@ class LanguageSettings:
     """``sample`` is about how many labelled texts of each language the model learns from.
 
     At most ``languages`` labels, the most frequent ones, are learned.  Texts below
-    ``telling`` characters are too short to be told from junk.
+    ``telling`` characters are too short to be told from junk.  Texts above ``piece`` bytes
+    are scored in equal pieces of at most that size.  A text is in no learned language if its
+    score is below ``least``: texts that a language's classifier accepts score above 0.5.
     """
 
     lengths: tuple[int, ...] = (1, 2, 3, 4)
@@ -39,6 +41,8 @@ class LanguageSettings:
     landmarks: int = 256
     ridge: float = 0.1
     telling: int = 50
+    piece: int = 4096
+    least: float = 0.42
 
 
 def presence(column: pa.Array, settings: LanguageSettings) -> Iterator[np.ndarray]:
@@ -74,6 +78,21 @@ def _runs(offsets: np.ndarray, size: int = 1 << 19) -> Iterator[tuple[int, int,
         row = stop
 
 
+def in_pieces(column: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
+    """Every text cut into equal pieces of at most ``size`` bytes, and where each text's pieces begin.
+
+    A long text holds nearly all short sequences, so only its parts tell languages apart.
+    """
+    column = pc.fill_null(column, "").cast(pa.large_string())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    lengths = np.diff(offsets)
+    counts = np.maximum(1, -(-lengths // size))
+    starts, text = np.cumsum(counts) - counts, np.repeat(np.arange(len(column)), counts)
+    cuts = offsets[text] + lengths[text] * (np.arange(len(text)) - starts[text]) // counts[text]
+    buffers = [None, pa.py_buffer(np.append(cuts, offsets[-1])), column.buffers()[2]]
+    return pa.LargeStringArray.from_buffers(len(text), *buffers[1:]), starts
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``weights`` has a column for each of ``languages``."""
@@ -86,11 +105,13 @@ class LanguageModel:
         """The best language of each text, and a score from 0 to 1."""
         if not self.languages:
             return [UNKNOWN] * len(column), np.zeros(len(column))
-        scores = []
-        for found in presence(column, self.settings):
+        if not len(column):
+            return [], np.zeros(0)
+        scores, (pieces, starts) = [], in_pieces(column, self.settings.piece)
+        for found in presence(pieces, self.settings):
             size = np.sqrt(np.maximum(found.sum(1, keepdims=True), 1))
             scores.append(found @ self.weights / size)
-        scores = np.concatenate(scores) if scores else np.zeros((0, len(self.languages)))
+        scores = np.add.reduceat(np.concatenate(scores), starts) / np.diff(starts, append=len(pieces))[:, None]
         letters = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
         best = scores.argmax(1)
         names = [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, letters, strict=True)]
@@ -153,14 +174,11 @@ def held_out(doc_id: Column) -> Column:
 def in_known_language(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> DataFrame:
     """The documents with text in some language; those that are null or hold no letter go.
 
-    So do longer texts that resemble the learned languages less than every labelled one
-    that was held out from learning.  Without labels, all texts with letters stay.
+    So do texts, but for very short ones, that resemble none of the learned languages.  Without
+    labels, all texts with letters stay.  Repeated rows stay repeated.
     """
     model = fit_languages(docs.where(~held_out(F.col("doc_id"))), settings)
     letters = F.col("text").rlike(r"\p{L}")
     if not model.languages:
         return docs.where(letters)
-    score, long = predicted_language(model, F.col("text"))["score"], F.length("text") >= settings.telling
-    tested = docs.where(held_out(F.col("doc_id")) & F.col("lang").isNotNull() & letters & long)
-    least = tested.agg(F.min(score)).first()[0] or 0.0
-    return docs.where(letters & (~long | (score >= least)))
+    return docs.where(letters & ((F.length("text") < settings.telling) | (predicted_language(model, F.col("text"))["score"] >= settings.least)))

@@ -1,9 +1,10 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from depotlens.llm.language_id import LanguageSettings, fit_languages, in_known_language, presence
+from depotlens.llm.language_id import LanguageSettings, fit_languages, in_known_language, in_pieces, presence
 from depotlens.llm.queries import document_languages
 
 
@@ -41,6 +42,30 @@ def test_unlabelled_documents_stay(spark):
     assert [r.doc_id for r in in_known_language(docs).collect()] == [1]
 
 
+def test_pieces_cover_every_text():
+    texts = ["x", "", "abcdefg", None, "é" * 5, "0123456789"]
+    pieces, starts = in_pieces(pa.array(["before", *texts]).slice(1), 4)
+    cuts, data = np.frombuffer(pieces.buffers()[1], np.int64), pieces.buffers()[2].to_pybytes()
+    raw = [data[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    ends = [*starts[1:], len(raw)]
+    assert [b"".join(raw[a:b]).decode() for a, b in zip(starts, ends, strict=True)] == [t or "" for t in texts]
+    assert max(map(len, raw)) <= 4
+
+
+def test_long_texts_of_every_language_stay_and_long_junk_goes(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    parts = {}
+    for row in docs.where("lang is not null and text is not null").collect():
+        parts.setdefault(row.lang, []).append(row.text)
+    rng = random.Random(8)  # made-up junk
+    rows = [(-i, (" ".join(texts) * 20)[:1_000_000], None) for i, texts in enumerate(parts.values(), 1)]
+    rows.append((-99, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz     ", k=1_000_000)), None))
+    assert min(len(text) for _, text, _ in rows) == 1_000_000
+    for share in (docs, docs.where("doc_id % 3 = 0")):
+        kept = in_known_language(share.union(spark.createDataFrame(rows, docs.schema))).where("doc_id < 0").collect()
+        assert sorted(-r.doc_id for r in kept) == list(range(1, len(parts) + 1))
+
+
 def test_letters_in_no_language_go(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("length(text) > 200").select("doc_id", "text", "lang")
     rng = random.Random(2)  # made-up junk
