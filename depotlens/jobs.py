@@ -1,8 +1,10 @@
 """One function per named query: ``(spark, root) -> DataFrame``.
 
 ``root`` is a folder holding the raw tables as ``<table>.parquet``.  Each
-function reads what it needs with explicit schemas and returns the lazy
-result; parameters take the defaults documented on the operator.
+function reads what it needs with explicit schemas; parameters take the defaults
+documented on the operator.  Most return a lazy result.  Jobs with a parameter ``out``
+also leave tables or files below that folder (by default a new one below the work folder):
+what the job is for, and what it could not use.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from depotlens.operators import latest as lat
 from depotlens.operators import reconcile as rec
 from depotlens.operators import seeds as sd
 from depotlens.operators.reconcile import mirror_pairs
-from depotlens.plans import bundles, footprint, preflight, summary, sync
+from depotlens.plans import bundles, footprint, preflight, rollback, summary, sync
 from depotlens.sources import artifacts as art
 from depotlens.sources import details as det
 from depotlens.sources import keys
@@ -59,16 +61,32 @@ def _catalog(spark: SparkSession, root: str, columns: list[str] | None = None, s
     return catalog
 
 
-def load_package_details(spark: SparkSession, root: str) -> DataFrame:
-    return det.load_package_details(read_table(spark, root, "pkg_details"))
+def _out(spark: SparkSession, out: str | None, job: str) -> str:
+    return out or fresh_dir(spark, job)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` as a Parquet table, read back."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def load_package_details(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Releases of usable responses; they and the others, with reasons, are kept as ``releases`` and ``rejects``."""
+    out = _out(spark, out, "details")
+    det.save_package_details(read_table(spark, root, "pkg_details"), f"{out}/releases", f"{out}/rejects")
+    return spark.read.parquet(f"{out}/releases")
 
 
 def detail_rejects(spark: SparkSession, root: str) -> DataFrame:
     return det.detail_rejects(read_table(spark, root, "pkg_details"))
 
 
-def current_package_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return _catalog(spark, root)
+def current_package_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The current catalog, written as a snapshot partitioned by registry."""
+    out, catalog = _out(spark, out, "catalog"), _catalog(spark, root)
+    cat.write_snapshot(catalog, f"{out}/snapshot")
+    return spark.read.schema(catalog.schema).parquet(f"{out}/snapshot").select(*catalog.columns)
 
 
 def channel_memberships(spark: SparkSession, root: str) -> DataFrame:
@@ -114,8 +132,11 @@ def dependency_edges(spark: SparkSession, root: str) -> DataFrame:
     return dep.dependency_edges(_catalog(spark, root, DEPS))
 
 
-def dependency_inventory(spark: SparkSession, root: str) -> DataFrame:
-    return dep.dependency_inventory(_catalog(spark, root, [*PICK, *DEPS]))
+def dependency_inventory(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Dependencies of the latest releases, also as a sorted text file in ``list``."""
+    found = _written(dep.dependency_inventory(_catalog(spark, root, [*PICK, *DEPS])), f"{(out := _out(spark, out, 'inventory'))}/idents")
+    sync.write_sorted_list(found, "ident", f"{out}/list")
+    return found.orderBy("ident")
 
 
 def dependency_closure(spark: SparkSession, root: str) -> DataFrame:
@@ -157,12 +178,18 @@ def listing_detail_drift(spark: SparkSession, root: str) -> DataFrame:
     return rec.listing_detail_drift(read_table(spark, root, "listing_pages"), _catalog(spark, root, ["channels"]))
 
 
-def parse_seed_lists(spark: SparkSession, root: str) -> DataFrame:
-    return seeds.parse_seed_lists(read_table(spark, root, "seed_lines"))
+def parse_seed_lists(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Idents of all seed lists; lines that are none are reported in ``malformed_lines``."""
+    lines = read_table(spark, root, "seed_lines")
+    seeds.malformed_seed_lines(lines).write.parquet(f"{_out(spark, out, 'seeds')}/malformed_lines")
+    return seeds.parse_seed_lists(lines)
 
 
-def scan_plan_names(spark: SparkSession, root: str) -> DataFrame:
-    return recipes.scan_plan_names(read_table(spark, root, "plan_files"))
+def scan_plan_names(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Names and targets of recipes; those without are reported in ``rejected_recipes``."""
+    plans = read_table(spark, root, "plan_files")
+    recipes.plan_rejects(plans).write.parquet(f"{_out(spark, out, 'recipes')}/rejected_recipes")
+    return recipes.scan_plan_names(plans)
 
 
 def base_plans(spark: SparkSession, root: str) -> DataFrame:
@@ -181,16 +208,26 @@ def artifact_checksums(spark: SparkSession, root: str) -> DataFrame:
     return art.artifact_checksums(read_table(spark, root, "artifacts"))
 
 
-def artifact_dependencies(spark: SparkSession, root: str) -> DataFrame:
-    return art.artifact_dependencies(read_table(spark, root, "artifacts"))
+def artifact_dependencies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Dependencies named inside artifacts; files that can't be read are reported in ``unreadable``.
+
+    Every archive is opened once, for both.
+    """
+    out = _out(spark, out, "artifact-dependencies")
+    scan = _written(art.scan_artifact_dependencies(read_table(spark, root, "artifacts")), f"{out}/scan")
+    scan.where("error is not null").select("path", "file_name", "error").write.parquet(f"{out}/unreadable")
+    return scan.where("error is null").drop("error")
 
 
 def _registries(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "registries")
 
 
-def mirror_sync_plan(spark: SparkSession, root: str) -> DataFrame:
-    return sync.mirror_sync_plan(_catalog(spark, root, [*PICK, "tdeps"], shared=True), _registries(spark, root), on_foreign="demote").actions
+def mirror_sync_plan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Actions that bring each mirror in line, kept as ``actions`` beside ``unknown_dependencies``."""
+    out = _out(spark, out, "sync-plan")
+    sync.mirror_sync_plan(_catalog(spark, root, [*PICK, "tdeps"], shared=True), _registries(spark, root), on_foreign="demote").write(out)
+    return spark.read.parquet(f"{out}/actions")
 
 
 def mirror_footprint(spark: SparkSession, root: str) -> DataFrame:
@@ -201,18 +238,28 @@ def mirror_footprint(spark: SparkSession, root: str) -> DataFrame:
     return footprint.mirror_footprint(catalog, registries, actions)
 
 
-def airgap_package_lists(spark: SparkSession, root: str) -> DataFrame:
-    return sync.airgap_package_lists(_catalog(spark, root, PICK))
+def airgap_package_lists(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What an empty mirror needs, also as one text file per target in ``lists``."""
+    out = _out(spark, out, "airgap")
+    lists = _written(sync.airgap_package_lists(_catalog(spark, root, PICK)), f"{out}/idents")
+    sync.write_package_lists(lists, f"{out}/lists")
+    return lists.orderBy("target", "ident")
 
 
-def channel_move_plan(spark: SparkSession, root: str) -> DataFrame:
-    """Every seed list of the tables moved into ``stable`` of the upstream registry."""
-    actions, _unknown = sync.channel_move_plan(
+def channel_move_plan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every seed list of the tables moved into ``stable`` of the upstream registry; ``unknown_idents`` name no release."""
+    actions, unknown = sync.channel_move_plan(
         _catalog(spark, root, PICK, shared=True, registry="public"), read_table(spark, root, "seed_lines"), registry="public", list_name=None, channel="stable"
     )
+    unknown.write.parquet(f"{_out(spark, out, 'channel-move')}/unknown_idents")
     return actions
 
 
+def channel_rollback_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Actions that return each mirror's ``stable`` to what it held 30 days before the newest response."""
+    return rollback.channel_rollback_plan(read_table(spark, root, "pkg_details"), _registries(spark, root))
+
+
 def refresh_plan(spark: SparkSession, root: str) -> DataFrame:
     base = recipes.base_plans(read_table(spark, root, "plan_files"))
     return sync.refresh_plan(base, _catalog(spark, root, PICK, shared=True, origin="core"), _registries(spark, root))
@@ -234,8 +281,12 @@ def seed_coverage(spark: SparkSession, root: str) -> DataFrame:
     return sd.seed_coverage(read_table(spark, root, "seed_lines"), _catalog(spark, root, PICK, shared=True, registry="public"))
 
 
-def derive_seed_lists(spark: SparkSession, root: str) -> DataFrame:
-    return sd.derive_seed_lists(_catalog(spark, root, [*PICK, *DEPS], shared=True, registry="public"))
+def derive_seed_lists(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Seed lists of the ``core`` origin, also as one text file per list and target in ``lists``."""
+    out = _out(spark, out, "seed-lists")
+    lists = _written(sd.derive_seed_lists(_catalog(spark, root, [*PICK, *DEPS], shared=True, registry="public")), f"{out}/packages")
+    sd.write_seed_lists(lists, f"{out}/lists")
+    return lists
 
 
 def _manifest(spark: SparkSession, root: str, catalog: DataFrame | None = None) -> DataFrame:
@@ -246,8 +297,12 @@ def _manifest(spark: SparkSession, root: str, catalog: DataFrame | None = None)
     return manifest
 
 
-def bundle_manifest(spark: SparkSession, root: str) -> DataFrame:
-    return _manifest(spark, root)
+def bundle_manifest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Artifacts of an offline bundle, kept as ``manifest`` beside the ``unresolved_plans``."""
+    out = _out(spark, out, "bundle-manifest")
+    catalog = _catalog(spark, root, [*PICK, "tdeps"], shared=True, registry="public")
+    bnd.save_manifest(*bnd.bundle_manifest(recipes.scan_plan_names(read_table(spark, root, "plan_files")), catalog), out)
+    return spark.read.parquet(f"{out}/manifest")
 
 
 def missing_artifacts(spark: SparkSession, root: str) -> DataFrame:
@@ -297,11 +352,16 @@ def upload_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def ingest_uploads(spark: SparkSession, root: str) -> DataFrame:
+def ingest_uploads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Status of every upload request; the catalog after them is the ``snapshot``, refused ones are in ``rejects``."""
+    out, catalog = _out(spark, out, "ingest"), _catalog(spark, root, ["channels"], shared=True)
     result, _added = chg.ingest_uploads(
         read_table(spark, root, "upload_requests"), _registries(spark, root),
-        read_table(spark, root, "origins"), read_table(spark, root, "origin_keys"), _catalog(spark, root, []),
+        read_table(spark, root, "origins"), read_table(spark, root, "origin_keys"), catalog,
     )
+    result = _written(result, f"{out}/requests")
+    cat.write_snapshot(chg.ingested_snapshot(catalog, chg.accepted_rows(result)), f"{out}/snapshot")
+    result.where("status = 'rejected'").select("upload_id", "registry", "ident", "target", "violations").write.parquet(f"{out}/rejects")
     return result.select("upload_id", "registry", "ident", "target", "status")
 
 
@@ -326,14 +386,14 @@ def key_rotation_audit(spark: SparkSession, root: str) -> DataFrame:
     return aud.key_rotation_audit(read_table(spark, root, "origins"), revisions, as_of)
 
 
-def apply_actions(spark: SparkSession, root: str) -> DataFrame:
-    """Every mirror's snapshot after its sync plan (foreign packages demoted)."""
+def apply_actions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every mirror's snapshot after its sync plan (foreign packages demoted), written as ``snapshot``."""
     catalog = _catalog(spark, root, [*PICK, "tdeps"], shared=True)
     registries = _registries(spark, root)
     plan = sync.mirror_sync_plan(catalog, registries, on_foreign="demote")
     pairs = mirror_pairs(registries)
     mirrors = catalog.join(pairs.select("registry"), "registry", "left_semi").select("registry", "ident", "target", "channels")
-    return chg.apply_actions(mirrors, plan.actions)
+    return _written(chg.apply_actions(mirrors, plan.actions), f"{_out(spark, out, 'applied')}/snapshot")
 
 
 def release_cadence(spark: SparkSession, root: str) -> DataFrame:
@@ -388,16 +448,20 @@ def superseded_dependencies(spark: SparkSession, root: str) -> DataFrame:
     return dep.superseded_dependencies(_catalog(spark, root, [*PICK, *DEPS], shared=True))
 
 
-def seed_bundle(spark: SparkSession, root: str) -> DataFrame:
-    bundle, _unresolved = bnd.seed_bundle(
+def seed_bundle(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Artifacts that seed lists need; lines that match no release are reported in ``unmatched_seeds``."""
+    bundle, unmatched = bnd.seed_bundle(
         read_table(spark, root, "seed_lines"), _catalog(spark, root, [*PICK, "tdeps"], shared=True, registry="public"),
         read_table(spark, root, "artifacts"),
     )
+    unmatched.write.parquet(f"{_out(spark, out, 'seed-bundle')}/unmatched_seeds")
     return bundle
 
 
-def source_tree_packages(spark: SparkSession, root: str) -> DataFrame:
-    packages, _rejects = recipes.source_tree_packages(read_table(spark, root, "plan_files"))
+def source_tree_packages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Packages of several source trees; recipes without a usable name are reported in ``rejected_recipes``."""
+    packages, rejects = recipes.source_tree_packages(read_table(spark, root, "plan_files"))
+    rejects.write.parquet(f"{_out(spark, out, 'source-trees')}/rejected_recipes")
     return packages
 
 

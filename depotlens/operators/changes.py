@@ -81,11 +81,15 @@ def ingest_uploads(
         "upload_id", "registry", "ident", "target", status.alias("status"), "violations",
         "origin", "name", "version", "release", "package_type", "size_bytes",
     )
-    added = result.where(F.col("status") == "accepted").select(
+    return result, accepted_rows(result)
+
+
+def accepted_rows(result: DataFrame) -> DataFrame:
+    """The catalog rows that accepted upload requests add."""
+    return result.where(F.col("status") == "accepted").select(
         *KEY, "origin", "name", "version", "release", "package_type", "size_bytes",
         F.array(F.lit("unstable")).alias("channels"),
     )
-    return result, added
 
 
 def ingested_snapshot(snapshot: DataFrame, added: DataFrame) -> DataFrame:

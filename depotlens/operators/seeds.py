@@ -14,6 +14,7 @@ from depotlens.functions.idents import ident_text
 from depotlens.operators.dependencies import tagged_entries
 from depotlens.operators.latest import in_scope, latest_releases, release_order
 from depotlens.sources.seeds import classified_lines
+from depotlens.tables import write_named_lists
 
 SEED_KEY = ["origin", "name", "version", "release", "target", "channel"]
 
@@ -148,22 +149,10 @@ def derive_seed_lists(catalog: DataFrame, registry: str = "public", origin: str
 def write_seed_lists(lists: DataFrame, path: str, channel: str = "stable", mode: str = "errorifexists") -> None:
     """One newline-terminated file per list and target, named ``<origin>_<list>_<target>_<channel>``.
 
-    Each file lies in a ``file=<name>`` folder of its own and is sorted by
-    ``origin/name`` bytes.  :func:`depotlens.sources.files.read_seed_files` reads
-    them back.
+    :func:`depotlens.sources.files.read_seed_files` reads them back.
     """
     named = lists.select(
         F.concat_ws("_", "origin", "list_name", "target", F.lit(channel)).alias("file"),
         F.concat_ws("/", "origin", "name").alias("value"),
     )
-    named.repartition("file").sortWithinPartitions("file", "value").write.mode(mode).partitionBy("file").text(path)
-    # Spark names the parts; the list's name has to carry its target and channel.
-    spark = lists.sparkSession
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    parts = hadoop.Path(path, "file=*/part-*")
-    files = parts.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    for part in files.globStatus(parts):
-        folder = part.getPath().getParent()
-        name = hadoop.Path(folder, folder.getName().removeprefix("file="))
-        if not files.rename(part.getPath(), name):
-            raise FileExistsError(name.toString())
+    write_named_lists(named, path, mode)

@@ -17,6 +17,7 @@ from depotlens.functions.idents import DEFAULT_SYNC_TARGETS, ident_text
 from depotlens.operators.latest import in_scope, latest_releases, pick_latest, promotable
 from depotlens.operators.reconcile import foreign_packages, mirror_pairs
 from depotlens.sources.seeds import parse_seed_lists
+from depotlens.tables import write_named_lists
 
 ACTION_COLUMNS = ["registry", "phase", "action", "ident", "target", "channel"]
 
@@ -195,18 +196,9 @@ def airgap_package_lists(
 
 
 def write_package_lists(lists: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """One newline-terminated text file per target (``target=<t>`` folder), sorted by ident bytes.
-
-    A target with no rows gets no file.
-    """
-    (
-        lists.select("target", F.col("ident").alias("value"))
-        .repartition("target")
-        .sortWithinPartitions("target", "value")
-        .write.mode(mode)
-        .partitionBy("target")
-        .text(path)
-    )
+    """One text file ``package_list_<target>.txt`` per target, with sorted idents; see :func:`write_named_lists`."""
+    file = F.concat(F.lit("package_list_"), "target", F.lit(".txt"))
+    write_named_lists(lists.select(file.alias("file"), F.col("ident").alias("value")), path, mode)
 
 
 def write_sorted_list(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:

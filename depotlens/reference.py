@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from depotlens.operators import audits_sql, bundle_sql, catalog_sql, dependencies_sql, drift_sql, latest_sql, reconcile_sql
 from depotlens.operators import promotion_sql
-from depotlens.plans import plans_sql
+from depotlens.plans import plans_sql, rollback_sql
 from depotlens.sources import keys_sql, listings_sql, recipes_sql, seeds_sql
 
 
@@ -58,6 +58,7 @@ def reference_sql() -> dict[str, str]:
         "mirror_sync_plan": plans_sql.MIRROR_SYNC_PLAN_SQL,
         "apply_actions": plans_sql.APPLY_ACTIONS_SQL,
         "incremental_sync": plans_sql.APPLY_ACTIONS_SQL,
+        "channel_rollback_plan": rollback_sql.CHANNEL_ROLLBACK_PLAN_SQL,
         "refresh_plan": plans_sql.REFRESH_PLAN_SQL,
         "catalog_summary": plans_sql.CATALOG_SUMMARY_SQL,
         "release_cadence": plans_sql.RELEASE_CADENCE_SQL,

@@ -65,3 +65,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
 def ensure_new(path: str) -> None:
     if os.path.exists(local_path(path)):
         raise FileExistsError(path)
+
+
+def write_named_lists(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Text files with names of their own, from rows of (file, value).
+
+    Each lies in a ``file=<name>`` folder, is sorted by the bytes of its lines and ends
+    with a newline.  A file without lines is not written.
+    """
+    lines.repartition("file").sortWithinPartitions("file", "value").write.mode(mode).partitionBy("file").text(path)
+    # Spark names the parts after its tasks.
+    spark = lines.sparkSession
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    parts = hadoop.Path(path, "file=*/part-*")
+    files = parts.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for part in files.globStatus(parts):
+        folder = part.getPath().getParent()
+        name = hadoop.Path(folder, folder.getName().removeprefix("file="))
+        if not files.rename(part.getPath(), name):
+            raise FileExistsError(name.toString())

@@ -79,11 +79,9 @@ def test_package_lists_one_file_per_target(spark, scratch):
     )
     out = os.path.join(scratch, "lists")
     sync.write_package_lists(lists, out)
-    folders = sorted(d for d in os.listdir(out) if d.startswith("target="))
-    assert folders == ["target=x86_64-linux", "target=x86_64-windows"]
-    parts = [f for f in os.listdir(os.path.join(out, folders[0])) if f.startswith("part-")]
-    text = "".join(open(os.path.join(out, folders[0], p)).read() for p in sorted(parts))
-    assert text == "o/B/1/1\no/b/1/1\n"
+    names = sorted(d.removeprefix("file=") for d in os.listdir(out) if d.startswith("file="))
+    assert names == ["package_list_x86_64-linux.txt", "package_list_x86_64-windows.txt"]
+    assert open(os.path.join(out, f"file={names[0]}", names[0])).read() == "o/B/1/1\no/b/1/1\n"
 
 
 def test_sorted_list_is_one_terminated_file(spark, scratch):

@@ -1,6 +1,7 @@
 """Physical plans: no Cartesian products, Python only where bytes are read, filters at the scan."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from depotlens import jobs
 
@@ -22,8 +23,11 @@ def plan_text(df) -> str:
 
 
 @pytest.mark.parametrize("name", CHECKED)
-def test_plan_shape(spark, data_dir, name):
-    text = plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+def test_plan_shape(spark, data_dir, name, monkeypatch):
+    """Covers the returned plan and those of all tables that the job writes."""
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args, **kw: (plans.append(plan_text(self._df)), write(self, *args, **kw)))
+    text = "\n".join([plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")), *plans])
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     python = any(op in text for op in ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas"))
     assert python == (name in PYTHON_ALLOWED)
