@@ -26,7 +26,7 @@ from depotlens.llm.token_counts import load_tokenizer
 from depotlens.llm.words import SPACES, cut_words
 
 #: Words whose ids a Python worker keeps; beyond that it starts afresh, which costs time only.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 2_000_000
 #: Bytes of text that are encoded at a time.
 BLOCK = 8 << 20
 _known: dict[str, dict[bytes, bytes]] = {}
@@ -44,10 +44,13 @@ def token_ids(tokenizer, texts: pa.Array, known: dict[bytes, bytes] | None) -> l
     distinct = words.dictionary.to_pylist()
     if len(known) + len(distinct) > KNOWN_WORDS:
         known.clear()
-    new = [w for w in distinct if w not in known]
+    ids = list(map(known.get, distinct))
+    new = [i for i, found in enumerate(ids) if found is None]
     for at in range(0, len(new), 10_000):
-        known.update(zip(new[at : at + 10_000], _ids_of_words(tokenizer, new[at : at + 10_000]), strict=True))
-    ids = pa.array([known[w] for w in distinct], pa.large_binary()).take(words.indices)
+        part = new[at : at + 10_000]
+        for i, found in zip(part, _ids_of_words(tokenizer, [distinct[i] for i in part]), strict=True):
+            ids[i] = known[distinct[i]] = found
+    ids = pa.array(ids, pa.large_binary()).take(words.indices)
     ends, flat = np.frombuffer(ids.buffers()[1], np.int64), ids.buffers()[2]
     bounds = ends[np.searchsorted(starts, edges)].tolist() if len(starts) else [0] * len(edges)
     return [flat[a:b].to_pybytes() if a < b else b"" for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
@@ -63,10 +66,15 @@ def _ids_of_words(tokenizer, words: list[bytes], together: int = 100) -> Iterato
 
 
 def fullest(counts: dict[int, int], first: int, size: int) -> tuple[dict[int, int], int]:
-    """How many pieces of each length fill a sequence best together with one of length ``first``; the free room left."""
+    """How many pieces of each length fill a sequence best together with one of length ``first``; the free room left.
+
+    Of equally good choices, lengths that come first in ``counts`` are preferred.
+    """
     room = size - first
     reached, mask, steps = 1, (2 << room) - 1, []
-    for length in sorted((n for n in counts if n <= room), reverse=True):
+    for length in counts:
+        if length > room:
+            continue
         left, part = min(counts[length] - (length == first), room // length), 1
         while left > 0:  # parts of 1, 2, 4, ... pieces give every number of them
             part = min(part, left)
@@ -107,15 +115,16 @@ def pack(lengths: list[int], size: int, slack: int = 0, last: bool = True) -> tu
             sequence += 1
         if length % size:
             remaining[length % size].append(item)
-    counts, loose = {n: len(items) for n, items in remaining.items()}, []
+    counts, loose = {n: len(remaining[n]) for n in sorted(remaining, reverse=True)}, []
     while counts:
-        longest = max(counts)
+        longest = next(iter(counts))
         need, free = fullest(counts, longest, size)
         if free > slack:  # shorter pieces only get fewer, so this length cannot be completed any more
             loose.extend((item, longest) for item in remaining.pop(longest))
             del counts[longest]
             continue
-        for _ in range(min(counts[n] // k for n, k in need.items())):
+        times = min(counts[n] // k for n, k in need.items())
+        for _ in range(times):
             offset = 0
             for length, number in need.items():
                 for _ in range(number):
@@ -123,7 +132,10 @@ def pack(lengths: list[int], size: int, slack: int = 0, last: bool = True) -> tu
                     pieces.append(Piece(item, lengths[item] - length, length, sequence, offset))
                     offset += length
             sequence += 1
-        counts = {n: len(items) for n, items in remaining.items() if items}
+        for length, number in need.items():
+            counts[length] -= number * times
+            if not counts[length]:
+                del counts[length]
     total = sum(length for _, length in loose)
     borders = [size] * (total // size)
     if last:
