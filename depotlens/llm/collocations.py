@@ -24,7 +24,7 @@ from depotlens.llm.words import cut_words
 
 UNKNOWN = "und"
 #: Bytes of text whose stripes a task builds at a time.
-BLOCK = 16 << 20
+BLOCK = 6 << 20
 #: Pieces that the stripe of a first word, and that of all single words, is dealt to by
 #: the hash of the next word, so that no frequent word loads one task.
 PIECES, SINGLE_PIECES = 16, 1024
