@@ -25,15 +25,23 @@ from pyspark.sql import DataFrame
 from depotlens.llm.token_counts import load_tokenizer
 from depotlens.llm.words import SPACES, cut_words
 
-#: Words whose ids a Python worker keeps; beyond that it starts afresh, which costs time only.
+#: Words whose ids a Python worker keeps for the tasks of a stage; beyond that it starts afresh, which costs time only.
 KNOWN_WORDS = 2_000_000
 #: Bytes of text that are encoded at a time.
 BLOCK = 8 << 20
-_known: dict[str, dict[bytes, bytes]] = {}
+_known: dict[tuple[str, int], dict[bytes, bytes]] = {}
 
 PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+def _known_words(tokenizer_path: str) -> dict[bytes, bytes]:
+    """What earlier tasks of the stage have encoded in this worker; words of other stages are forgotten."""
+    key = tokenizer_path, TaskContext.get().stageId()
+    if key not in _known:
+        _known.clear()
+    return _known.setdefault(key, {})
+
+
 def token_ids(tokenizer, texts: pa.Array, known: dict[bytes, bytes] | None) -> list[bytes]:
     """Ids of each text as little-endian 32-bit numbers; ``known`` keeps those of single words."""
     if known is None:
@@ -188,7 +196,7 @@ def pack_documents(
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
-        known = _known.setdefault(tokenizer_path, {}) if words_apart else None
+        known = _known_words(tokenizer_path) if words_apart else None
         end, sequence = np.array([end_token], "<u4").tobytes(), TaskContext.get().partitionId() << 36
         items: list[_Item] = []
 
