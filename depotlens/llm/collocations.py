@@ -24,7 +24,7 @@ from depotlens.llm.words import cut_words
 
 UNKNOWN = "und"
 #: Bytes of text whose stripes a task builds at a time.
-BLOCK = 6 << 20
+BLOCK = 3 << 20
 #: Pieces that the stripe of a first word, and that of all single words, is dealt to by
 #: the hash of the next word, so that no frequent word loads one task.
 PIECES, SINGLE_PIECES = 16, 1024
@@ -124,9 +124,11 @@ def phrase_counts(docs: DataFrame, settings: PhraseSettings) -> DataFrame:
     count, run = F.substring_index("line", " ", 1).cast("long"), F.expr("substr(line, instr(line, ' ') + 1)")
     runs = lines.select("lang", "first", "piece", run.alias("run"), count.alias("n"))
     # A run also counts for the shorter ones that it begins with.  All of them lie in one piece.
-    begins = F.array_distinct(F.array(*[F.substring_index("run", " ", k) for k in range(1, settings.words)]))
+    begins = [F.substring_index("run", " ", k) for k in range(1, settings.words)]
+    begins = F.array(begins[0], *[F.when(shorter != F.col("run"), begin) for shorter, begin in zip(begins, begins[1:])])
     counted = (
         runs.select("lang", "first", "piece", F.explode(begins).alias("run"), "n")
+        .where("run is not null")
         .groupBy("lang", "first", "piece", "run")
         .agg(F.sum("n").alias("n"))
         .where((F.col("n") >= settings.least) | (F.col("run") == ""))
