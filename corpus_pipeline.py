@@ -13,7 +13,7 @@ from depotlens.llm.tables import corpus_table, stored
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents without text in any language."""
+    """Drops documents whose text is null, has no letter or resembles no learned language, however long it is."""
     return in_known_language(docs)
 
 
