@@ -11,9 +11,10 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -46,62 +47,99 @@ SURROUNDINGS = {
     "newsletter", "notice", "notification", "pagination", "popup", "promo", "related", "replies", "respond", "search", "share",
     "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
-#: All names that set text apart.
-APART_NAMES = APART | {"header"} | {"." + s for s in SURROUNDINGS}
+#: Parts that may stand beside them without changing what the name says.
+FILLERS = {
+    "area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content", "form", "icons",
+    "inner", "item", "left", "links", "list", "main", "posts", "right", "section", "site", "slot", "text", "title", "top", "unit",
+    "wrap", "wrapper",
+}
+#: For start tags: elements that they end if these are still open, and elements that keep what is around them open.
+ENDED_BY = {
+    "body": (("head",), ()),
+    "li": (("li",), ("ul", "ol", "menu")),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
+    **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))),
+    **dict.fromkeys(("tr", "tbody", "thead", "tfoot"), (("td", "th", "tr"), ("table",))),
+}
 
 
 class Piece(NamedTuple):
-    """A block of text, the names it stands in, and the number of tags since the block before."""
+    """A stretch of text: its block and place, its number of words, and the tags since the stretch before."""
 
     text: str
-    names: frozenset[str]
+    block: int
+    place: int
+    words: int
     tags: int
 
 
-def _names(tag: str, more: str) -> frozenset[str]:
-    found = set() if tag in PLAIN else {tag}
-    for groups in NAMES.findall(more):
-        words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(groups)).lower())
-        found.update("." + w for w in words)
-    return frozenset(found)
-
+@dataclass(slots=True)
+class Place:
+    """An element: the number of the place around it, its names that are new there, and what it holds.
 
-@dataclass(slots=True, eq=False)
-class _Element:
-    """An open element: names that set its text apart, its other names, and what it holds so far."""
+    ``inside`` tells whether it lies in an ``article`` or ``main`` element; ``inner`` counts its words that do.
+    """
 
     tag: str
-    apart: frozenset[str]
+    parent: int
     names: frozenset[str]
+    apart: bool
+    inside: bool
+    wraps: bool = False
     words: int = 0
+    inner: int = 0
     articles: int = 0
 
 
-def pieces(page: str) -> list[Piece]:
-    """The blocks of a page in order, with decoded characters and single spaces.
+@lru_cache(4_096)
+def _names(tag: str, more: str) -> tuple[frozenset[str], bool]:
+    """The names of a start tag, and whether one of them as a whole says that its text is no part of an article."""
+    found, apart = set() if tag in PLAIN else {tag}, tag in APART
+    for groups in NAMES.findall(more):
+        for name in re.sub(r"([a-z])([A-Z])", r"\1-\2", "".join(groups)).lower().split():
+            words = set(re.findall(r"[a-z]+", name))
+            found.update("." + w for w in words)
+            apart = apart or bool(words & SURROUNDINGS) and words <= SURROUNDINGS | FILLERS
+    return frozenset(found), apart and tag not in ("html", "body")
+
+
+def read_page(page: str) -> tuple[list[Place], list[Piece]]:
+    """The places of a page, each after the one around it, and its text in order, with decoded characters.
 
     Names that set text apart do not count on wrappers of the page: ``html``, ``body``,
     and elements that hold all its ``article`` and ``main`` elements or, if it has none,
-    nine tenths of its words.
+    nine tenths of its words.  The time taken grows with the length of the page, however
+    deep its elements nest.
     """
-    stack: list[_Element] = []
+    places = [Place("", 0, frozenset(), False, False)]
+    found: list[Piece] = []
+    stack, around = [0], set()
+    depths: defaultdict[str, list[int]] = defaultdict(list)
     parts: list[str] = []
-    names: frozenset[str] = frozenset()
-    around: tuple[_Element, ...] = ()
-    found: list[tuple[Piece, tuple[_Element, ...]]] = []
-    tags = words = articles = 0
-
-    def block() -> None:
-        nonlocal tags, words
-        if text := " ".join(html.unescape("".join(parts)).split()):
-            found.append((Piece(text, names, tags), around))
-            size = text.count(" ") + 1
-            words += size
-            for element in around:
-                element.words += size
+    tags = block = 0
+
+    def end_piece() -> None:
+        nonlocal tags
+        text = html.unescape("".join(parts))
+        if words := len(text.split()):
+            found.append(Piece(text, block, stack[-1], words, tags))
+            place = places[stack[-1]]
+            place.words += words
+            place.inner += words if place.inside else 0
             tags = 0
+        elif text and found and found[-1].block == block:
+            found[-1] = found[-1]._replace(text=found[-1].text + " ")
         parts.clear()
 
+    def close(depth: int) -> None:
+        while len(stack) > depth:
+            place = places[stack.pop()]
+            depths[place.tag].pop()
+            around.difference_update(place.names)
+
+    def innermost(names: tuple[str, ...]) -> int:
+        return max((depths[n][-1] for n in names if depths[n]), default=0)
+
     for token in TOKEN.finditer(page):
         if token["text"]:
             parts.append(token["text"])
@@ -110,36 +148,40 @@ def pieces(page: str) -> list[Piece]:
         if not token["name"]:
             continue
         tag = token["name"].lower()
-        if tag in INLINE:
-            if tag == "br":
-                parts.append(" ")
-            own = _names(tag, token["more"]) if not token["end"] and tag not in VOID else frozenset()
-            if not own & {"." + s for s in SURROUNDINGS}:
-                continue
-        block()
+        if tag == "br":
+            parts.append(" ")
+        names, apart = _names(tag, token["more"]) if not token["end"] else (frozenset(), False)
+        if tag in INLINE and (tag in VOID or not (apart or depths[tag])):
+            continue
+        end_piece()
+        block += tag not in INLINE
         if token["end"]:
-            for i in range(len(stack) - 1, -1, -1):
-                if stack[i].tag == tag:
-                    del stack[i:]
-                    break
+            if depths[tag]:
+                close(depths[tag][-1])
         elif tag not in VOID:
-            if stack and stack[-1].tag == "p":  # a block ends an open paragraph
-                stack.pop()
-            if tag in ("article", "main"):
-                articles += 1
-                for element in stack:
-                    element.articles += 1
-            own = _names(tag, token["more"])
-            apart = own & APART_NAMES if tag not in ("html", "body") else frozenset()
-            stack.append(_Element(tag, apart, own - APART_NAMES))
-        names = frozenset().union(*(s.names for s in stack))
-        around = tuple(s for s in stack if s.apart)
-    block()
-
-    def wraps(element: _Element) -> bool:
-        return element.articles == articles if articles else element.words >= 0.9 * words
-
-    return [p._replace(names=p.names.union(*(e.apart for e in out if not wraps(e)))) if out else p for p, out in found]
+            if tag not in INLINE and depths["p"]:  # a block ends an open paragraph
+                close(depths["p"][-1])
+            ended, limits = ENDED_BY.get(tag, ((), ()))
+            while (depth := innermost(ended)) > innermost(limits):
+                close(depth)
+            inside, article = places[stack[-1]].inside, tag in ("article", "main")
+            place = Place(tag, stack[-1], names - around, apart or (tag == "header" and not inside), inside or article, articles=int(article))
+            around |= names
+            depths[tag].append(len(stack))
+            stack.append(len(places))
+            places.append(place)
+    end_piece()
+
+    for place in reversed(places[1:]):
+        outer = places[place.parent]
+        outer.words += place.words
+        outer.inner += place.inner
+        outer.articles += place.articles
+    whole = places[0]
+    for place in places[1:]:
+        place.wraps = place.articles == whole.articles if whole.articles else place.words >= 0.9 * whole.words
+        place.apart = places[place.parent].apart or (place.apart and not place.wraps)
+    return places, found
 
 
 @dataclass(frozen=True)
@@ -150,26 +192,49 @@ class ContentWeights:
     word: float = 0.5
     tag: float = -0.1
 
-    def of(self, names: frozenset[str]) -> float:
-        """Score of a word; zero for text that never belongs to an article."""
-        if names & APART or ("header" in names and not names & {"article", "main"}) or any(n[1:] in SURROUNDINGS for n in names if n[0] == "."):
-            return 0.0
-        return self.word + sum(self.names.get(n, 0.0) for n in names)
+    def of(self, places: list[Place]) -> list[float]:
+        """Score of a word in each place.
 
+        It is zero where text is set apart.  Names of wrappers lower no score, and in an
+        ``article`` or ``main`` element no name brings a word below an unnamed one.
+        """
+        sums = [self.word]
+        for place in places[1:]:
+            own = sum(self.names.get(n, 0.0) for n in place.names)
+            sums.append(sums[place.parent] + (max(own, 0.0) if place.wraps else own))
+        return [0.0 if p.apart else max(s, self.word) if p.inside else s for p, s in zip(places, sums, strict=True)]
 
-def main_text(page: str | None, weights: ContentWeights) -> str:
-    """Blocks of the best region, joined by an empty line."""
-    found = pieces(page or "")
+
+def best_region(gains: list[float], gaps: list[float]) -> tuple[int, int]:
+    """Start and end of the contiguous region with the highest sum, empty if none is above zero.
+
+    ``gaps`` are added between an item and the one before it.
+    """
     best, total, begin, region = 0.0, 0.0, 0, (0, 0)
-    scores = [weights.of(p.names) for p in found]
-    for i, (piece, score) in enumerate(zip(found, scores, strict=True)):
-        total += piece.tags * weights.tag if total > 0 else 0.0
+    for i, (gain, gap) in enumerate(zip(gains, gaps, strict=True)):
+        total += gap
         if total <= 0:
             total, begin = 0.0, i
-        total += score * (piece.text.count(" ") + 1)
+        total += gain
         if total > best:
             best, region = total, (begin, i + 1)
-    return "\n\n".join(found[i].text for i in range(*region) if scores[i] > 0)
+    return region
+
+
+def main_text(page: str | None, weights: ContentWeights) -> str:
+    """Blocks of the best region without what is set apart there, joined by an empty line.
+
+    Tags before text in an ``article`` or ``main`` element cost nothing, so that its short last lines stay.
+    """
+    places, found = read_page(page or "")
+    scores = weights.of(places)
+    gaps = [0.0 if places[p.place].inside else p.tags * weights.tag for p in found]
+    region = best_region([scores[p.place] * p.words for p in found], gaps)
+    blocks: defaultdict[int, list[str]] = defaultdict(list)
+    for piece in found[slice(*region)]:
+        if not places[piece.place].apart:
+            blocks[piece.block].append(piece.text)
+    return "\n\n".join(" ".join("".join(texts).split()) for texts in blocks.values())
 
 
 def _odds(row) -> float:
@@ -190,10 +255,13 @@ def learn_weights(pages: DataFrame, sample: int = 2_000, names: int = 2_000) ->
         inside, outside = Counter(), Counter()
         for batch in batches:
             for page in batch.column("html").to_pylist():
-                for piece in pieces(page):
-                    counts = inside if piece.names & {"article", "main"} else outside
-                    words = piece.text.count(" ") + 1
-                    counts.update(dict.fromkeys([*piece.names, " words"], words) | {" tags": piece.tags})
+                places, found = read_page(page)
+                for place in places:
+                    for name in place.names or ([" words"] if place is places[0] else []):
+                        inside[name] += place.inner
+                        outside[name] += place.words - place.inner
+                for piece in found:
+                    (inside if places[piece.place].inside else outside)[" tags"] += piece.tags
         keys = list(inside | outside)
         yield pa.record_batch([pa.array(keys, pa.string()), pa.array([inside[k] for k in keys], pa.int64()), pa.array([outside[k] for k in keys], pa.int64())], ["name", "inside", "outside"])
 

@@ -36,9 +36,11 @@ def matching_rules(urls: DataFrame, rules: DataFrame, buckets: int) -> DataFrame
     ``rules`` has host, path and verdict.  URLs are dealt by hash into ``buckets``,
     each of which sweeps the whole sorted rule list, so no host can overload a task;
     the rule list is repeated once per bucket.  Each URL stands in the sweep once
-    for every host its rule may name: its own and all parent domains.
+    for every host its rule may name: its own and its parent domains, of which only those
+    with no more labels than the longest rule host can fit.
     """
-    labels = F.split("host", r"\.")
+    longest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
+    labels = F.split(F.substring_index("host", ".", -longest), r"\.")
     rule_key = _key(F.split("host", r"\."), F.col("path"))
     # Of rules for the same place, a block wins over an allow.
     rules = (

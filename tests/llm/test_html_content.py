@@ -1,7 +1,9 @@
 import html
+import random
 import re
+import time
 
-from depotlens.llm.html_content import ContentWeights, extract_articles, main_text
+from depotlens.llm.html_content import ContentWeights, best_region, extract_articles, main_text
 
 #: A made-up page with all that may surround an article.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="home">
@@ -32,6 +34,42 @@ def test_names_of_wrappers_do_not_count():
     assert main_text(comments, ContentWeights()) == text
 
 
+def test_one_word_of_a_name_removes_nothing_from_an_article():
+    weights = ContentWeights({".search": -2.0, ".related": -2.0, "blockquote": -1.0})
+    page = """<nav>Menu</nav><article><p>Start.</p><section class="search-trees"><p>Trees.</p></section>
+    <div class="ad-slot">Buy</div><blockquote class="related-quote">Quote.</blockquote></article>"""
+    assert main_text(page, weights) == "Start.\n\nTrees.\n\nQuote."
+
+
+def test_elements_end_where_html_ends_them():
+    lists = '<ul><li class="share">Share<li>One<ul><li>Two</ul><li>Three</ul><dl><dt class="ad">Buy<dd>Four</dl>'
+    table = '<table><tr class="promo"><td>Now<tr><td class="ad">Buy<td>Five</table>'
+    assert main_text(f"<article>{lists}{table}</article>", ContentWeights()).split() == ["One", "Two", "Three", "Four", "Five"]
+    inline = '<article><p>Some <span class="ad">Buy <span>it</span> now</span>more<b class="ad">!</b>. <p>End</article>'
+    assert main_text(inline, ContentWeights()) == "Some more.\n\nEnd"
+
+
+def test_deep_pages_take_no_longer_than_flat_ones():
+    deep = "".join(f'<div class="{"ab"[i % 2] * (i % 97)} sidebar">word ' for i in range(50_000))
+    begin = time.process_time()
+    assert main_text(f"<article>{'<div>' * 50_000}text</article>", ContentWeights()) == "text"
+    main_text(deep, ContentWeights())
+    assert time.process_time() - begin < 10
+
+
+def test_best_region_equals_a_search_over_all_regions():
+    rng = random.Random(5)
+    for size in [*range(9)] * 60:
+        gains = [rng.randint(-6, 6) for _ in range(size)]
+        gaps = [-rng.randint(0, 4) for _ in range(size)]
+
+        def total(begin, end):
+            return sum(gains[begin:end]) + sum(gaps[begin + 1:end])
+
+        most = max((total(i, j) for i in range(size) for j in range(i + 1, size + 1)), default=0)
+        assert total(*best_region(gains, gaps)) == max(most, 0)
+
+
 def test_broken_and_empty_pages():
     assert main_text(None, ContentWeights()) == main_text("", ContentWeights()) == main_text("<p>", ContentWeights()) == ""
     assert main_text("plain text a < b", ContentWeights()) == "plain text a < b"

@@ -8,6 +8,7 @@ URLS = [
     None, "", "no scheme/en/", "http://x.net", "http://x.net/", "https://Example.NET/en/1?x=/de/", "http://a.example.net/en/x9",
     "http://badexample.net/en/", "http://example.com/de", "http://www.example.com/de/#a", "http://org/fr/", "http://é.org/fr/é",
     "ftp://m.example.com/de/://", "http://net/" + "a" * 50_000, "http://a.example.net/en/y\nz", "://", "http://.net/",
+    "http://" + "a." * 100_000 + "example.net/en/x", "http://" + "." * 1_000 + "org/fr/",
 ]
 
 
