@@ -5,17 +5,21 @@ A bundle folder ``<out>/<stamp>/`` holds ``harts/<file_name>`` artifacts,
 marker ``<out>/LATEST`` names the newest bundle and is written only after
 every file is in place.  Files are written on the executors (one task per
 batch of rows), each to a temporary name and then renamed, so a retried
-task or a rerun rewrites the same bundle.  ``out`` is a folder that every
+task or a rerun rewrites the same bundle.  Stored artifacts are copied and
+checked piece by piece, so their size does not matter.  ``out`` is a folder that every
 executor can reach, on a mount or in a store that Arrow supports.
 """
 
 from __future__ import annotations
 
+import hashlib
 import sys
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.fs as arrow_fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +27,7 @@ from pyspark.sql import functions as F
 
 from depotlens.functions.idents import release_time
 from depotlens.operators.reconcile import mirror_pairs
-from depotlens.sources.artifacts import blake2b_hex, with_checksums
+from depotlens.sources.artifacts import blake2b_hex
 from depotlens.tables import broadcast_if_small
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,6 +35,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LATEST_MARKER = "LATEST"
 MANIFEST_DIR = "manifest.parquet"
 KEY_FILE_HEADER = "SIG-PUB-1"
+CHUNK_BYTES = 8 << 20
 BUNDLE_COLUMNS = ["kind", "bundle_path", "source_path", "status", "checksum"]
 
 
@@ -79,6 +84,65 @@ def write_files(rows: DataFrame, folder: str) -> DataFrame:
     return rows.select("bundle_path", "content").mapInPandas(_writer(folder), "bundle_path string, checksum string")
 
 
+def _stream_file(source: tuple[arrow_fs.FileSystem, str], out: pa.NativeFile | None, chunk: int) -> str:
+    """BLAKE2b-256 of a stored file, which is also written to ``out`` if given."""
+    digest = hashlib.blake2b(digest_size=32)
+    with source[0].open_input_stream(source[1]) as stream:
+        while data := stream.read(chunk):
+            digest.update(data)
+            if out is not None:
+                out.write(data)
+    return digest.hexdigest()
+
+
+def _opener():
+    """Opens stored files; files of one folder share their connection."""
+    open_once = lru_cache(64)(open_folder)
+
+    def find(path: str) -> tuple[arrow_fs.FileSystem, str]:
+        folder, _, name = path.rpartition("/")
+        files, base = open_once(folder)
+        return files, f"{base}/{name}"
+
+    return find
+
+
+def copy_files(rows: DataFrame, folder: str, chunk: int = CHUNK_BYTES) -> DataFrame:
+    """Copy each ``source_path`` to ``bundle_path`` below ``folder``; lazily gives each file's checksum.
+
+    Executors hold ``chunk`` bytes of a file at a time.
+    """
+    open_folder(folder)
+
+    def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        (files, base), find = open_folder(folder), _opener()
+        for pdf in batches:
+            sums = []
+            for source, rel in zip(pdf["source_path"], pdf["bundle_path"]):
+                path = f"{base}/{rel}"
+                files.create_dir(path.rpartition("/")[0], recursive=True)
+                part = f"{path}.part-{uuid.uuid4().hex}"
+                with files.open_output_stream(part) as out:
+                    sums.append(_stream_file(find(source), out, chunk))
+                files.move(part, path)
+            yield pd.DataFrame({"bundle_path": pdf["bundle_path"], "checksum": sums})
+
+    # Rows are tiny, whatever their files weigh: a set number of parts keeps them spread.
+    parts = 4 * rows.sparkSession.sparkContext.defaultParallelism
+    return rows.select("source_path", "bundle_path").repartition(parts, "bundle_path").mapInPandas(copy, "bundle_path string, checksum string")
+
+
+def stored_checksums(files: DataFrame, chunk: int = CHUNK_BYTES) -> DataFrame:
+    """``path`` and BLAKE2b-256 ``checksum`` of stored files, read in pieces of ``chunk`` bytes."""
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        find = _opener()
+        for pdf in batches:
+            yield pdf.assign(checksum=[_stream_file(find(path), None, chunk) for path in pdf["path"]])
+
+    return files.select("path").mapInPandas(check, "path string, checksum string")
+
+
 def write_key_files(keys: DataFrame, folder: str) -> int:
     """Write each intact key (``key_text`` set) as ``<registry>/<origin>-<revision>.pub``; returns how many there are."""
     name = F.concat("registry", F.lit("/"), "origin", F.lit("-"), "revision", F.lit(".pub"))
@@ -104,9 +168,10 @@ def export_bundle(
 
     One row per manifest entry (``artifact``: copied from the smallest path
     holding its file name, or ``missing``) and per public key revision of the
-    manifest's origins (``key``).  Artifact bytes are read only for chosen
-    paths: the path list is broadcast when proven small, so ``content`` is
-    never shuffled in the common case.
+    manifest's origins (``key``).  ``artifacts`` without a column ``content`` are
+    files, which executors copy from their ``path``.  Otherwise bytes are read only
+    for chosen paths: the path list is broadcast when proven small, so ``content``
+    is never shuffled in the common case.
     """
     spark = manifest.sparkSession
     folder = f"{out.rstrip('/')}/{stamp}"
@@ -117,10 +182,13 @@ def export_bundle(
         manifest.select("ident", "target", "file_name")
         .join(artifacts.groupBy("file_name").agg(F.min("path").alias("source_path")), "file_name", "left")
     )
-    picked_paths = broadcast_if_small(chosen.where(F.col("source_path").isNotNull()).select(F.col("source_path").alias("path")).distinct())
-    art_rows = artifacts.join(picked_paths, "path", "left_semi").select(
-        F.concat(F.lit("harts/"), F.col("file_name")).alias("bundle_path"), "content"
-    )
+    name = F.concat(F.lit("harts/"), F.col("file_name")).alias("bundle_path")
+    found = chosen.where(F.col("source_path").isNotNull())
+    if "content" in artifacts.columns:
+        picked_paths = broadcast_if_small(found.select(F.col("source_path").alias("path")).distinct())
+        copied = write_files(artifacts.join(picked_paths, "path", "left_semi").select(name, "content"), folder)
+    else:
+        copied = copy_files(found.select("source_path", name).distinct(), folder)
     origins = manifest.select("origin").distinct()
     pub = (
         key_revisions.where((F.col("registry") == registry) & (F.col("kind") == "public"))
@@ -131,7 +199,7 @@ def export_bundle(
         F.concat(F.lit("keys/"), F.col("origin"), F.lit("-"), F.col("revision"), F.lit(".pub")).alias("bundle_path"),
         key_file_bytes().alias("content"),
     )
-    written = write_files(art_rows.unionByName(key_rows), folder).cache()
+    written = copied.unionByName(write_files(key_rows, folder)).cache()
     written.count()
     artifact_rows = chosen.select(
         F.lit("artifact").alias("kind"),
@@ -186,10 +254,9 @@ def import_bundle(
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.hart")
         .load(f"{folder}/harts")
-        .select(F.regexp_extract("path", r"([^/]+)$", 1).alias("name"), "content")
     )
-    sums = with_checksums(files, ["name"]).select(
-        F.concat(F.lit("harts/"), F.col("name")).alias("bundle_path"), F.col("checksum").alias("actual")
+    sums = stored_checksums(files).select(
+        F.concat(F.lit("harts/"), F.regexp_extract("path", r"([^/]+)$", 1)).alias("bundle_path"), F.col("checksum").alias("actual")
     )
     arts = manifest.where((F.col("kind") == "artifact") & (F.col("status") == "copied")).join(sums, "bundle_path")
     status = F.when(F.col("actual") == F.col("checksum"), F.lit("ok")).otherwise(F.lit("failed"))

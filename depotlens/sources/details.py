@@ -82,16 +82,17 @@ RESPONSE_SCHEMA = T.StructType([
 ])
 
 
-def read_detail_json(spark: SparkSession, path: str) -> DataFrame:
+def read_detail_json(spark: SparkSession, path: str, registry: str | None = None) -> DataFrame:
     """Saved detail responses, one JSON body per file, as ``pkg_details`` rows.
 
     Files live in ``registry=<r>/fetched_at=<epoch seconds>/`` folders; without
     the second, the file's own time counts.  Bodies that do not parse keep their
     text in ``corrupt_record`` and null fields, so they flow into
-    :func:`detail_rejects` like any other reject.
+    :func:`detail_rejects` like any other reject.  With ``registry`` only its folder
+    is listed.
     """
     fetched = F.timestamp_seconds(path_part("fetched_at").try_cast("long"))
-    return read_responses(spark, path, RESPONSE_SCHEMA).select(
+    return read_responses(spark, path, RESPONSE_SCHEMA, registry=registry).select(
         F.xxhash64("full").alias("detail_id"), path_part("registry").alias("registry"),
         F.coalesce(fetched, "saved_at").alias("fetched_at"),
         *[F.col(f"body.ident.{part}").alias(part) for part in IDENT_PARTS],

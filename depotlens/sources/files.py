@@ -9,7 +9,8 @@ job runs unchanged on data saved as files:
 - origin key files (``<origin>-<revision>.pub`` / ``.sig.key``), listed
   without reading private key contents;
 - saved responses, one JSON body per file, with what the bodies lack (registry,
-  origin, channel, time) taken from ``key=value`` folders.
+  origin, channel, time) taken from ``key=value`` folders.  A filter on these columns
+  skips files unread, and naming the folders saves listing the others.
 """
 
 from __future__ import annotations
@@ -102,15 +103,25 @@ def path_part(key: str) -> F.Column:
     return F.when(value != "", value)
 
 
-def read_responses(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _narrowed(path: str, folders: dict[str, str | None]) -> str:
+    """A pattern for the nested ``key=value`` folders, down to the last one whose value is given."""
+    levels = [f"{key}={'*' if value is None else value}" for key, value in folders.items()]
+    while levels and levels[-1].endswith("=*"):
+        levels.pop()
+    return "/".join([path.rstrip("/"), *levels])
+
+
+def read_responses(spark: SparkSession, path: str, schema: T.StructType, **folders: str | None) -> DataFrame:
     """Saved responses under ``path``: the file's ``full`` path, its ``saved_at`` time and the parsed ``body``.
 
     A file holds one body, which may span lines.  A body that is not JSON has
-    null fields and keeps its text in ``corrupt_record``.
+    null fields and keeps its text in ``corrupt_record``.  ``folders`` are the folder
+    levels below ``path`` in order; only folders with the given values are listed.  If
+    there are none, Spark reports a missing path.
     """
     files = (
         spark.read.option("recursiveFileLookup", True)
-        .text(path, wholetext=True)
+        .text(_narrowed(path, folders), wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("full"),
             F.col("_metadata.file_modification_time").alias("saved_at"),
@@ -129,16 +140,19 @@ PAGE_SCHEMA = T.StructType([
 ])
 
 
-def read_listing_json(spark: SparkSession, path: str) -> DataFrame:
+def read_listing_json(
+    spark: SparkSession, path: str, registry: str | None = None, origin: str | None = None, channel: str | None = None
+) -> DataFrame:
     """Saved listing pages as ``listing_pages`` rows.
 
     Files are named ``page-<offset>.json`` and live in
     ``registry=<r>/origin=<o>/channel=<c>/`` folders (no ``channel`` folder for
     an origin listing).  Pages of one folder are one listing; repeated listings
     of a channel go to ``fetch=<id>`` folders below it.  A page starts at its
-    ``range_start`` if the body has one, else at the offset in its name.
+    ``range_start`` if the body has one, else at the offset in its name.  With
+    ``registry``, ``origin`` or ``channel`` only their folders are listed.
     """
-    pages = read_responses(spark, path, PAGE_SCHEMA)
+    pages = read_responses(spark, path, PAGE_SCHEMA, registry=registry, origin=origin, channel=channel)
     folder = F.regexp_extract("full", r"^(.*)/[^/]*$", 1)
     offset = F.regexp_extract("full", r"/page-([0-9]+)[^/]*$", 1)
     return pages.select(

@@ -21,10 +21,8 @@ KEY_LOCATION = r"^/origins/([^/]+)/keys/([^/]+)$"
 
 IDENT = "struct<origin:string,name:string,version:string,release:string>"
 PAGE = f"struct<total_count:long,data:array<{IDENT}>,_broken:string>"
-DETAIL = (
-    f"struct<ident:{IDENT},target:string,package_type:string,channels:array<string>,"
-    f"tdeps:array<{IDENT}>,build_tdeps:array<{IDENT}>,_broken:string>"
-)
+#: Nested parts are read as JSON texts first, so that an odd one does not spoil the others.
+DETAIL = "struct<ident:string,target:string,package_type:string,channels:string,tdeps:string,build_tdeps:string,_broken:string>"
 STRICT = {"columnNameOfCorruptRecord": "_broken", "allowSingleQuotes": "false"}
 PARTS = ["origin", "name", "version", "release"]
 
@@ -35,6 +33,24 @@ def _json_object(schema: str) -> Column:
     return F.when(F.ltrim("body").startswith("{") & parsed["_broken"].isNull(), parsed)
 
 
+def _detail() -> Column:
+    """The body as a release detail; null unless it is a JSON object.
+
+    ``channels`` and dependency lists that are no arrays are null; an entry that names no
+    release has null parts, and still counts.
+    """
+    raw = _json_object(DETAIL)
+
+    def entries(name: str) -> Column:
+        return F.from_json(raw[name], "array<string>")
+
+    return F.when(raw.isNotNull(), F.struct(
+        F.from_json(raw["ident"], IDENT).alias("ident"), raw["target"].alias("target"), raw["package_type"].alias("package_type"),
+        entries("channels").alias("channels"),
+        *[F.transform(entries(n), lambda entry: F.from_json(entry, IDENT)).alias(n) for n in ("tdeps", "build_tdeps")],
+    ))
+
+
 def _key_list() -> Column:
     """The body's array elements as JSON texts; null unless it is one whole JSON array."""
     return F.when(F.ltrim("body").startswith("["), F.from_json("body", "array<string>", STRICT))
@@ -55,7 +71,7 @@ def _detail_usable(detail: Column) -> Column:
 def unusable_responses(responses: DataFrame) -> DataFrame:
     """Listing, detail and key-listing answers that cannot be loaded, with the first reason that applies."""
     path = F.col("path")
-    page, detail = _json_object(PAGE), _json_object(DETAIL)
+    page, detail = _json_object(PAGE), _detail()
     unread = (
         F.when(path.rlike(PAGE_PATH), F.when(page.isNull(), "not_json").when(~_page_usable(page), "no_listing"))
         .when(path.rlike(DETAIL_PATH), F.when(detail.isNull(), "not_json").when(~_detail_usable(detail), "no_ident_or_target"))
@@ -74,7 +90,7 @@ def crawled_releases(responses: DataFrame) -> DataFrame:
     """The latest usable detail of every (registry, ident): target, type, channels and dependency lists."""
     details = (
         responses.where(F.col("path").startswith(f"{API}/pkgs/") & _good())
-        .select("registry", "fetched_at", "response_id", _json_object(DETAIL).alias("detail"))
+        .select("registry", "fetched_at", "response_id", _detail().alias("detail"))
         .where(_detail_usable(F.col("detail")))
     )
     fields = ["target", "package_type", "channels", "tdeps", "build_tdeps"]

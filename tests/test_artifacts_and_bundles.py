@@ -5,12 +5,12 @@ import io
 import os
 import tarfile
 
-
 from depotlens import jobs
 from depotlens.operators.bundle import artifact_catalog_verification
 from depotlens.operators.catalog import current_package_catalog
 from depotlens.plans import bundles, sync
 from depotlens.sources import artifacts as art
+from depotlens.sources.files import read_artifact_folder
 from depotlens.tables import read_table
 from tests.rows import collect, detail, frame
 
@@ -94,6 +94,32 @@ def test_sorted_list_is_one_terminated_file(spark, scratch):
     assert text == "".join(f"{v}\n" for v in sorted(f"o/p{i}/1/1" for i in range(50)))
 
 
+def test_stored_files_are_copied_in_pieces(spark, scratch):
+    """Files are copied from their paths, whatever their size, and checked again on import."""
+    store, bodies = f"{scratch}/store/a folder", {"a.hart": os.urandom(100_001), "b.hart": b"y", "c.hart": b"x" * 4096}
+    os.makedirs(store)
+    for name, body in bodies.items():
+        with open(f"{store}/{name}", "wb") as file:
+            file.write(body)
+    files = read_artifact_folder(spark, f"{scratch}/store").drop("content")
+    wanted = [("core", f"core/{n}/1/1", "x86_64-linux", f"{n}.hart") for n in "abcd"]
+    manifest = spark.createDataFrame(wanted, "origin string, ident string, target string, file_name string")
+    no_keys = spark.createDataFrame([], "registry string, origin string, kind string, revision string, file_name string")
+    found = {r.bundle_path: (r.status, r.checksum) for r in bundles.export_bundle(manifest, files, no_keys, f"{scratch}/out", "1").collect()}
+    sums = {f"harts/{n}": ("copied", hashlib.blake2b(body, digest_size=32).hexdigest()) for n, body in bodies.items()}
+    assert found == sums | {"harts/d.hart": ("missing", None)}
+    pieces = bundles.copy_files(files.selectExpr("path as source_path", "file_name as bundle_path"), f"{scratch}/copy", chunk=4096)
+    assert {(f"harts/{r.bundle_path}", ("copied", r.checksum)) for r in pieces.collect()} == set(sums.items())
+    for name, body in bodies.items():
+        assert open(f"{scratch}/out/1/harts/{name}", "rb").read() == open(f"{scratch}/copy/{name}", "rb").read() == body
+
+    with open(f"{scratch}/out/1/harts/c.hart", "ab") as file:
+        file.write(b"damage made for this test")
+    _, actions = bundles.import_bundle(spark, f"{scratch}/out", "m1", no_keys)
+    status = {r.ident: r.status for r in actions.where("action = 'upload'").collect()}
+    assert status == {"core/a/1/1": "ok", "core/b/1/1": "ok", "core/c/1/1": "failed"}
+
+
 def test_export_then_import_keeps_checksums(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.01"
     out = os.path.join(scratch, "bundles")

@@ -6,6 +6,8 @@ import os
 import tarfile
 from datetime import UTC, datetime
 
+import pytest
+
 from depotlens.schema import TABLES
 from depotlens.sources import details, files, listings, recipes, seeds
 
@@ -90,6 +92,26 @@ def test_listing_pages_as_the_server_sends_them(spark, scratch):
     assert [tuple(r) for r in names] == [("public", "o", "a")]
 
 
+def test_folders_of_other_registries_are_not_read(spark, scratch):
+    # Made-up answers; the second registry's files are damaged, so that reading one fails.
+    page = json.dumps({"range_end": 0, "total_count": 1, "data": [{"origin": "o", "name": "a"}]})
+    for origin, body in (("o", page), ("other", page)):
+        write(f"{scratch}/pages/registry=public/origin={origin}/channel=stable/page-0.json", body)
+    write(f"{scratch}/pages/registry=broken/origin=o/channel=stable/page-0.json.gz", "not compressed")
+    write(f"{scratch}/details/registry=public/fetched_at=1/a.json", "{}")
+    write(f"{scratch}/details/registry=broken/fetched_at=1/a.json.gz", "not compressed")
+    whole = files.read_listing_json(spark, f"{scratch}/pages")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        whole.collect()
+    assert {r.origin for r in whole.where("registry = 'public'").collect()} == {"o", "other"}
+    assert len(details.read_detail_json(spark, f"{scratch}/details").where("registry = 'public'").collect()) == 1
+
+    named = files.read_listing_json(spark, f"{scratch}/pages", registry="public")
+    assert len(named.inputFiles()) == 2 and {r.registry for r in named.collect()} == {"public"}
+    assert len(files.read_listing_json(spark, f"{scratch}/pages", origin="other").inputFiles()) == 1
+    assert len(details.read_detail_json(spark, f"{scratch}/details", registry="public").inputFiles()) == 1
+
+
 def test_detail_responses(spark, scratch):
     # Made-up responses: two good ones, one without a release and an error page.
     def body(name, **more):

@@ -52,6 +52,19 @@ def test_complete_listings_meet_the_latest_details(spark):
     ]
 
 
+def test_odd_parts_do_not_spoil_a_detail(spark):
+    odd = {"ident": ident(A), "target": "x86_64-linux", "channels": "stable", "tdeps": ["core/b", ident(B), None, 5], "build_tdeps": {"a": 1}}
+    saved = answers(
+        spark, (f"/v1/depot/pkgs/{A}", odd, 200, 1), (f"/v1/depot/pkgs/{B}", odd | {"ident": B}, 200, 1),
+        (f"/v1/depot/pkgs/{C}", odd | {"ident": ident(C), "channels": ["dev", 1], "package_type": 7}, 200, 1),
+    )
+    rows = {r.ident: r for r in responses.crawled_releases(saved).collect()}
+    assert sorted(rows) == [A, C]
+    assert rows[A].channels is None and rows[A].build_tdeps is None and len(rows[A].tdeps) == 4 and rows[A].tdeps[1].name == "b"
+    assert rows[C].channels == ["dev", "1"] and rows[C].package_type == "7"
+    assert collect(responses.unusable_responses(saved), "response_id", "reason") == [(1, "no_ident_or_target")]
+
+
 def test_keys_are_intact_damaged_or_missing(spark, scratch):
     revisions = ["20240101000000", "20240102000000", "20249999999999"]
     locations = [f"/origins/core/keys/{r}" for r in revisions]

@@ -1,6 +1,7 @@
 """Streaming jobs end where the batch jobs end, across out-of-order files and restarts."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from depotlens.streaming import sync as stream_sync
 from depotlens.streaming import uploads as stream_uploads
 from depotlens.tables import read_table
 from depotlens.testing import spark_rows
-from tests.rows import detail, frame, registries
+from tests.rows import BASE_TIME, detail, frame, registries
 
 
 def split_table(spark, root, table, key, folder, parts=3):
@@ -95,6 +96,30 @@ def test_streaming_upload_audit_matches_batch(spark, data_dir, scratch):
     assert spark_rows(spark.read.parquet(out)) == spark_rows(jobs.upload_audit(spark, root))
 
 
+def test_upload_ids_are_forgotten_after_the_repeat_window(spark, scratch):
+    """Repeats within the window add nothing; state does not grow with all ids ever seen."""
+    incoming, out, ckpt = (os.path.join(scratch, n) for n in ("in", "out", "ckpt"))
+    static = (registries(spark, ["m1"]), frame(spark, "origins", []), frame(spark, "origin_keys", []))
+
+    def run(ids, window):
+        rows = [{"upload_id": i, "registry": "m1", "origin": "o", "target": "x86_64-linux", "requested_at": BASE_TIME} for i in ids]
+        frame(spark, "upload_requests", rows).coalesce(1).write.mode("append").parquet(incoming)
+        query = stream_uploads.streaming_upload_audit(spark, incoming, *static, out, ckpt, repeat_window=window)
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+    def unknown():
+        return sorted(r.upload_id for r in spark.read.parquet(out).where("violation = 'unknown_origin'").collect())
+
+    assert run([*range(50), 7], "5 seconds") == 50
+    run([3, 4, 50], "5 seconds")
+    assert unknown() == [*range(51)]
+    time.sleep(11)
+    assert run([51], "5 seconds") <= 2
+    run([3], "5 seconds")
+    assert unknown() == sorted([*range(52), 3])
+
+
 @pytest.mark.parametrize("parts", [1, 3])
 def test_registered_streams_read_tables_of_any_number_of_files(spark, data_dir, scratch, parts):
     source, root = f"{data_dir}/sf0.001", os.path.join(scratch, "tables")
