@@ -56,8 +56,8 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document a mix with fixed source weights takes."""
-    return mix_sources(corpus_table(spark, root, "documents")).drop("source", "shards")
+    """How many words of each document a mix with fixed source weights takes, and the shards that get its copies."""
+    return mix_sources(corpus_table(spark, root, "documents")).drop("source")
 
 
 def document_tokens(spark: SparkSession, root: str, vocabulary: str = "word_bpe_49k.json", limit: int = 2048) -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from depotlens.llm.tables import free_name, stored
 
+#: Random parts of a shard that stay together; Spark deals them to its partitions.
+PARTS = 4096
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -220,15 +222,17 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataF
 def mixed_documents(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """The documents that the mix takes, once per copy, with the output shard of each copy.
 
-    Adds ``mix_shard`` and ``mix_order``, by which :func:`write_shards` shuffles each shard.
+    Adds ``mix_shard`` and ``mix_order``, a random number.  Every partition holds random parts
+    of shards, each in the order of these numbers, so that a written table is shuffled.
     Documents without words are in no mix; rows that share an id are taken alike.
     """
     key, shard, order, found = (free_name(docs, c) for c in ("mixed_id", "mix_shard", "mix_order", "mix_shards"))
     dealt = mix_sources(docs, settings).where("taken > 0").dropDuplicates(["doc_id"])
     copies = docs.join(dealt.select(F.col("doc_id").alias(key), F.col("shards").alias(found)), F.col("doc_id") == F.col(key))
-    return copies.select(*docs.columns, F.posexplode(found).alias(order, shard)).withColumn(
+    dealt = copies.select(*docs.columns, F.posexplode(found).alias(order, shard)).withColumn(
         order, F.xxhash64(F.lit(settings.seed), shard, order, "doc_id")
     )
+    return dealt.repartition(shard, F.pmod(order, F.lit(PARTS))).sortWithinPartitions(shard, order)
 
 
 def write_shards(mixed: DataFrame, path: str, files: int = 8) -> None:

@@ -54,6 +54,11 @@ def test_reruns_agree_and_shards_are_even(spark):
     assert mixed.columns[:4] == ["doc_id", "source", "text", "mix_shard"]
     counts = [r["count"] for r in mixed.groupBy("mix_shard_").count().collect()]
     assert len(counts) == 4 and max(counts) < 1.5 * min(counts)
+    parts = mixed.select(F.spark_partition_id().alias("p"), "mix_shard_", "mix_order", "doc_id").collect()
+    for p in {r.p for r in parts}:
+        rows = [r for r in parts if r.p == p]
+        assert rows == sorted(rows, key=lambda r: (r.mix_shard_, r.mix_order))
+    assert [r.doc_id for r in parts if r.p == parts[0].p] != sorted(r.doc_id for r in parts if r.p == parts[0].p)
 
 
 def test_hypergeometric_draws_follow_the_distribution(spark):
