@@ -30,6 +30,8 @@ from depotlens.llm.words import BASE, Block, blocks, mixed, sequences
 
 #: Nodes of a bucket that a task compares with as many others at a time.
 PIECE = 1000
+#: A text is frequent if it makes up more than one in so many rows; there are fewer such texts than this.
+FREQUENT = 1_000
 
 
 @dataclass(frozen=True)
@@ -189,7 +191,7 @@ def near_duplicate_groups(docs: DataFrame, settings: NearSettings = NearSettings
     """
     sketches = stored(_sketches(docs, settings), "sketches")
     nodes = sketches.where("same is not null").groupBy("same").agg(
-        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys")
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys"), F.count("*").alias("copies")
     )
     members = nodes.select("node", "n", F.explode("keys").alias("key"))
     leaders = members.groupBy("key").agg(F.min(F.struct("node", "n")).alias("lead"), F.count("*").alias("size")).where("size > 1")
@@ -210,10 +212,14 @@ def near_duplicate_groups(docs: DataFrame, settings: NearSettings = NearSettings
 
     groups = connected_components(links.union(_links_between_groups(buckets, groups, sets, settings)))
 
-    same = nodes.select("same", "node").join(groups, "node", "left").select("same", F.coalesce("component", "node").alias("component"))
-    return sketches.select("doc_id", "n_shingles", "same").join(same, "same", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
-    )
+    # Frequent texts are few and joined by broadcast, so that their copies don't meet in one task.
+    often = F.col("copies") * FREQUENT > sketches.count()
+    same = nodes.select("same", "node", often.alias("often")).join(groups, "node", "left").select("same", "often", F.coalesce("component", "node").alias("component_id"))
+    frequent = stored(same.where("often").drop("often"), "frequent-texts")
+    rows = sketches.select("doc_id", "n_shingles", "same")
+    rare = rows.where("same is not null").join(F.broadcast(frequent), "same", "left_anti").join(same.where("not often").drop("often"), "same")
+    placed = rows.join(F.broadcast(frequent), "same").unionByName(rare).select("doc_id", "n_shingles", "component_id")
+    return placed.unionByName(rows.where("same is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def without_near_duplicates(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:

@@ -73,6 +73,7 @@ def test_word_hashes_follow_word_borders():
 @pytest.mark.parametrize("width, piece", [(2, 1000), (5, 2)])
 def test_groups_match_all_pairs(spark, monkeypatch, width, piece):
     monkeypatch.setattr(near_duplicates, "PIECE", piece)
+    monkeypatch.setattr(near_duplicates, "FREQUENT", 20)  # most texts are rare
     texts = corpus()
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, node string")
     found = near_duplicate_groups(docs, NearSettings(words=width)).collect()
