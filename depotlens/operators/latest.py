@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.functions.idents import exclusion_reason, version_key
+from depotlens.functions.idents import exclusion_reason, packed_idents, unpacked_idents, version_key
 
 PACKAGE_KEY = ["registry", "origin", "name", "target"]
 LATEST_COLUMNS = ["registry", "origin", "name", "target", "ident", "version", "release", "release_num", "package_type"]
@@ -56,8 +56,11 @@ def pick_latest(
     fields = [o.alias(n) for o, n in zip(order, names)]
     payload = [c for c in ["ident", "version", "release_num", *carry] if c not in keys]
     payload = list(dict.fromkeys(payload))
-    best = F.max(F.struct(*fields, *[F.col(c) for c in payload])).alias("best")
-    return catalog.groupBy(*keys).agg(best).select(*keys, *[F.col(f"best.{c}").alias(c) for c in payload])
+    lists = {"tdeps", "build_tdeps"}
+    best = F.max(F.struct(*fields, *[packed_idents(c).alias(c) if c in lists else F.col(c) for c in payload])).alias("best")
+    return catalog.groupBy(*keys).agg(best).select(
+        *keys, *[(unpacked_idents(f"best.{c}") if c in lists else F.col(f"best.{c}")).alias(c) for c in payload]
+    )
 
 
 def latest_releases(catalog: DataFrame, channel: str | None = "stable", **scope) -> DataFrame:
