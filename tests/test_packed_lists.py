@@ -34,3 +34,13 @@ def test_catalog_shuffles_lists_as_text(spark):
     plan = cat.current_package_catalog(frame(spark, "pkg_details", [detail(1, "o/a/1/20240101000000", tdeps=DEPS)]), ["tdeps"])
     assert "json" in plan._jdf.queryExecution().optimizedPlan().toString().lower()
     assert [d["name"] for d in plan.first()["tdeps"]] == ["b", "b", "c"]
+
+
+def test_build_levels_store_numbers_only(spark):
+    catalog = small_catalog(spark)
+    folder = local_path(work_dir(spark))
+    before = set(os.listdir(folder))
+    got = dep.build_order_levels(catalog, dep.dependency_edges(catalog))
+    assert collect(got, "ident", "level", "unknown_deps") == [("o/a/1/20240101000000", 1, 1), ("o/b/1/20240101000000", 0, 0)]
+    rounds = [name for name in set(os.listdir(folder)) - before if name.startswith("build-levels")]
+    assert [spark.read.parquet(f"{folder}/{name}").columns for name in rounds] == [["id", "remaining", "level"]]
