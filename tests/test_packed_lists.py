@@ -36,6 +36,12 @@ def test_catalog_shuffles_lists_as_text(spark):
     assert [d["name"] for d in plan.first()["tdeps"]] == ["b", "b", "c"]
 
 
+def test_dependents_drop_repeated_entries_without_a_shuffle(spark):
+    got = dep.dependents_per_release(small_catalog(spark))
+    assert shuffles(got) == 2
+    assert collect(got, "dep_ident", "runtime_dependents", "build_dependents", "dependent_packages") == [(DEPS[0], 1, 1, 1), (DEPS[2], 1, 0, 1)]
+
+
 def test_build_levels_store_numbers_only(spark):
     catalog = small_catalog(spark)
     folder = local_path(work_dir(spark))
