@@ -42,6 +42,12 @@ def test_dependents_drop_repeated_entries_without_a_shuffle(spark):
     assert collect(got, "dep_ident", "runtime_dependents", "build_dependents", "dependent_packages") == [(DEPS[0], 1, 1, 1), (DEPS[2], 1, 0, 1)]
 
 
+def test_missing_report_drops_repeated_entries_without_a_shuffle(spark):
+    got = dep.missing_dependency_report(small_catalog(spark))
+    assert "count(distinct" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert collect(got, "dep_ident", "kind", "needed_by") == [(DEPS[2], "runtime", 1)]
+
+
 def test_build_levels_store_numbers_only(spark):
     catalog = small_catalog(spark)
     folder = local_path(work_dir(spark))
