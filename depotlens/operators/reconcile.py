@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.functions.idents import DEFAULT_SYNC_TARGETS, release_time
+from depotlens.functions.idents import DEFAULT_SYNC_TARGETS, packed_idents, release_time
 from depotlens.operators.latest import in_scope, latest_releases, promotable
 from depotlens.tables import broadcast_if_small
 
@@ -107,12 +107,15 @@ def cross_registry_conflicts(catalog: DataFrame, registries: DataFrame) -> DataF
     """Releases a mirror and its upstream both hold but describe differently.
 
     Lists compare as ordered lists; null equals only null.  Channels are not
-    compared.  The join key is a single release, so it is not skewed.
+    compared.  The join key is a single release, so it is not skewed.  Lists
+    are compared as packed text, and only upstreams' rows meet the mirrors'.
     """
     fields = ["package_type", "tdeps", "build_tdeps"]
-    mine = catalog.select("registry", "ident", "target", *fields).join(mirror_pairs(registries), "registry")
-    theirs = catalog.select(
-        F.col("registry").alias("upstream"), "ident", "target", *[F.col(f).alias(f"u_{f}") for f in fields]
+    pairs = mirror_pairs(registries)
+    rows = catalog.select("registry", "ident", "target", "package_type", *[packed_idents(f).alias(f) for f in fields[1:]])
+    mine = rows.join(pairs, "registry")
+    theirs = rows.withColumnsRenamed({"registry": "upstream"} | {f: f"u_{f}" for f in fields}).join(
+        F.broadcast(pairs.select("upstream").distinct()), "upstream", "left_semi"
     )
     both = mine.join(theirs, ["upstream", "ident", "target"])
     differing = F.array_compact(
