@@ -56,9 +56,15 @@ def open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
+def _part_of(files: arrow_fs.FileSystem, path: str) -> str:
+    """A new name beside ``path`` for a file while it is written; file names may be as long as stores allow."""
+    folder = path.rpartition("/")[0]
+    files.create_dir(folder, recursive=True)
+    return f"{folder}/.part-{uuid.uuid4().hex}"
+
+
 def _write_atomic(files: arrow_fs.FileSystem, path: str, data: bytes) -> None:
-    files.create_dir(path.rpartition("/")[0], recursive=True)
-    part = f"{path}.part-{uuid.uuid4().hex}"
+    part = _part_of(files, path)
     with files.open_output_stream(part) as out:
         out.write(data)
     files.move(part, path)
@@ -120,8 +126,7 @@ def copy_files(rows: DataFrame, folder: str, chunk: int = CHUNK_BYTES) -> DataFr
             sums = []
             for source, rel in zip(pdf["source_path"], pdf["bundle_path"]):
                 path = f"{base}/{rel}"
-                files.create_dir(path.rpartition("/")[0], recursive=True)
-                part = f"{path}.part-{uuid.uuid4().hex}"
+                part = _part_of(files, path)
                 with files.open_output_stream(part) as out:
                     sums.append(_stream_file(find(source), out, chunk))
                 files.move(part, path)

@@ -120,6 +120,21 @@ def test_stored_files_are_copied_in_pieces(spark, scratch):
     assert status == {"core/a/1/1": "ok", "core/b/1/1": "ok", "core/c/1/1": "failed"}
 
 
+def test_files_with_very_long_names_are_bundled(spark, scratch):
+    """File systems take names of up to 255 bytes; versions with build details can fill them."""
+    name = f"core-a-1.0.0+build.{'c' * 198}-20240101000000-x86_64-linux.hart"
+    assert len(name) == 250
+    manifest = spark.createDataFrame([("core", "core/a/1/1", "x86_64-linux", name)], "origin string, ident string, target string, file_name string")
+    no_keys = spark.createDataFrame([], "registry string, origin string, kind string, revision string, file_name string")
+    held = artifact_rows(spark, [(name, b"body made up for this test")])
+    assert collect(bundles.export_bundle(manifest, held, no_keys, f"{scratch}/out", "1"), "status") == [("copied",)]
+    assert os.listdir(f"{scratch}/out/1/harts") == [name]
+
+    stored = read_artifact_folder(spark, f"{scratch}/out/1/harts").drop("content")
+    assert collect(bundles.export_bundle(manifest, stored, no_keys, f"{scratch}/copy", "1"), "status") == [("copied",)]
+    assert os.listdir(f"{scratch}/copy/1/harts") == [name]
+
+
 def test_export_then_import_keeps_checksums(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.01"
     out = os.path.join(scratch, "bundles")
