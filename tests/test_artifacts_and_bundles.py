@@ -135,6 +135,15 @@ def test_files_with_very_long_names_are_bundled(spark, scratch):
     assert os.listdir(f"{scratch}/copy/1/harts") == [name]
 
 
+def test_files_with_very_long_names_are_imported(spark, scratch):
+    name = f"core-a-1.0.0+build.{'c' * 198}-20240101000000-x86_64-linux.hart"
+    manifest = spark.createDataFrame([("core", "core/a/1/1", "x86_64-linux", name)], "origin string, ident string, target string, file_name string")
+    no_keys = spark.createDataFrame([], "registry string, origin string, kind string, revision string, file_name string")
+    bundles.export_bundle(manifest, artifact_rows(spark, [(name, b"body made up for this test")]), no_keys, f"{scratch}/out", "1")
+    _, actions = bundles.import_bundle(spark, f"{scratch}/out", "m1", no_keys)
+    assert collect(actions, "action", "status") == [("promote", "ok"), ("upload", "ok")]
+
+
 def test_export_then_import_keeps_checksums(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.01"
     out = os.path.join(scratch, "bundles")
