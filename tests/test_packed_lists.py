@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from depotlens.functions.idents import packed_idents, unpacked_idents
 from depotlens.operators import catalog as cat
 from depotlens.operators import dependencies as dep
-from depotlens.tables import local_path, work_dir
+from depotlens.sources.details import load_package_details
+from depotlens.tables import local_path, repeats_apart, work_dir
 from tests.rows import collect, detail, frame
 
 DEPS = ["o/b/1/20240101000000", "o/b/1/20240101000000", "o/c/1/20240101000000"]
@@ -56,3 +57,24 @@ def test_build_levels_store_numbers_only(spark):
     assert collect(got, "ident", "level", "unknown_deps") == [("o/a/1/20240101000000", 1, 1), ("o/b/1/20240101000000", 0, 0)]
     rounds = [name for name in set(os.listdir(folder)) - before if name.startswith("build-levels")]
     assert [spark.read.parquet(f"{folder}/{name}").columns for name in rounds] == [["id", "remaining", "level"]]
+
+
+def releases_with_repeats(spark):
+    """Three releases: one fetched once, one saved twice and one fetched again with other dependencies."""
+    once, twice, again = (f"o/{n}/1/20240101000000" for n in ("once", "twice", "again"))
+    return frame(spark, "pkg_details", [
+        detail(1, once, tdeps=DEPS), detail(2, twice, tdeps=DEPS[:1]), detail(2, twice, tdeps=DEPS[:1]),
+        detail(3, again, tdeps=DEPS[:1], fetched=5), detail(4, again, tdeps=DEPS, fetched=1), detail(5, None),
+    ])
+
+
+def test_repeated_rows_are_told_apart(spark):
+    single, others = repeats_apart(releases_with_repeats(spark), ["detail_id"])
+    assert (collect(single, "detail_id"), collect(others, "detail_id")) == ([(1,), (3,), (4,), (5,)], [(2,), (2,)])
+    assert repeats_apart(releases_with_repeats(spark), ["detail_id"], max_repeated=0) is None
+
+
+def test_only_copied_responses_are_shuffled(spark):
+    got = load_package_details(releases_with_repeats(spark))
+    assert "LeftAnti" in got._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r["detail_id"], len(r["tdeps"])) for r in got.collect()) == [(1, 3), (2, 1), (3, 1), (4, 3)]
