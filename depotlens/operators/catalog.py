@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from depotlens.functions.idents import IDENT_PARTS, ident_text, packed_idents, unpacked_idents
 from depotlens.operators.ordered import PIECES, SPLIT_ABOVE, cut_points, with_pieces
 from depotlens.sources.details import typed_details
+from depotlens.tables import repeats_apart
 
 CATALOG_KEY = ["registry", "ident", "target"]
 CATALOG_COLUMNS = [
@@ -35,8 +36,9 @@ def latest_state(rows: DataFrame, columns: Sequence[str] | None = None) -> DataF
     """Latest fetched row per catalog key among typed rows (catalog or detail shaped).
 
     The ident parts are the grouping keys, from which the ident follows, so
-    filters on origin or name reach the scan.  Dependency lists travel as
-    packed text.
+    filters on origin or name reach the scan.  Dependency lists, by far the
+    largest part, stay where they are unless a key repeats; then they travel
+    as packed text.
     ``columns`` limits the carried columns (keys, ``fetched_at`` and
     ``detail_id`` always come along): the winning row travels through the
     shuffle as one struct, which column pruning cannot see into, so a job
@@ -46,10 +48,14 @@ def latest_state(rows: DataFrame, columns: Sequence[str] | None = None) -> DataF
     wanted = CATALOG_COLUMNS if columns is None else [c for c in CATALOG_COLUMNS if c in set(columns) | set(keys) | {"fetched_at", "detail_id"}]
     payload = [c for c in wanted if c not in keys and c not in ("fetched_at", "detail_id")]
     lists = [c for c in payload if c in ("tdeps", "build_tdeps")]
+    single = None
+    if lists and (parts := repeats_apart(rows, ["registry", "target", *IDENT_PARTS])):
+        single, rows = parts
     packed = rows.withColumns({c: packed_idents(c) for c in lists})
     picked = packed.groupBy("registry", "target", *IDENT_PARTS).agg(F.max(F.struct("fetched_at", "detail_id", *payload)).alias("row"))
     found = {c: F.col(c) for c in keys} | {"ident": ident_text()} | {c: unpacked_idents(f"row.{c}") for c in lists}
-    return picked.select(*[found.get(c, F.col(f"row.{c}")).alias(c) for c in wanted])
+    latest = picked.select(*[found.get(c, F.col(f"row.{c}")).alias(c) for c in wanted])
+    return latest if single is None else single.select(*wanted).unionByName(latest)
 
 
 def channel_memberships(catalog: DataFrame) -> DataFrame:

@@ -78,3 +78,9 @@ def test_only_copied_responses_are_shuffled(spark):
     got = load_package_details(releases_with_repeats(spark))
     assert "LeftAnti" in got._jdf.queryExecution().optimizedPlan().toString()
     assert sorted((r["detail_id"], len(r["tdeps"])) for r in got.collect()) == [(1, 3), (2, 1), (3, 1), (4, 3)]
+
+
+def test_only_releases_fetched_again_are_shuffled_with_their_lists(spark):
+    got = cat.current_package_catalog(releases_with_repeats(spark), ["tdeps"])
+    assert "LeftAnti" in got._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r["name"], r["detail_id"], len(r["tdeps"])) for r in got.collect()) == [("again", 3, 1), ("once", 1, 3), ("twice", 2, 1)]
