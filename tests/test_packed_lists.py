@@ -84,3 +84,11 @@ def test_only_releases_fetched_again_are_shuffled_with_their_lists(spark):
     got = cat.current_package_catalog(releases_with_repeats(spark), ["tdeps"])
     assert "LeftAnti" in got._jdf.queryExecution().optimizedPlan().toString()
     assert sorted((r["name"], r["detail_id"], len(r["tdeps"])) for r in got.collect()) == [("again", 3, 1), ("once", 1, 3), ("twice", 2, 1)]
+
+
+def test_superseded_dependencies_shuffle_no_entries_to_drop_repeats(spark):
+    old, new = "o/b/1/20240101000000", "o/b/2/20240201000000"
+    rows = [detail(1, "o/a/1/20240101000000", tdeps=[old, old], build_tdeps=[old]), detail(2, new)]
+    got = dep.superseded_dependencies(cat.current_package_catalog(frame(spark, "pkg_details", rows)))
+    assert shuffles(got) == 0
+    assert collect(got, "dep_ident", "latest_ident", "runtime", "days_behind") == [(old, new, True, 31)]
