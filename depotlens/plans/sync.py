@@ -17,7 +17,7 @@ from depotlens.functions.idents import DEFAULT_SYNC_TARGETS, ident_text
 from depotlens.operators.latest import in_scope, latest_releases, pick_latest, promotable
 from depotlens.operators.reconcile import foreign_packages, mirror_pairs
 from depotlens.sources.seeds import parse_seed_lists
-from depotlens.tables import write_named_lists
+from depotlens.tables import saved, write_named_lists
 
 ACTION_COLUMNS = ["registry", "phase", "action", "ident", "target", "channel"]
 
@@ -164,9 +164,11 @@ def preset_sync_plan(
         "registry", "upstream"
     )
     upstreams = pairs.select("upstream").distinct()
-    resolved = (
+    # Every table of the plan starts from these few rows.
+    resolved = saved(
         picks.join(upstreams, "upstream", "left_semi")
-        .join(entries, ["origin", "name", "target"], "right")
+        .join(entries, ["origin", "name", "target"], "right"),
+        "preset-picks",
     )
     unresolved = entries.join(
         resolved.where(F.col("ident").isNotNull()).select("target", "entry"), ["target", "entry"], "left_anti"

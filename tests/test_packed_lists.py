@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from depotlens.functions.idents import packed_idents, unpacked_idents
 from depotlens.operators import catalog as cat
 from depotlens.operators import dependencies as dep
+from depotlens.plans.sync import preset_sync_plan, presets_from_mapping
 from depotlens.sources.details import load_package_details
 from depotlens.tables import local_path, repeats_apart, work_dir
-from tests.rows import collect, detail, frame
+from tests.rows import collect, detail, frame, registries
 
 DEPS = ["o/b/1/20240101000000", "o/b/1/20240101000000", "o/c/1/20240101000000"]
 
@@ -74,21 +75,30 @@ def test_repeated_rows_are_told_apart(spark):
     assert repeats_apart(releases_with_repeats(spark), ["detail_id"], max_repeated=0) is None
 
 
-def test_only_copied_responses_are_shuffled(spark):
-    got = load_package_details(releases_with_repeats(spark))
-    assert "LeftAnti" in got._jdf.queryExecution().optimizedPlan().toString()
-    assert sorted((r["detail_id"], len(r["tdeps"])) for r in got.collect()) == [(1, 3), (2, 1), (3, 1), (4, 3)]
-
-
 def test_only_releases_fetched_again_are_shuffled_with_their_lists(spark):
     got = cat.current_package_catalog(releases_with_repeats(spark), ["tdeps"])
     assert "LeftAnti" in got._jdf.queryExecution().optimizedPlan().toString()
     assert sorted((r["name"], r["detail_id"], len(r["tdeps"])) for r in got.collect()) == [("again", 3, 1), ("once", 1, 3), ("twice", 2, 1)]
 
 
+def test_only_copied_responses_are_shuffled(spark):
+    got = load_package_details(releases_with_repeats(spark))
+    assert "LeftAnti" in got._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r["detail_id"], len(r["tdeps"])) for r in got.collect()) == [(1, 3), (2, 1), (3, 1), (4, 3)]
+
+
 def test_superseded_dependencies_shuffle_no_entries_to_drop_repeats(spark):
     old, new = "o/b/1/20240101000000", "o/b/2/20240201000000"
     rows = [detail(1, "o/a/1/20240101000000", tdeps=[old, old], build_tdeps=[old]), detail(2, new)]
     got = dep.superseded_dependencies(cat.current_package_catalog(frame(spark, "pkg_details", rows)))
     assert shuffles(got) == 0
     assert collect(got, "dep_ident", "latest_ident", "runtime", "days_behind") == [(old, new, True, 31)]
+
+
+def test_a_preset_plan_picks_its_releases_once(spark):
+    catalog = cat.current_package_catalog(frame(spark, "pkg_details", [detail(1, "o/a/1/20240101000000", tdeps=DEPS), detail(2, DEPS[0])]))
+    presets = presets_from_mapping(spark, {"p": {"x86_64-linux": ["o/a", "o/none"]}})
+    plan = preset_sync_plan(catalog, registries(spark), presets, "p")
+    assert any("preset-picks" in file for file in plan.actions.inputFiles())
+    assert collect(plan.actions, "action", "ident") == [("promote", "o/a/1/20240101000000"), ("upload", "o/a/1/20240101000000"), ("upload", DEPS[0])]
+    assert collect(plan.unresolved, "entry") == [("o/none",)]
