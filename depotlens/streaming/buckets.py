@@ -13,6 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotlens.functions.idents import packed_idents, unpacked_idents
+
 INDEX_SCHEMA = "table string, bucket int, newest long, buckets int"
 
 
@@ -21,6 +23,13 @@ def bucket_of(ident: Column | str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.substring_index(ident, "/", 2)), F.lit(buckets)).cast("int")
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """``rows`` gathered by their column ``bucket``; dependency lists are packed while they are shuffled."""
+    lists = [c for c in rows.columns if c in ("tdeps", "build_tdeps")]
+    packed = rows.withColumns({c: packed_idents(c) for c in lists})
+    return packed.hint("rebalance", "bucket").withColumns({c: unpacked_idents(c) for c in lists})
+
+
 class BucketIndex:
     """The newest batch of every bucket of the tables below ``path``, as of the end of a batch."""
 
@@ -58,8 +67,7 @@ class BucketIndex:
 
     def write(self, table: str, rows: DataFrame, buckets: Iterable[int], batch_id: int) -> None:
         """Replaces ``buckets`` of a table by ``rows``, which have a column ``bucket``."""
-        dealt = rows.hint("rebalance", "bucket")
-        dealt.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/{table}/batch_id={batch_id}")
+        gathered(rows).write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/{table}/batch_id={batch_id}")
         self.newest |= {(table, bucket): batch_id for bucket in buckets}
 
     def save(self, batch_id: int) -> None:

@@ -9,6 +9,7 @@ from depotlens.operators import catalog as cat
 from depotlens.operators import dependencies as dep
 from depotlens.plans.sync import preset_sync_plan, presets_from_mapping
 from depotlens.sources.details import load_package_details
+from depotlens.streaming.buckets import gathered
 from depotlens.tables import local_path, repeats_apart, work_dir
 from tests.rows import collect, detail, frame, registries
 
@@ -102,3 +103,10 @@ def test_a_preset_plan_picks_its_releases_once(spark):
     assert any("preset-picks" in file for file in plan.actions.inputFiles())
     assert collect(plan.actions, "action", "ident") == [("promote", "o/a/1/20240101000000"), ("upload", "o/a/1/20240101000000"), ("upload", DEPS[0])]
     assert collect(plan.unresolved, "entry") == [("o/none",)]
+
+
+def test_buckets_are_gathered_with_packed_lists(spark):
+    rows = small_catalog(spark).select("name", "tdeps", F.lit(1).alias("bucket"))
+    got = gathered(rows)
+    assert "json" in got._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert got.exceptAll(rows).isEmpty() and got.count() == 2
