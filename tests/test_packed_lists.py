@@ -4,9 +4,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from depotlens import jobs
 from depotlens.functions.idents import packed_idents, unpacked_idents
 from depotlens.operators import catalog as cat
 from depotlens.operators import dependencies as dep
+from depotlens.plans.summary import catalog_summary
 from depotlens.plans.sync import preset_sync_plan, presets_from_mapping
 from depotlens.sources.details import load_package_details
 from depotlens.streaming.buckets import gathered
@@ -110,3 +112,25 @@ def test_buckets_are_gathered_with_packed_lists(spark):
     got = gathered(rows)
     assert "json" in got._jdf.queryExecution().optimizedPlan().toString().lower()
     assert got.exceptAll(rows).isEmpty() and got.count() == 2
+
+
+def new_tables(spark, label, before=()):
+    """Tables of this label in the work folder, besides those that were there ``before``."""
+    folder = local_path(work_dir(spark))
+    return {f"{folder}/{name}" for name in os.listdir(folder) if name.startswith(label)} - set(before)
+
+
+def test_summary_counts_edges_without_storing_lists(spark, tmp_path):
+    partial = [*DEPS, "o//1/20240101000000"]
+    frame(spark, "pkg_details", [
+        detail(1, "o/a/1/20240101000000", tdeps=partial, build_tdeps=DEPS[:1]), detail(2, "o/b/1/20240101000000"),
+        detail(3, "o/c/1/20240101000000", tdeps=DEPS, fetched=1), detail(4, "o/c/1/20240101000000", build_tdeps=DEPS[:2], fetched=2),
+    ]).write.parquet(f"{tmp_path}/pkg_details.parquet")
+    registries(spark).write.parquet(f"{tmp_path}/registries.parquet")
+    before = new_tables(spark, "catalog")
+    got = jobs.catalog_summary(spark, str(tmp_path))
+    assert collect(got, "origin", "releases", "runtime_edges", "build_edges") == [("o", 3, 3, 3)]
+    (stored,) = new_tables(spark, "catalog-", before)
+    assert not {"tdeps", "build_tdeps"} & set(spark.read.parquet(stored).columns)
+    whole = cat.current_package_catalog(spark.read.parquet(f"{tmp_path}/pkg_details.parquet"))
+    assert catalog_summary(whole, registries(spark)).collect() == got.collect()
