@@ -134,3 +134,13 @@ def test_summary_counts_edges_without_storing_lists(spark, tmp_path):
     assert not {"tdeps", "build_tdeps"} & set(spark.read.parquet(stored).columns)
     whole = cat.current_package_catalog(spark.read.parquet(f"{tmp_path}/pkg_details.parquet"))
     assert catalog_summary(whole, registries(spark)).collect() == got.collect()
+
+
+def test_only_packages_with_many_edges_get_sketches(spark):
+    edges = [("hot", i) for i in range(6)] + [("repeated", i % 2) for i in range(5)] + [("rare", 0), ("rare", 1)]
+    rows = spark.createDataFrame([("public", "o", name, f"o/x{i}/1/20240101000000") for name, i in edges], "registry string, dep_origin string, dep_name string, ident string")
+    before = new_tables(spark, "frequent-packages")
+    got = dep.approx_dependents(rows, exact_below=4)
+    assert collect(got, "dep_name", "dependents") == [("hot", 6), ("rare", 2), ("repeated", 2)]
+    (stored,) = new_tables(spark, "frequent-packages", before)
+    assert collect(spark.read.parquet(stored), "dep_name") == [("hot",), ("repeated",)]
